@@ -110,10 +110,10 @@ class FactStore:
         self.partition_by = partition_by
 
     def read(self) -> DataFrame | None:
-        vs = self.table.versions()
-        if not vs:
+        v = self.table.latest_version()
+        if v is None:
             return None
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.table.version_path(vs[-1]))
+        df = self.spark.read.option("mergeSchema", "true").parquet(self.table.version_path(v))
         front = [c for c in FACT_COLUMNS if c in df.columns]
         return df.select(*front, *[c for c in df.columns if c not in front])
 
@@ -134,9 +134,22 @@ class FactStore:
             return
         self.table.publish(upsert(current, batch, self.key), [self.partition_by])
 
+    def append_after_mark(self, rows: DataFrame) -> None:
+        """Append the rows past the stored high-water mark in one job.
+
+        For rows keyed by a hash that includes the mark column, such as
+        ``activity_id``: every appended row is strictly later than every
+        stored row, so no appended key can already be stored and the upsert
+        reduces to an append.
+        """
+        current = self.read()
+        if current is None:
+            self.table.publish(rows, [self.partition_by])
+            return
+        self._append(after_high_water_mark(rows, current, FACT_MARK), current)
+
     def _append(self, batch: DataFrame, current: DataFrame) -> None:
-        vs = self.table.versions()
-        path = self.table.version_path(vs[-1])
+        path = self.table.version_path(self.table.latest_version())
         cols = list(current.columns) + [c for c in batch.columns if c not in current.columns]
         aligned = append_new_columns(current.limit(0), batch).select(*cols)
         aligned.write.mode("append").partitionBy(self.partition_by).parquet(path)
@@ -173,11 +186,11 @@ def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore, l
     the whole replay reads the raw table about once.
     """
     for t in sorted(loads):
-        current = store.read()
         when = utc_literal(t)
+        current = store.read()
         upto = raw.where(F.col("ingested_at") <= when)
         new_slice = after_high_water_mark(upto, current, FACT_MARK) if current is not None else upto
-        store.load(full_refresh_fact(new_slice, when))
+        store.append_after_mark(full_refresh_fact(new_slice, when))
     return store.read()
 
 

@@ -62,27 +62,36 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
         out = []
         for name in list_dirs(self.spark, self.path):
             if name.startswith(_VERSION_PREFIX) and committed(self.spark, f"{self.path}/{name}"):
                 out.append(int(name[len(_VERSION_PREFIX):]))
         return sorted(out)
 
+    def latest_version(self) -> int | None:
+        """The newest committed version, checking markers from the newest folder down."""
+        names = [n for n in list_dirs(self.spark, self.path) if n.startswith(_VERSION_PREFIX)]
+        for n in sorted(names, key=lambda x: int(x[len(_VERSION_PREFIX):]), reverse=True):
+            if committed(self.spark, f"{self.path}/{n}"):
+                return int(n[len(_VERSION_PREFIX):])
+        return None
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:05d}"
 
     def current(self) -> DataFrame | None:
-        vs = self.versions()
-        if not vs:
+        v = self.latest_version()
+        if v is None:
             return None
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(vs[-1]))
+        return reader.parquet(self.version_path(v))
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 1
+        names = [n for n in list_dirs(self.spark, self.path) if n.startswith(_VERSION_PREFIX)]
+        nxt = max((int(n[len(_VERSION_PREFIX):]) for n in names), default=0) + 1
         target = self.version_path(nxt)
         writer = df.write.mode("errorifexists")
         if partition_by:
