@@ -228,3 +228,47 @@ def run_data_tests(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF)
     cal = dim_date(spark, as_of)
     tables = {"stg_models": staged, "fact": fact, "dim_models": dims, "dim_date": cal}
     return Q.quality_report(tables, data_test_checks(staged, fact, dims, cal, when))
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """The nightly build, in dependency order: seed, staging, tagging, snapshot, dimensions, fact.
+
+    Every table is written to the run's warehouse folder; the staged and
+    tagged models are written once and read back by everything downstream,
+    so the raw feed is parsed a single time.  The snapshot runs after the
+    tagged models exist, since it reads them.  Returns one row per table
+    written, with its row count.
+    """
+    from starloom.jobs.context import raw_datasets
+    from starloom.plans.history import HistoryStore
+    from starloom.plans.staging import stage_datasets
+    from starloom.plans.tagging import tag_models
+
+    root = work_dir(spark, "warehouse")
+    when = utc_literal(as_of)
+    written: dict[str, DataFrame] = {}
+
+    def save(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        table = VersionedTable(spark, f"{root}/{name}")
+        written[name] = table.publish(df, partition_by)
+        return written[name]
+
+    save("task_categories", task_seed(spark, tables_dir))
+    stg = save("stg_models", stage_models(raw_models(spark, tables_dir), when))
+    save("stg_datasets", stage_datasets(raw_datasets(spark, tables_dir), when))
+    tagged = save("models_tagged", tag_models(stg, when))
+    hist = HistoryStore(spark, f"{root}/model_history")
+    hist.run(tagged, when)
+    written["model_history"] = hist.read()
+    save("dim_authors", dim_authors(tagged))
+    save("dim_tasks", dim_tasks(tagged, written["task_categories"]))
+    save("dim_models", dim_models(tagged))
+    save("dim_date", dim_date(spark, as_of))
+    fact = FactStore(spark, f"{root}/fact_model_activity")
+    fact.load(fact_rows(tagged, when))
+    written["fact_model_activity"] = fact.read()
+    counts = None
+    for name, df in written.items():
+        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
