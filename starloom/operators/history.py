@@ -74,7 +74,8 @@ def snapshot_step(latest: DataFrame | None, current: DataFrame, key: str, update
     has_current = in_run & F.col("c.__present")
     is_open = has_latest & F.col("l.valid_to").isNull()
     cur_upd = F.col(f"c.{updated_at}")
-    advanced = is_open & has_current & (cur_upd > F.col("l.valid_from"))
+    # a NULL updated_at never advances a version (compare as false, not NULL)
+    advanced = is_open & has_current & F.coalesce(cur_upd > F.col("l.valid_from"), F.lit(False))
     reopen = has_latest & F.col("l.valid_to").isNotNull() & has_current
     fresh = ~has_latest & has_current
     close_deleted = is_open & ~has_current & is_deleted
