@@ -65,8 +65,17 @@ def parse_model_records(raw: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def keyed_model_rows(raw: DataFrame, lenient: bool = False) -> DataFrame:
-    """Raw model rows with their ``model_id`` (the ``modelId`` field); rows without one are dropped."""
-    mid = field(parse("raw_data", lenient), "modelId")
+    """Raw model rows with their ``model_id`` (the ``modelId`` field); rows without one are dropped.
+
+    Only the key is needed from every row, so it is read with a streaming
+    path lookup instead of building the whole record; rows that are later
+    kept are parsed in full (and strictly) by :func:`type_model_rows`.  A
+    row with no key that is not valid JSON raises unless ``lenient``.
+    """
+    mid = F.get_json_object("raw_data", "$.modelId")
+    if not lenient:
+        bad = mid.isNull() & F.try_parse_json("raw_data").isNull()
+        mid = F.when(bad, F.raise_error(F.concat(F.lit("malformed JSON record in "), F.col("source_file")))).otherwise(mid)
     return raw.select(mid.alias("model_id"), "raw_data", "ingested_at", "source_file").where(F.col("model_id").isNotNull())
 
 
