@@ -13,10 +13,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
     def expand(m: re.Match) -> str:
-        return f"({reference_sql(m.group(1))})"
+        return f"({expected_sql(m.group(1))})"
 
     return re.sub(r"@([a-z_]+)", expand, text).strip().rstrip(";")

@@ -1,9 +1,9 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from that SQL."""
+"""Each job with expected SQL returns exactly the rows DuckDB computes from that SQL."""
 
 import pytest
 
 from starloom.jobs import analytics, audit, ingest, marts, staging
-from starloom.jobs.sql import reference_sql
+from starloom.jobs.sql import expected_sql
 from tests.compare import TABLES, rows_of_duckdb, rows_of_spark
 
 JOBS = {
@@ -29,9 +29,9 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     tables = f"{data_dir}/{folder}"
     got = rows_of_spark(JOBS[name](spark, tables))
-    want = rows_of_duckdb(reference_sql(name), tables, TABLES)
+    want = rows_of_duckdb(expected_sql(name), tables, TABLES)
     assert len(got) == len(want)
     assert got == want
