@@ -74,7 +74,7 @@ def two_run_fact(spark: SparkSession, tables_dir: str, first_before: str = FIRST
                  extra_second_run: dict | None = None) -> FactStore:
     """Run the incremental fact load twice: early rows first, then everything."""
     raw = raw_models(spark, tables_dir)
-    store = FactStore(spark, work_dir(spark, "fact_model_activity"))
+    store = FactStore(spark, work_dir(spark, "fact_model_activity"), evolving=bool(extra_second_run))
     store.load(_fact_of(first_run_raw(raw, first_before), first_as_of))
     second = _fact_of(raw, as_of)
     if extra_second_run:

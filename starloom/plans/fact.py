@@ -22,7 +22,7 @@ from starloom.functions.time import date_key, utc_literal
 from starloom.operators.incremental import after_high_water_mark, append_new_columns, require_unique, upsert
 from starloom.plans.staging import model_observations, stage_models, type_model_rows, add_audit_columns, keep_valid
 from starloom.plans.tagging import tag_models
-from starloom.sources.store import VersionedTable, path_exists
+from starloom.sources.store import VersionedTable, list_dirs, path_exists
 
 FACT_COLUMNS = [
     "activity_id", "model_key", "author_key", "task_key", "activity_date_key", "model_id", "author",
@@ -59,15 +59,16 @@ def fact_rows(tagged: DataFrame, as_of: Column, calendar_start: str = rules.CALE
     """
     d = F.to_date("ingested_at")
     in_calendar = (d >= F.lit(calendar_start).cast("date")) & (d <= F.to_date(as_of))
-    out = tagged.withColumns({
+    computed = {
         "activity_id": activity_id(),
         "model_key": surrogate_key("model_id"),
         "author_key": surrogate_key("author"),
         "task_key": surrogate_key("pipeline_tag"),
         "activity_date": d,
         "activity_date_key": F.when(in_calendar, date_key(d)),
-    })
-    return out.select(*FACT_COLUMNS, *(extra or []))
+    }
+    return tagged.select(*[computed[c].alias(c) if c in computed else F.col(c) for c in FACT_COLUMNS],
+                         *(extra or []))
 
 
 def full_refresh_fact(raw: DataFrame, as_of: Column, min_downloads: int = rules.MIN_DOWNLOADS,
@@ -103,29 +104,62 @@ class FactStore:
     as NULL for earlier rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = FACT_KEY, partition_by: str = FACT_PARTITION):
+    def __init__(self, spark: SparkSession, path: str, key: str = FACT_KEY, partition_by: str = FACT_PARTITION,
+                 evolving: bool = False):
         self.spark = spark
         self.table = VersionedTable(spark, path)
         self.key = key
         self.partition_by = partition_by
+        self.evolving = evolving
 
     def read(self) -> DataFrame | None:
+        """The current version.  With ``evolving``, Parquet schemas are merged so added columns appear;
+        otherwise the declared fact schema is used and no file footers are read to plan the scan."""
         v = self.table.latest_version()
         if v is None:
             return None
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.table.version_path(v))
+        path = self.table.version_path(v)
+        if not self.evolving:
+            return self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+        df = self.spark.read.option("mergeSchema", "true").parquet(path)
         front = [c for c in FACT_COLUMNS if c in df.columns]
         return df.select(*front, *[c for c in df.columns if c not in front])
 
+    def high_water_mark(self) -> Column | None:
+        """The greatest stored ``ingested_at``, read from the newest ``activity_date`` partition only.
+
+        ``activity_date`` is the date of ``ingested_at``, so the greatest load
+        time lies in the greatest date partition; the scan is pruned to it.
+        """
+        v = self.table.latest_version()
+        if v is None:
+            return None
+        prefix = f"{self.partition_by}="
+        days = [d[len(prefix):] for d in list_dirs(self.spark, self.table.version_path(v)) if d.startswith(prefix)]
+        if not days:
+            return None
+        newest = max(days)
+        part = self.spark.read.schema(FACT_SCHEMA).parquet(self.table.version_path(v)).where(
+            F.col(self.partition_by) == F.lit(newest).cast("date"))
+        return part.select(F.max(FACT_MARK)).scalar()
+
     def load(self, rows: DataFrame, full_refresh: bool = False) -> None:
-        """Apply one incremental run: rows past the high-water mark, upserted by key."""
+        """Apply one incremental run: rows past the high-water mark, upserted by key.
+
+        An absent or empty target, or ``full_refresh``, loads everything as a
+        new version.  Otherwise the batch must not repeat a key; if none of
+        its keys is stored it is appended, else the merged table is written
+        as a new version.
+        """
         current = self.read()
-        if current is None or full_refresh:
+        mark = self.high_water_mark()
+        if current is None or mark is None or full_refresh:
             self.table.publish(rows, [self.partition_by])
             return
-        batch = after_high_water_mark(rows, current, FACT_MARK)
+        batch = rows.where(F.col(FACT_MARK) > mark)
         require_unique(batch, self.key)
-        # Only partitions the batch lands in can hold a colliding key.
+        # Only partitions the batch lands in can hold a colliding key; the batch's
+        # dates are few (bounded by the load calendar), so they are broadcast.
         touched = batch.select(self.partition_by).distinct()
         existing = current.join(F.broadcast(touched), self.partition_by, "left_semi")
         collides = existing.join(batch.select(self.key), self.key, "left_semi").limit(1).count() > 0
@@ -142,11 +176,20 @@ class FactStore:
         stored row, so no appended key can already be stored and the upsert
         reduces to an append.
         """
-        current = self.read()
-        if current is None:
+        mark = self.high_water_mark()
+        if self.table.latest_version() is None:
             self.table.publish(rows, [self.partition_by])
             return
-        self._append(after_high_water_mark(rows, current, FACT_MARK), current)
+        batch = rows if mark is None else rows.where(F.col(FACT_MARK) > mark)
+        self.append(batch)
+
+    def append(self, batch: DataFrame) -> None:
+        """Append rows already known to be past the mark (first run: publish the first version)."""
+        v = self.table.latest_version()
+        if v is None:
+            self.table.publish(batch, [self.partition_by])
+            return
+        batch.write.mode("append").partitionBy(self.partition_by).parquet(self.table.version_path(v))
 
     def _append(self, batch: DataFrame, current: DataFrame) -> None:
         path = self.table.version_path(self.table.latest_version())
@@ -187,10 +230,11 @@ def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore, l
     """
     for t in sorted(loads):
         when = utc_literal(t)
-        current = store.read()
-        upto = raw.where(F.col("ingested_at") <= when)
-        new_slice = after_high_water_mark(upto, current, FACT_MARK) if current is not None else upto
-        store.append_after_mark(full_refresh_fact(new_slice, when))
+        mark = store.high_water_mark()
+        in_run = F.col("ingested_at") <= when
+        if mark is not None:
+            in_run = in_run & (F.col("ingested_at") > mark)
+        store.append(full_refresh_fact(raw.where(in_run), when))
     return store.read()
 
 

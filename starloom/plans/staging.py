@@ -96,14 +96,20 @@ def model_observations(raw: DataFrame, lenient: bool = False) -> DataFrame:
 def type_model_rows(rows: DataFrame, lenient: bool = False) -> DataFrame:
     """Typed staging columns of keyed raw rows; counts default to 0; keeps ``raw_data`` for lineage."""
     v = parse("raw_data", lenient)
-    fields = [c for c in _model_fields(F.col("__v"), lenient)]
-    typed = rows.select(v.alias("__v"), "raw_data", "ingested_at", "source_file").select(
-        *fields, "ingested_at", "source_file", "raw_data")
-    return (typed
-            .withColumn("downloads_count", F.coalesce(F.col("downloads"), F.lit(0).cast("bigint")))
-            .withColumn("likes_count", F.coalesce(F.col("likes"), F.lit(0).cast("bigint")))
-            .withColumnRenamed("tags", "tags_raw")
-            .drop("downloads", "likes"))
+    zero = F.lit(0).cast("bigint")
+    named = _model_fields(F.col("__v"), lenient)
+    renamed = {"downloads": "downloads_count", "likes": "likes_count", "tags": "tags_raw"}
+    out = []
+    for col, name in zip(named, ["model_id", "model_name", "author", "pipeline_tag", "library_name", "downloads",
+                                 "likes", "tags", "created_at", "updated_at"]):
+        if name in ("downloads", "likes"):
+            out.append(F.coalesce(col, zero).alias(renamed[name]))
+        elif name in renamed:
+            out.append(col.alias(renamed[name]))
+        else:
+            out.append(col)
+    return rows.select(v.alias("__v"), "raw_data", "ingested_at", "source_file").select(
+        *out, "ingested_at", "source_file", "raw_data")
 
 
 def keep_valid(df: DataFrame, required: list[str], minimums: dict[str, int] | None = None) -> DataFrame:

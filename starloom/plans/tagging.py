@@ -38,10 +38,11 @@ def tag_models(staged: DataFrame, as_of: Column) -> DataFrame:
     All five are row-local expressions fused into one projection; ``as_of``
     may be a literal (one run time) or a column (a per-row run time).
     """
-    return staged.withColumns({
+    computed = {
         "domain_group": domain_group(),
         "popularity_tier": popularity_tier(),
         "author_type": author_type(),
         "model_age_days": age_days("created_at", as_of).cast("int"),
         "likes_per_1k_downloads": safe_ratio("likes_count", "downloads_count", 1000, 4),
-    }).select(*TAGGED_COLUMNS)
+    }
+    return staged.select(*[computed[c].alias(c) if c in computed else F.col(c) for c in TAGGED_COLUMNS])
