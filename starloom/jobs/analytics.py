@@ -114,3 +114,15 @@ def dataset_leaderboard(spark: SparkSession, tables_dir: str, as_of: str = RUN_A
 def dataset_adoption_monthly(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Datasets and downloads per month, each dataset at its last record in the month."""
     return A.dataset_adoption_monthly(stage_datasets(raw_datasets(spark, tables_dir), as_of_col(as_of)))
+
+
+def predict_missing_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Suggested task tags for staged models that lack one, learned from those that have one."""
+    from starloom.plans.predict import predict_missing_task as _predict
+    return _predict(tagged_models(spark, tables_dir, as_of))
+
+
+def forecast_task_downloads(spark: SparkSession, tables_dir: str, weeks: int = 8) -> DataFrame:
+    """Next month's download level per task from the trend of its recent weekly history."""
+    from starloom.plans.forecast import forecast_next_month
+    return forecast_next_month(A.adoption_trend_weekly(_observations(spark, tables_dir)), weeks)
