@@ -1,0 +1,3 @@
+SELECT author_tier, author_type, count(*) AS authors, CAST(sum(total_models) AS BIGINT) AS models,
+       CAST(sum(total_downloads) AS BIGINT) AS downloads
+FROM @build_dim_authors GROUP BY author_tier, author_type

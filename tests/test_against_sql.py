@@ -24,6 +24,32 @@ JOBS = {
     "find_reloaded_files": audit.find_reloaded_files,
     "source_freshness": audit.source_freshness,
     "extract_top_models_for_tag": ingest.extract_top_models_for_tag,
+    "parse_model_records": staging.parse_model_records,
+    "quarantine_model_records": staging.quarantine_model_records,
+    "clean_author_names": staging.clean_author_names,
+    "latest_datasets": staging.latest_datasets,
+    "dataset_leaderboard": analytics.dataset_leaderboard,
+    "dataset_adoption_monthly": analytics.dataset_adoption_monthly,
+    "engagement_ranking": analytics.engagement_ranking,
+    "stale_popular_models": analytics.stale_popular_models,
+    "tasks_missing_from_seed": analytics.tasks_missing_from_seed,
+    "author_tier_mix": analytics.author_tier_mix,
+    "build_dim_models": marts.build_dim_models,
+    "full_refresh_fact": marts.full_refresh_fact,
+    "check_fact_recency": marts.check_fact_recency,
+    "reconcile_catalog_with_feed": audit.reconcile_catalog_with_feed,
+    "model_lifecycle": audit.model_lifecycle,
+    "extract_churn": audit.extract_churn,
+    "timestamp_parse_failures": audit.timestamp_parse_failures,
+    "validate_raw_counts": audit.validate_raw_counts,
+    "late_loaded_files": audit.late_loaded_files,
+}
+
+# The listing in the odd tables repeats an id with equal downloads, where the order is free.
+ORDER_FREE_ON_TIES = {
+    "extract_top_models": ingest.extract_top_models,
+    "extract_top_datasets": ingest.extract_top_datasets,
+    "dedupe_catalog_listing": audit.dedupe_catalog_listing,
 }
 
 
@@ -35,3 +61,11 @@ def test_matches_expected_sql(spark, data_dir, name, folder):
     want = rows_of_duckdb(expected_sql(name), tables, TABLES)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(ORDER_FREE_ON_TIES))
+def test_listing_jobs_match_expected_sql_without_ties(spark, data_dir, name):
+    tables = f"{data_dir}/sf0.01"
+    got = rows_of_spark(ORDER_FREE_ON_TIES[name](spark, tables))
+    want = rows_of_duckdb(expected_sql(name), tables, TABLES)
+    assert got == want
