@@ -43,6 +43,13 @@ JOBS = {
     "timestamp_parse_failures": audit.timestamp_parse_failures,
     "validate_raw_counts": audit.validate_raw_counts,
     "late_loaded_files": audit.late_loaded_files,
+    "model_download_deltas": analytics.model_download_deltas,
+    "tier_transitions": analytics.tier_transitions,
+    "top_movers": analytics.top_movers,
+    "adoption_trend_weekly": analytics.adoption_trend_weekly,
+    "adoption_trend_monthly_by_domain": analytics.adoption_trend_monthly_by_domain,
+    "library_trend_monthly": analytics.library_trend_monthly,
+    "author_concentration": analytics.author_concentration,
 }
 
 # The listing in the odd tables repeats an id with equal downloads, where the order is free.
@@ -69,3 +76,15 @@ def test_listing_jobs_match_expected_sql_without_ties(spark, data_dir, name):
     got = rows_of_spark(ORDER_FREE_ON_TIES[name](spark, tables))
     want = rows_of_duckdb(expected_sql(name), tables, TABLES)
     assert got == want
+
+
+def test_backfilled_observations_match_expected_sql(spark, data_dir):
+    """The single-pass observations equal the SQL statement of the backfilled fact (the per-load
+    replay itself is tested equal to them in test_pipeline)."""
+    from starloom.jobs.context import raw_models
+    from starloom.plans.fact import FACT_COLUMNS, fact_observations
+
+    tables = f"{data_dir}/odd"
+    got = rows_of_spark(fact_observations(raw_models(spark, tables)).select(*FACT_COLUMNS))
+    want = rows_of_duckdb(expected_sql("backfill_fact_by_load"), tables, TABLES)
+    assert got == want
