@@ -1,3 +1,4 @@
+-- params: raw=model_raw; as_of=TIMESTAMP '2024-07-15 00:00:00'
 SELECT model_id,
        raw_data ->> 'id' AS model_name,
        raw_data ->> 'author' AS author,
@@ -12,7 +13,7 @@ SELECT model_id,
             THEN timezone('UTC', TRY_CAST(raw_data ->> 'lastModified' AS TIMESTAMPTZ)) END AS updated_at,
        ingested_at,
        source_file,
-       TIMESTAMP '2024-07-15 00:00:00' AS _loaded_at,
+       {{as_of}} AS _loaded_at,
        'stg_models' AS _model_name
-FROM @keyed_model_rows
+FROM @keyed_model_rows[raw={{raw}}]
 WHERE rn = 1 AND coalesce(CAST(raw_data ->> 'downloads' AS BIGINT), 0) >= 100

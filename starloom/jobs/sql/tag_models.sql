@@ -1,3 +1,4 @@
+-- params: raw=model_raw; as_of=TIMESTAMP '2024-07-15 00:00:00'
 SELECT s.*,
        CASE WHEN pipeline_tag IN ('text-generation', 'text-classification', 'token-classification', 'question-answering',
                                   'summarization', 'translation', 'fill-mask', 'zero-shot-classification',
@@ -15,8 +16,8 @@ SELECT s.*,
                             'mistralai', 'openai', 'deepseek-ai') THEN 'Major Lab'
             WHEN author LIKE '%university%' OR author LIKE '%academic%' THEN 'Academic'
             ELSE 'Community' END AS author_type,
-       CAST(date_diff('day', CAST(created_at AS DATE), DATE '2024-07-15') AS INTEGER) AS model_age_days,
+       CAST(date_diff('day', CAST(created_at AS DATE), CAST({{as_of}} AS DATE)) AS INTEGER) AS model_age_days,
        CASE WHEN downloads_count <> 0
             THEN ((2 * likes_count * 10000000 + downloads_count) // (2 * downloads_count)) / 10000.0 END
             AS likes_per_1k_downloads
-FROM @stage_models s
+FROM @stage_models[raw={{raw}};as_of={{as_of}}] s

@@ -50,6 +50,13 @@ JOBS = {
     "adoption_trend_monthly_by_domain": analytics.adoption_trend_monthly_by_domain,
     "library_trend_monthly": analytics.library_trend_monthly,
     "author_concentration": analytics.author_concentration,
+    "load_fact_activity": marts.load_fact_activity,
+    "check_negative_downloads": marts.check_negative_downloads,
+    "check_fact_orphans": marts.check_fact_orphans,
+    "upsert_dim_models": marts.upsert_dim_models,
+    "compare_dim_models_runs": marts.compare_dim_models_runs,
+    "build_dim_date": marts.build_dim_date,
+    "check_unique_keys": marts.check_unique_keys,
 }
 
 # The listing in the odd tables repeats an id with equal downloads, where the order is free.
