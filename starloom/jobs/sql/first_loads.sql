@@ -1,0 +1,4 @@
+-- params: raw=model_raw
+-- each file's rows at its first load time (copies included): the lines the landed file holds
+SELECT raw_data, source_file FROM {{raw}}
+QUALIFY ingested_at = min(ingested_at) OVER (PARTITION BY source_file)

@@ -1,0 +1 @@
+SELECT raw_data, TIMESTAMP '2024-07-15 00:00:00' AS ingested_at, source_file FROM @first_loads[raw=dataset_raw]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.jobs import analytics, audit, ingest, marts, staging
+from starloom.jobs import analytics, audit, ingest, marts, staging, streaming
 from starloom.jobs.sql import expected_sql
 from tests.compare import TABLES, rows_of_duckdb, rows_of_spark
 
@@ -57,6 +57,10 @@ JOBS = {
     "compare_dim_models_runs": marts.compare_dim_models_runs,
     "build_dim_date": marts.build_dim_date,
     "check_unique_keys": marts.check_unique_keys,
+    "stream_latest_models": streaming.stream_latest_models,
+    "stream_validate_raw": streaming.stream_validate_raw,
+    "stream_freshness_gaps": streaming.stream_freshness_gaps,
+    "stream_daily_load_stats": streaming.stream_daily_load_stats,
 }
 
 # The listing in the odd tables repeats an id with equal downloads, where the order is free.
@@ -95,3 +99,10 @@ def test_backfilled_observations_match_expected_sql(spark, data_dir):
     got = rows_of_spark(fact_observations(raw_models(spark, tables)).select(*FACT_COLUMNS))
     want = rows_of_duckdb(expected_sql("backfill_fact_by_load"), tables, TABLES)
     assert got == want
+
+
+def test_streamed_fact_matches_expected_sql(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    got = rows_of_spark(streaming.stream_models_to_fact(spark, tables))
+    want = rows_of_duckdb(expected_sql("stream_models_to_fact"), tables, TABLES)
+    assert got == want
