@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.jobs import analytics, audit, ingest, marts, staging, streaming
+from starloom.jobs import analytics, audit, history, ingest, marts, staging, streaming
 from starloom.jobs.sql import expected_sql
 from tests.compare import TABLES, rows_of_duckdb, rows_of_spark
 
@@ -61,6 +61,10 @@ JOBS = {
     "stream_validate_raw": streaming.stream_validate_raw,
     "stream_freshness_gaps": streaming.stream_freshness_gaps,
     "stream_daily_load_stats": streaming.stream_daily_load_stats,
+    "append_new_columns_fact": marts.append_new_columns_fact,
+    "run_data_tests": marts.run_data_tests,
+    "snapshot_model_history": history.snapshot_model_history,
+    "current_model_versions": history.current_model_versions,
 }
 
 # The listing in the odd tables repeats an id with equal downloads, where the order is free.
@@ -68,6 +72,8 @@ ORDER_FREE_ON_TIES = {
     "extract_top_models": ingest.extract_top_models,
     "extract_top_datasets": ingest.extract_top_datasets,
     "dedupe_catalog_listing": audit.dedupe_catalog_listing,
+    "land_model_extract": ingest.land_model_extract,
+    "land_dataset_extract": ingest.land_dataset_extract,
 }
 
 
