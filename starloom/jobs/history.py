@@ -30,9 +30,15 @@ def current_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.select("model_id", "scd_id", "valid_from", "valid_to", "is_current", "valid_to_display")
 
 
-def replay_model_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History rebuilt with one snapshot run per load time, including models that leave and return."""
+def replay_model_history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """History rebuilt with one snapshot run per load time, including models that leave and return.
+
+    Pass the ``store_path`` of a stopped replay to resume it after its last
+    committed run.
+    """
     raw = raw_models(spark, tables_dir)
     loads = [r[0] for r in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()]
-    store = HistoryStore(spark, work_dir(spark, "model_history_replay"))
-    return replay_history_by_load(store, raw, loads).select(*HISTORY_COLUMNS)
+    store = HistoryStore(spark, store_path or work_dir(spark, "model_history_replay"))
+    done = store.last_run_time()
+    pending = [t for t in loads if done is None or t > done]
+    return replay_history_by_load(store, raw, pending).select(*HISTORY_COLUMNS)

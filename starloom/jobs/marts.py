@@ -100,15 +100,17 @@ def append_new_columns_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("activity_id", "ingested_at", "gated")
 
 
-def backfill_fact_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_fact_by_load(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Rebuild fact history by replaying the incremental load once per load time, in order.
 
     The load times are the distinct ``ingested_at`` values: one per
     delivery, so their number follows the load calendar, not the data.
+    Pass the ``store_path`` of a stopped backfill to resume it: runs at or
+    before the stored high-water mark find nothing new and add nothing.
     """
     raw = raw_models(spark, tables_dir)
     loads = [r[0] for r in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()]
-    store = FactStore(spark, work_dir(spark, "fact_backfill"))
+    store = FactStore(spark, store_path or work_dir(spark, "fact_backfill"))
     return replay_fact_by_load(spark, raw, store, loads).select(*FACT_COLUMNS)
 
 

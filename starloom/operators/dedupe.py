@@ -12,12 +12,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     """Keep the greatest row per key by ``order_by`` (all descending, NULLs ranking last).
 
     Rows whose key is NULL in any key column are dropped.  The winner is
-    picked with ``max_by`` over a struct of the ordering columns, which
-    Spark evaluates as a hash aggregate with a map-side partial step: no
-    sort of the whole input and no unbounded per-key buffer, even for a
-    key that holds a large share of the rows.  Rows equal in every
-    ordering column are interchangeable only if they are equal in full,
-    so callers end the ordering with a column that breaks real ties.
+    picked with ``max_by`` over a struct of the ordering columns: an
+    aggregate with a partial step before the shuffle, whose per-key state
+    is one row, so a key holding a large share of the rows never needs
+    more than that row in memory.  With string columns in the struct Spark
+    runs it sort-based, which spills to disk instead of failing on large
+    inputs.  Rows equal in every ordering column are interchangeable only
+    if they are equal in full, so callers end the ordering with a column
+    that breaks real ties.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]

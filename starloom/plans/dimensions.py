@@ -34,11 +34,14 @@ def dim_authors(tagged: DataFrame) -> DataFrame:
 
     Everything, including both most-frequent values, is one ``groupBy``:
     one shuffle, with partial aggregation before it, so an author holding
-    a large share of the models does not land whole in one buffer.
+    a large share of the models does not land whole in one buffer.  The
+    tagged rows are unique on ``model_id`` (staging keeps one row per
+    model), so counting rows counts distinct models without the extra
+    shuffle an exact distinct count would plan.
     """
     agg = (tagged.where(F.col("author").isNotNull())
            .groupBy("author")
-           .agg(F.count_distinct("model_id").alias("total_models"),
+           .agg(F.count("model_id").alias("total_models"),
                 F.sum("downloads_count").alias("total_downloads"),
                 F.sum("likes_count").alias("total_likes"),
                 rounded_mean(F.sum("downloads_count"), F.count("downloads_count")).alias("avg_downloads_per_model"),
@@ -64,11 +67,12 @@ def dim_tasks(tagged: DataFrame, categories: DataFrame) -> DataFrame:
 
     The aggregate runs first and the lookup (a curated table, size-checked)
     is broadcast into the much smaller result.  Lookup tasks no model has
-    do not appear.
+    do not appear.  Rows are unique on ``model_id``, so a row count is the
+    distinct model count.
     """
     agg = (tagged.where(F.col("pipeline_tag").isNotNull())
            .groupBy("pipeline_tag")
-           .agg(F.count_distinct("model_id").alias("model_count"),
+           .agg(F.count("model_id").alias("model_count"),
                 F.sum("downloads_count").alias("total_downloads"),
                 rounded_mean(F.sum("downloads_count"), F.count("downloads_count")).alias("avg_downloads"),
                 F.sum("likes_count").alias("total_likes")))

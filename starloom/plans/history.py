@@ -40,6 +40,16 @@ class HistoryStore:
         self.spark = spark
         self.runs = VersionedTable(spark, path)
 
+    def last_run_time(self):
+        """The run time recorded by the last committed run, or None before the first run."""
+        v = self.runs.latest_version()
+        if v is None:
+            return None
+        marker = f"{self.runs.version_path(v)}/part=run"
+        if not path_exists(self.spark, marker):
+            return None
+        return self.spark.read.parquet(marker).select("valid_from").first()[0]
+
     def _part(self, version: int, part: str) -> str:
         return f"{self.runs.version_path(version)}/part={part}"
 
@@ -56,7 +66,10 @@ class HistoryStore:
                                         TRACKED, present)
         out = (nxt.withColumn("part", F.lit("latest"))
                .unionByName(superseded.withColumn("part", F.lit("superseded"))))
-        self.runs.publish(out, ["part"])
+        # one bookkeeping row records the run time, so a stopped replay can resume after it
+        stamp = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in nxt.schema.fields])
+        stamp = stamp.withColumn("valid_from", when).withColumn("part", F.lit("run"))
+        self.runs.publish(out.unionByName(stamp), ["part"])
 
     def read(self) -> DataFrame:
         last = self.runs.latest_version()

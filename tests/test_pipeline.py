@@ -38,3 +38,32 @@ def test_two_run_fact_keys_unique_and_schema_evolves(spark, data_dir):
     assert evolved.count() == fact.count()
     assert evolved.where(F.col("ingested_at") < F.lit("2024-04-01").cast("timestamp")).where(
         F.col("gated").isNotNull()).count() == 0
+
+
+def test_history_replay_resumes_where_it_stopped(spark, data_dir):
+    from starloom.plans.history import HISTORY_COLUMNS, HistoryStore, replay_history_by_load
+
+    raw = raw_models(spark, f"{data_dir}/odd")
+    loads = _loads(raw, 8)
+    path = work_dir(spark, "t_resume")
+    replay_history_by_load(HistoryStore(spark, path), raw, loads[:4])
+    resumed_store = HistoryStore(spark, path)
+    done = resumed_store.last_run_time()
+    assert done == loads[3]
+    resumed = replay_history_by_load(resumed_store, raw, [t for t in loads if t > done]).select(*HISTORY_COLUMNS)
+    fresh = replay_history_by_load(HistoryStore(spark, work_dir(spark, "t_fresh")), raw, loads).select(*HISTORY_COLUMNS)
+    assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
+
+
+def test_history_versions_never_overlap_and_one_open_per_model(spark, data_dir):
+    from pyspark.sql import Window
+
+    from starloom.plans.history import HistoryStore, replay_history_by_load
+
+    raw = raw_models(spark, f"{data_dir}/odd")
+    hist = replay_history_by_load(HistoryStore(spark, work_dir(spark, "t_overlap")), raw, _loads(raw, 12))
+    assert hist.where(F.col("valid_to").isNull()).groupBy("model_id").count().where("count > 1").count() == 0
+    w = Window.partitionBy("model_id").orderBy("valid_from")
+    nxt = hist.withColumn("next_from", F.lead("valid_from").over(w)).where(F.col("next_from").isNotNull())
+    assert nxt.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("next_from"))).count() == 0
+    assert hist.groupBy("scd_id").count().where("count > 1").count() == 0
