@@ -126,7 +126,7 @@ def upsert_dim_models(spark: SparkSession, tables_dir: str, first_before: str =
     raw = raw_models(spark, tables_dir)
     table = VersionedTable(spark, work_dir(spark, "dim_models"))
     table.publish(_dims_for(spark, first_run_raw(raw, first_before), first_as_of))
-    batch = _dims_for(spark, raw, as_of)
+    batch = _dims_for(spark, raw, as_of).checkpoint(eager=True)
     require_unique(batch, "model_id", "model dimension batch")
     merged = upsert(table.current(), batch, "model_id").select(*DIM_MODELS_COLUMNS)
     return table.publish(merged).select(*DIM_MODELS_COLUMNS)

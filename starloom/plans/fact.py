@@ -22,7 +22,7 @@ from starloom.functions.time import date_key, utc_literal
 from starloom.operators.incremental import after_high_water_mark, append_new_columns, require_unique, upsert
 from starloom.plans.staging import model_observations, stage_models, type_model_rows, add_audit_columns, keep_valid
 from starloom.plans.tagging import tag_models
-from starloom.sources.store import VersionedTable, list_dirs, path_exists
+from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
 
 FACT_COLUMNS = [
     "activity_id", "model_key", "author_key", "task_key", "activity_date_key", "model_id", "author",
@@ -156,7 +156,8 @@ class FactStore:
         if current is None or mark is None or full_refresh:
             self.table.publish(rows, [self.partition_by])
             return
-        batch = rows.where(F.col(FACT_MARK) > mark)
+        # computed once and kept in the shared checkpoint folder: the checks and the write read it back
+        batch = rows.where(F.col(FACT_MARK) > mark).checkpoint(eager=True)
         require_unique(batch, self.key)
         # Only partitions the batch lands in can hold a colliding key; the batch's
         # dates are few (bounded by the load calendar), so they are broadcast.
@@ -189,13 +190,14 @@ class FactStore:
         if v is None:
             self.table.publish(batch, [self.partition_by])
             return
-        batch.write.mode("append").partitionBy(self.partition_by).parquet(self.table.version_path(v))
+        rebalanced(batch, [self.partition_by]).write.mode("append").partitionBy(self.partition_by).parquet(
+            self.table.version_path(v))
 
     def _append(self, batch: DataFrame, current: DataFrame) -> None:
         path = self.table.version_path(self.table.latest_version())
         cols = list(current.columns) + [c for c in batch.columns if c not in current.columns]
         aligned = append_new_columns(current.limit(0), batch).select(*cols)
-        aligned.write.mode("append").partitionBy(self.partition_by).parquet(path)
+        rebalanced(aligned, [self.partition_by]).write.mode("append").partitionBy(self.partition_by).parquet(path)
 
 
 def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict[str, Column] | None = None,

@@ -47,6 +47,11 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` with a rebalance on the partition columns, for partitioned writes (unchanged otherwise)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class VersionedTable:
     """A table replaced as a whole on each publish, readable at any time.
 
@@ -90,10 +95,18 @@ class VersionedTable:
         return reader.parquet(self.version_path(v))
 
     def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it as stored.
+
+        Partitioned writes are rebalanced on the partition columns first:
+        adaptive execution then merges small partitions and splits skewed
+        ones, so each partition gets a few files of sensible size instead of
+        one file per task and partition value.
+        """
         names = [n for n in list_dirs(self.spark, self.path) if n.startswith(_VERSION_PREFIX)]
         nxt = max((int(n[len(_VERSION_PREFIX):]) for n in names), default=0) + 1
         target = self.version_path(nxt)
-        writer = df.write.mode("errorifexists")
+        out = rebalanced(df, partition_by)
+        writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -118,7 +131,7 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
-        writer = df.select(*self.schema.fieldNames()).write.mode("append")
+        writer = rebalanced(df.select(*self.schema.fieldNames()), self.partition_by).write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
