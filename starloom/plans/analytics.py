@@ -128,23 +128,37 @@ def _with_previous(df: DataFrame, group: str, period: str, step_expr) -> DataFra
     return joined.drop("__g", "__p").withColumn("change", F.col("downloads") - F.col("prev_downloads"))
 
 
+def adoption_trend(obs: DataFrame, by: str, period: str = "week", keep_null: bool = False) -> DataFrame:
+    """Models and downloads per ``by`` value and calendar period, with the change from the previous period.
+
+    Each model counts once per period, at its last observation there, so
+    download levels are not summed across loads.  ``period`` is ``"week"``
+    (starting Monday) or ``"month"``.  Rows whose ``by`` is NULL are dropped
+    unless ``keep_null``.
+    """
+    if period == "week":
+        start, step = week_start("activity_date"), (lambda c: F.date_add(c, 7))
+    elif period == "month":
+        start, step = month_start("activity_date"), (lambda c: F.add_months(c, 1))
+    else:
+        raise ValueError(f"unknown period {period!r}")
+    kept = last_in_period(obs.withColumn(period, start), period)
+    if not keep_null:
+        kept = kept.where(F.col(by).isNotNull())
+    grouped = kept.groupBy(by, period).agg(F.count(F.lit(1)).alias("models"), F.sum("downloads_count").alias("downloads"))
+    out = _with_previous(grouped, by, period, step(F.col(period)))
+    return out.select(by, period, "models", "downloads", "prev_downloads", "change")
+
+
 def adoption_trend_weekly(obs: DataFrame) -> DataFrame:
-    weekly = last_in_period(obs.withColumn("week", week_start("activity_date")), "week")
-    grouped = (weekly.where(F.col("pipeline_tag").isNotNull())
-               .groupBy("pipeline_tag", "week")
-               .agg(F.count(F.lit(1)).alias("models"), F.sum("downloads_count").alias("downloads")))
-    out = _with_previous(grouped, "pipeline_tag", "week", F.date_add(F.col("week"), 7))
-    return out.select("pipeline_tag", "week", "models", "downloads", "prev_downloads", "change")
+    """Per task tag and week."""
+    return adoption_trend(obs, "pipeline_tag", "week")
 
 
 def adoption_trend_monthly_by_domain(obs: DataFrame) -> DataFrame:
+    """Per domain group and month."""
     from starloom.plans.tagging import domain_group
-    monthly = last_in_period(obs.withColumn("month", month_start("activity_date")), "month")
-    grouped = (monthly.withColumn("domain_group", domain_group("pipeline_tag"))
-               .groupBy("domain_group", "month")
-               .agg(F.count(F.lit(1)).alias("models"), F.sum("downloads_count").alias("downloads")))
-    out = _with_previous(grouped, "domain_group", "month", F.add_months(F.col("month"), 1))
-    return out.select("domain_group", "month", "models", "downloads", "prev_downloads", "change")
+    return adoption_trend(obs.withColumn("domain_group", domain_group("pipeline_tag")), "domain_group", "month")
 
 
 def library_trend_monthly(obs: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from starloom import rules
 from starloom.functions.keys import surrogate_key, timestamp_text
 from starloom.functions.time import date_key, utc_literal
 from starloom.operators.incremental import after_high_water_mark, append_new_columns, require_unique, upsert
-from starloom.plans.staging import model_observations, stage_models, type_model_rows, add_audit_columns, keep_valid
+from starloom.operators.columns import keep_valid
+from starloom.plans.staging import add_audit_columns, model_observations, stage_models, type_model_rows
 from starloom.plans.tagging import tag_models
 from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
 
@@ -78,6 +79,19 @@ def full_refresh_fact(raw: DataFrame, as_of: Column, min_downloads: int = rules.
     return fact_rows(tagged, as_of)
 
 
+def fact_activity(tagged: DataFrame, as_of: Column, existing: DataFrame | None = None,
+                  full_refresh: bool = False) -> DataFrame:
+    """The next state of the fact as a DataFrame: the tagged models' rows, loaded incrementally into ``existing``.
+
+    First run, empty ``existing`` or ``full_refresh``: all rows.  Otherwise
+    rows past the high-water mark on ``ingested_at``, upserted by
+    ``activity_id``.  :class:`FactStore` applies the same rule to a stored
+    table partition by partition.
+    """
+    from starloom.operators.incremental import incremental_load
+    return incremental_load(fact_rows(tagged, as_of), existing, FACT_KEY, FACT_MARK, full_refresh)
+
+
 def fact_observations(raw: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
     """Every qualifying observation: one fact row per model and load time, in one pass.
 

@@ -83,6 +83,16 @@ class HistoryStore:
         return self.spark.read.schema(latest.schema).parquet(*older).select(*HISTORY_COLUMNS).unionByName(latest)
 
 
+def model_history(tagged: DataFrame, history: DataFrame | None, as_of) -> DataFrame:
+    """All versions after one snapshot of the tagged models over a history table (a DataFrame form).
+
+    :class:`HistoryStore` applies the same step to stored per-key state.
+    """
+    from starloom.operators.history import snapshot_scd2
+    when = as_of if isinstance(as_of, Column) else utc_literal(as_of)
+    return snapshot_scd2(history, tagged, HISTORY_KEY, HISTORY_UPDATED_AT, when, TRACKED).select(*HISTORY_COLUMNS)
+
+
 def snapshot_run(store: HistoryStore, raw: DataFrame, as_of: str) -> None:
     """One snapshot over the tagged models of ``raw`` at run time ``as_of``; absent models are closed."""
     when = utc_literal(as_of)

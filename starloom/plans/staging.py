@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json import field, parse
 from starloom.functions.time import parse_naive_utc, parse_timestamp
+from starloom.operators.columns import keep_valid
 from starloom.operators.dedupe import latest_per_key
 from starloom.rules import MIN_DOWNLOADS
 
@@ -112,16 +113,6 @@ def type_model_rows(rows: DataFrame, lenient: bool = False) -> DataFrame:
         *out, "ingested_at", "source_file", "raw_data")
 
 
-def keep_valid(df: DataFrame, required: list[str], minimums: dict[str, int] | None = None) -> DataFrame:
-    """Drop rows with a NULL in a required column or a measure below its inclusive floor."""
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    for c, floor in (minimums or {}).items():
-        cond = cond & (F.col(c) >= F.lit(floor))
-    return df.where(cond)
-
-
 def stage_models(raw: DataFrame, as_of: Column, min_downloads: int = MIN_DOWNLOADS, lenient: bool = False) -> DataFrame:
     """Newest raw row per model id, typed and audited, then the download floor.
 

@@ -135,3 +135,20 @@ class AppendTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Publish a result as a temporary view (``kind="view"``) or a fully replaced table (``"table"``).
+
+    A table is written as a new committed version under ``<root>/<name>``
+    and read back; a view is only named, so it stays lazy.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs the folder it is stored in")
+        return VersionedTable(df.sparkSession, f"{root.rstrip('/')}/{name}").publish(df, partition_by)
+    raise ValueError(f"unknown kind {kind!r}")

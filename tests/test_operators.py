@@ -115,3 +115,40 @@ def test_sketches_exact_when_small_and_heavy_hitters_bounded(spark):
     hits = {r.item: r["count"] for r in heavy_hitters(skew.repartition(7), "a", 0.01, 0.001).collect()}
     assert set(hits) == {"hot", "warm"}
     assert abs(hits["hot"] - 400) <= 1 and abs(hits["warm"] - 20) <= 1
+
+
+def test_fill_defaults_keeps_types_and_materialize_publishes(spark):
+    import tempfile
+
+    from starloom.operators.columns import fill_defaults, keep_valid
+    from starloom.sources.store import materialize
+    from starloom.session import work_dir
+
+    df = spark.createDataFrame([(None, None, "x"), (5, 2, None)], "downloads long, likes long, id string")
+    filled = fill_defaults(df, {"downloads": 0, "likes": 0})
+    assert [tuple(r) for r in filled.collect()] == [(0, 0, "x"), (5, 2, None)]
+    assert dict(filled.dtypes)["downloads"] == "bigint"
+    assert keep_valid(filled, ["id"], {"downloads": 0}).count() == 1
+    view = materialize(filled, "t_filled_view", "view")
+    assert spark.table("t_filled_view").count() == view.count() == 2
+    stored = materialize(filled, "t_filled", "table", root=work_dir(spark, "t_mat"))
+    assert stored.count() == 2
+
+
+def test_pure_fact_and_history_forms(spark, data_dir):
+    from starloom.functions import utc_literal
+    from starloom.jobs.context import tagged_models
+    from starloom.plans.fact import fact_activity
+    from starloom.plans.history import model_history
+
+    tables = f"{data_dir}/sf0.001"
+    early = tagged_models(spark, tables, "2024-04-01T00:00:00Z")
+    late = tagged_models(spark, tables)
+    first = fact_activity(early, utc_literal("2024-04-01T00:00:00Z"))
+    both = fact_activity(late, utc_literal("2024-07-15T00:00:00Z"), existing=first)
+    assert both.groupBy("activity_id").count().where("count > 1").count() == 0
+    assert both.count() >= first.count()
+    h1 = model_history(early, None, "2024-04-01T00:00:00Z")
+    h2 = model_history(late, spark.createDataFrame(h1.collect(), h1.schema), "2024-07-15T00:00:00Z")
+    assert h2.where(F.col("valid_to").isNull()).groupBy("model_id").count().where("count > 1").count() == 0
+    assert h2.count() >= h1.count()
