@@ -33,8 +33,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
               .groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("__row")))
     return picked.select(*[F.col(k) if k in keys else F.col(f"__row.{k}").alias(k) for k in df.columns])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column."""
-    return df.dropDuplicates()

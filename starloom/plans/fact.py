@@ -252,7 +252,3 @@ def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore, l
             in_run = in_run & (F.col("ingested_at") > mark)
         store.append(full_refresh_fact(raw.where(in_run), when))
     return store.read()
-
-
-def fact_store_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -37,16 +37,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (markers and notes, never data)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """``df`` with a rebalance on the partition columns, for partitioned writes (unchanged otherwise)."""
     return df.hint("rebalance", *partition_by) if partition_by else df

@@ -152,3 +152,31 @@ def test_pure_fact_and_history_forms(spark, data_dir):
     h2 = model_history(late, spark.createDataFrame(h1.collect(), h1.schema), "2024-07-15T00:00:00Z")
     assert h2.where(F.col("valid_to").isNull()).groupBy("model_id").count().where("count > 1").count() == 0
     assert h2.count() >= h1.count()
+
+
+def test_group_summary_lookups_and_closing(spark):
+    from starloom.operators.aggregate import most_frequent_per_key, summarize_groups
+    from starloom.operators.history import close_deleted
+    from starloom.operators.joins import attach_date_key, enrich_with_defaults, resolve_keys
+    from starloom.sources.calendar import dim_date
+
+    df = spark.createDataFrame([("g", "m1", 3, "b"), ("g", "m1", 4, "a"), ("g", "m2", 6, "b"), ("h", "m3", 1, None),
+                                (None, "m4", 9, "z")], "grp string, m string, d long, t string")
+    s = {r.grp: r for r in summarize_groups(df, ["grp"], "m", ["d"]).collect()}
+    assert set(s) == {"g", "h"}
+    assert (s["g"].distinct_count, s["g"].d_sum, s["g"].d_avg, s["g"].d_min, s["g"].d_max) == (2, 13, 4, 3, 6)
+    assert {r.grp: r.t for r in most_frequent_per_key(df, "grp", "t").collect()} == {"g": "b", "h": None}
+    dim = spark.createDataFrame([("g", "K1")], "name string, grp_key string")
+    keyed = resolve_keys(df, [(dim, "name", "grp", "grp_key")])
+    assert keyed.count() == df.count()
+    assert {r.m: r.grp_key for r in keyed.collect()}["m3"] is None
+    lookup = spark.createDataFrame([("g", "Gee")], "grp string, label string")
+    labelled = {r.m: r.label for r in enrich_with_defaults(df, lookup, "grp", {"label": ("label", "grp")}).collect()}
+    assert labelled["m1"] == "Gee" and labelled["m3"] == "h"
+    cal = dim_date(spark, "2024-01-02", start="2024-01-01")
+    ts = spark.createDataFrame([(T(2024, 1, 2, 23),), (T(2024, 1, 3, 1),)], "ts timestamp")
+    assert sorted([r.activity_date_key for r in attach_date_key(ts, "ts", cal).collect()], key=str) == [20240102, None]
+    hist = spark.createDataFrame([("a", None), ("b", None), ("c", T(2024, 1, 1))], "model_id string, valid_to timestamp")
+    now = spark.createDataFrame([("a",)], "model_id string")
+    closed = {r.model_id: r.valid_to for r in close_deleted(hist, now, "model_id", utc_literal("2024-02-01T00:00:00Z")).collect()}
+    assert closed == {"a": None, "b": T(2024, 2, 1), "c": T(2024, 1, 1)}
