@@ -69,7 +69,8 @@ class HistoryStore:
         # one bookkeeping row records the run time, so a stopped replay can resume after it
         stamp = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in nxt.schema.fields])
         stamp = stamp.withColumn("valid_from", when).withColumn("part", F.lit("run"))
-        self.runs.publish(out.unionByName(stamp), ["part"])
+        # three partition values, on rows already sized by the join: no rebalance needed
+        self.runs.publish(out.unionByName(stamp), ["part"], rebalance=False)
 
     def read(self) -> DataFrame:
         last = self.runs.latest_version()

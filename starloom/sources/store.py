@@ -84,18 +84,20 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(v))
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None, rebalance: bool = True) -> DataFrame:
         """Write ``df`` as the next version and return it as stored.
 
         Partitioned writes are rebalanced on the partition columns first:
         adaptive execution then merges small partitions and splits skewed
         ones, so each partition gets a few files of sensible size instead of
-        one file per task and partition value.
+        one file per task and partition value.  Pass ``rebalance=False`` when
+        the partition values are few and the input is already sized by a
+        shuffle.
         """
         names = [n for n in list_dirs(self.spark, self.path) if n.startswith(_VERSION_PREFIX)]
         nxt = max((int(n[len(_VERSION_PREFIX):]) for n in names), default=0) + 1
         target = self.version_path(nxt)
-        out = rebalanced(df, partition_by)
+        out = rebalanced(df, partition_by) if rebalance else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
