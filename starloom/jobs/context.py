@@ -16,14 +16,25 @@ RUN_AS_OF = "2024-07-15T00:00:00Z"
 FIRST_RUN_BEFORE = "2024-04-01T00:00:00Z"
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when the scan yields fewer partitions than slots.
+
+    Parsing raw JSON is the costliest per-row work; a table stored as one
+    large file (or one row group) would otherwise be parsed by a single
+    task.  A table of many files already scans in parallel and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def raw_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, "model_raw")
+    return spread_if_narrow(read_table(spark, tables_dir, "model_raw"))
 
 
 def raw_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, "dataset_raw")
+    return spread_if_narrow(read_table(spark, tables_dir, "dataset_raw"))
 
 
 def task_seed(spark: SparkSession, tables_dir: str) -> DataFrame:

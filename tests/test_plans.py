@@ -33,7 +33,7 @@ def test_fact_rebuild_adds_no_shuffle_for_keys(spark, data_dir):
     from starloom.plans.fact import full_refresh_fact
 
     plan = plan_of(full_refresh_fact(raw_models(spark, f"{data_dir}/sf0.001"), utc_literal("2024-07-15T00:00:00Z")))
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
 def test_landing_day_scan_prunes_partitions(spark, data_dir):
