@@ -14,7 +14,7 @@ from starloom.jobs.context import (
 from starloom.operators import quality as Q
 from starloom.operators.incremental import require_unique, upsert
 from starloom.plans.dimensions import DIM_MODELS_COLUMNS, dim_authors, dim_date, dim_models, dim_tasks
-from starloom.plans.fact import FACT_COLUMNS, FactStore, attach_extra_columns, fact_rows, replay_fact_by_load
+from starloom.plans.fact import FACT_COLUMNS, FactStore, fact_rows, replay_fact_by_load
 from starloom.plans.fact import full_refresh_fact as plan_full_refresh_fact
 from starloom.plans.staging import stage_models
 from starloom.session import work_dir
@@ -76,10 +76,7 @@ def two_run_fact(spark: SparkSession, tables_dir: str, first_before: str = FIRST
     raw = raw_models(spark, tables_dir)
     store = FactStore(spark, work_dir(spark, "fact_model_activity"), evolving=bool(extra_second_run))
     store.load(_fact_of(first_run_raw(raw, first_before), first_as_of))
-    second = _fact_of(raw, as_of)
-    if extra_second_run:
-        second = attach_extra_columns(second, raw, utc_literal(as_of), extra_second_run)
-    store.load(second)
+    store.load(plan_full_refresh_fact(raw, utc_literal(as_of), extra=extra_second_run))
     return store
 
 
@@ -91,7 +88,7 @@ def load_fact_activity(spark: SparkSession, tables_dir: str, first_before: str =
 
 def append_new_columns_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema evolution: the second run adds a ``gated`` column; first-run rows read it as NULL."""
-    extra = {"gated": field_text(F.col("__v"), "gated")}
+    extra = {"gated": lambda record: field_text(record, "gated")}
     store = two_run_fact(spark, tables_dir, extra_second_run=extra)
     stored = store.read()
     missing = [c for c in FACT_COLUMNS if c not in stored.columns]

@@ -73,10 +73,14 @@ def fact_rows(tagged: DataFrame, as_of: Column, calendar_start: str = rules.CALE
 
 
 def full_refresh_fact(raw: DataFrame, as_of: Column, min_downloads: int = rules.MIN_DOWNLOADS,
-                      extra: dict[str, Column] | None = None) -> DataFrame:
-    """The fact rebuilt from scratch: one row per staged model at its latest load."""
-    tagged = tag_models(stage_models(raw, as_of, min_downloads), as_of)
-    return fact_rows(tagged, as_of)
+                      extra: dict | None = None) -> DataFrame:
+    """The fact rebuilt from scratch: one row per staged model at its latest load.
+
+    ``extra`` maps added fact columns to functions of the kept raw record,
+    computed while staging parses it (no second pass over the raw rows).
+    """
+    tagged = tag_models(stage_models(raw, as_of, min_downloads, extra=extra), as_of)
+    return fact_rows(tagged, as_of, extra=list(extra or {}))
 
 
 def fact_activity(tagged: DataFrame, as_of: Column, existing: DataFrame | None = None,
@@ -214,25 +218,11 @@ class FactStore:
         rebalanced(aligned, [self.partition_by]).write.mode("append").partitionBy(self.partition_by).parquet(path)
 
 
-def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict[str, Column] | None = None,
+def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict | None = None,
                   full_refresh: bool = False) -> None:
     """One run of the incremental fact load over ``raw`` with run time ``as_of``."""
     when = utc_literal(as_of)
-    rows = full_refresh_fact(raw, when)
-    if extra:
-        rows = attach_extra_columns(rows, raw, when, extra)
-    store.load(rows, full_refresh=full_refresh)
-
-
-def attach_extra_columns(rows: DataFrame, raw: DataFrame, as_of: Column, extra: dict[str, Column]) -> DataFrame:
-    """Add columns computed from each fact row's raw record (for schema evolution of the fact)."""
-    from starloom.functions.json import parse
-    from starloom.plans.staging import latest_model_rows
-
-    winners = latest_model_rows(raw).select("model_id", "ingested_at", parse("raw_data").alias("__v"))
-    cols = {name: fn for name, fn in extra.items()}
-    added = winners.select("model_id", "ingested_at", *[c.alias(n) for n, c in cols.items()])
-    return rows.join(added, ["model_id", "ingested_at"], "left").select(*FACT_COLUMNS, *cols.keys())
+    store.load(full_refresh_fact(raw, when, extra=extra), full_refresh=full_refresh)
 
 
 def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore, loads: list[_dt.datetime]) -> DataFrame:

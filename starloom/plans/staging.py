@@ -94,8 +94,12 @@ def model_observations(raw: DataFrame, lenient: bool = False) -> DataFrame:
     return latest_per_key(keyed_model_rows(raw, lenient), ["model_id", "ingested_at"], ["source_file", "raw_data"])
 
 
-def type_model_rows(rows: DataFrame, lenient: bool = False) -> DataFrame:
-    """Typed staging columns of keyed raw rows; counts default to 0; keeps ``raw_data`` for lineage."""
+def type_model_rows(rows: DataFrame, lenient: bool = False, extra: dict | None = None) -> DataFrame:
+    """Typed staging columns of keyed raw rows; counts default to 0; keeps ``raw_data`` for lineage.
+
+    ``extra`` maps further output names to functions of the parsed record
+    (a variant column), for fields staging does not carry by default.
+    """
     v = parse("raw_data", lenient)
     zero = F.lit(0).cast("bigint")
     named = _model_fields(F.col("__v"), lenient)
@@ -109,19 +113,23 @@ def type_model_rows(rows: DataFrame, lenient: bool = False) -> DataFrame:
             out.append(col.alias(renamed[name]))
         else:
             out.append(col)
+    out += [fn(F.col("__v")).alias(name) for name, fn in (extra or {}).items()]
     return rows.select(v.alias("__v"), "raw_data", "ingested_at", "source_file").select(
         *out, "ingested_at", "source_file", "raw_data")
 
 
-def stage_models(raw: DataFrame, as_of: Column, min_downloads: int = MIN_DOWNLOADS, lenient: bool = False) -> DataFrame:
+def stage_models(raw: DataFrame, as_of: Column, min_downloads: int = MIN_DOWNLOADS, lenient: bool = False,
+                 extra: dict | None = None) -> DataFrame:
     """Newest raw row per model id, typed and audited, then the download floor.
 
     Deduplication comes first: a model whose newest row is below the floor
-    disappears, an older row never stands in for it.
+    disappears, an older row never stands in for it.  ``extra`` adds
+    columns computed from the kept record (see :func:`type_model_rows`).
     """
-    typed = type_model_rows(latest_model_rows(raw, lenient), lenient)
+    typed = type_model_rows(latest_model_rows(raw, lenient), lenient, extra)
     staged = add_audit_columns(typed, "stg_models", as_of)
-    return keep_valid(staged, ["model_id"], {"downloads_count": min_downloads}).select(*STG_MODELS_COLUMNS)
+    return keep_valid(staged, ["model_id"], {"downloads_count": min_downloads}).select(
+        *STG_MODELS_COLUMNS, *(extra or {}))
 
 
 def _dataset_fields(v: Column, lenient: bool) -> list[Column]:

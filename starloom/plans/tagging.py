@@ -37,6 +37,7 @@ def tag_models(staged: DataFrame, as_of: Column) -> DataFrame:
 
     All five are row-local expressions fused into one projection; ``as_of``
     may be a literal (one run time) or a column (a per-row run time).
+    Columns beyond the staged ones are passed on after the tagged columns.
     """
     computed = {
         "domain_group": domain_group(),
@@ -45,4 +46,5 @@ def tag_models(staged: DataFrame, as_of: Column) -> DataFrame:
         "model_age_days": age_days("created_at", as_of).cast("int"),
         "likes_per_1k_downloads": safe_ratio("likes_count", "downloads_count", 1000, 4),
     }
-    return staged.select(*[computed[c].alias(c) if c in computed else F.col(c) for c in TAGGED_COLUMNS])
+    passed_on = [c for c in staged.columns if c not in TAGGED_COLUMNS]
+    return staged.select(*[computed[c].alias(c) if c in computed else F.col(c) for c in TAGGED_COLUMNS], *passed_on)
