@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import broadcast_if_small
 from starloom.plans.tagging import domain_group
 
 
@@ -37,7 +36,8 @@ def model_features(models: DataFrame, task_names: DataFrame | None = None) -> Da
     feats = F.array_distinct(F.filter(F.concat(tags, extra), lambda x: x.isNotNull()))
     pairs = models.select("model_id", F.explode(feats).alias("feature"))
     if task_names is not None:
-        pairs = pairs.join(broadcast_if_small(task_names), "feature", "left_anti")
+        # a handful of task names: adaptive execution broadcasts them from their measured size
+        pairs = pairs.join(task_names, "feature", "left_anti")
     return pairs
 
 
@@ -81,7 +81,7 @@ def suggest(unlabelled: DataFrame, tasks: DataFrame, bonuses: DataFrame, names:
     shared = (feats.join(bonuses, "feature")
               .groupBy("model_id", "pipeline_tag")
               .agg(F.sum("bonus").alias("bonus"), F.count(F.lit(1)).alias("evidence")))
-    scored = (shared.join(F.broadcast(tasks), "pipeline_tag").join(n_feats, "model_id")
+    scored = (shared.join(tasks, "pipeline_tag").join(n_feats, "model_id")
               .withColumn("score", F.col("log_prior") + F.col("n_features") * F.col("log_unseen") + F.col("bonus")))
     w = Window.partitionBy("model_id")
     ranked = (scored

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json import ABSENT, INTEGER, JSON_NULL, field, field_kind, field_text, parse
 from starloom.functions.time import hours_between, parse_naive_utc, parse_timestamp
-from starloom.operators.joins import broadcast_if_small
 from starloom.plans.staging import RAW_ORDER, keyed_model_rows, latest_model_rows
 
 
@@ -104,14 +103,15 @@ def extract_churn(raw: DataFrame) -> DataFrame:
     """Per load: models in it, and how many are new, gone or kept versus the previous load.
 
     Loads are numbered once (their count follows the calendar, so the
-    numbering table is small and size-checked before it is broadcast);
-    then each model's previous appearance is found with a window
-    partitioned by model, so no load's set is ever gathered in one place.
+    numbering table is small; adaptive execution broadcasts it from its
+    measured size, with no extra pass to count it); then each model's
+    previous appearance is found with a window partitioned by model, so no
+    load's set is ever gathered in one place.
     """
     pairs = keyed_model_rows(raw).select("model_id", "ingested_at").distinct()
     loads = raw.select("ingested_at").distinct()
     numbered = loads.withColumn("idx", F.row_number().over(Window.orderBy("ingested_at")))
-    indexed = pairs.join(broadcast_if_small(numbered), "ingested_at")
+    indexed = pairs.join(numbered, "ingested_at")
     w = Window.partitionBy("model_id").orderBy("idx")
     flagged = indexed.withColumn("kept", (F.lag("idx").over(w) == F.col("idx") - 1).cast("int"))
     per_load = (flagged.groupBy("idx")
