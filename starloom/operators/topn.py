@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 
 def top_n(df: DataFrame, n: int, sort_col: str, tie_col: str, descending: bool = True,
-          rank_col: str = "rank", distinct: bool = True) -> DataFrame:
+          rank_col: str = "rank", distinct: bool = True, more_ties: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows by ``sort_col`` (NULLs last), ties by ``tie_col`` ascending, with a 1-based rank.
 
-    Identical rows count once when ``distinct``.  ``orderBy().limit()``
-    becomes a ``TakeOrderedAndProject``: each task keeps only its own best
-    ``n`` rows and one final task merges them, so the cost is a scan plus
-    ``n`` rows per task, whatever the table size.
+    ``more_ties`` lists further columns (ascending, NULLs last) that settle
+    rows still equal, so ranks never depend on row order.  Identical rows
+    count once when ``distinct``.  ``orderBy().limit()`` becomes a
+    ``TakeOrderedAndProject``: each task keeps only its own best ``n`` rows
+    and one final task merges them, so the cost is a scan plus ``n`` rows
+    per task, whatever the table size.
     """
     src = df.dropDuplicates() if distinct else df
     primary = F.col(sort_col).desc_nulls_last() if descending else F.col(sort_col).asc_nulls_last()
-    order = [primary, F.col(tie_col).asc_nulls_last()]
+    order = [primary, F.col(tie_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in (more_ties or [])]
     picked = src.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     # ranks over at most n rows: the window sees the already-limited set only
