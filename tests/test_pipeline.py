@@ -67,3 +67,17 @@ def test_history_versions_never_overlap_and_one_open_per_model(spark, data_dir):
     nxt = hist.withColumn("next_from", F.lead("valid_from").over(w)).where(F.col("next_from").isNotNull())
     assert nxt.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("next_from"))).count() == 0
     assert hist.groupBy("scd_id").count().where("count > 1").count() == 0
+
+
+def test_landing_appends_and_returns_only_its_batch(spark, data_dir):
+    from starloom.jobs import ingest
+
+    tables = f"{data_dir}/sf0.001"
+    root = work_dir(spark, "t_landing")
+    first = ingest.land_model_extract(spark, tables, at="2024-07-01T05:40:00Z", root=root).count()
+    second = ingest.land_model_extract(spark, tables, at="2024-07-02T05:40:00Z", root=root)
+    assert second.count() == first and {r.day for r in second.collect()} == {"02"}
+    everything = spark.read.json(f"{root}/bronze/models")
+    assert everything.count() == 2 * first  # the earlier landing is still there
+    lines = spark.read.text(f"{root}/bronze/models")
+    assert lines.where(F.col("value").contains('"library_name":null')).count() > 0  # NULL fields kept as null
