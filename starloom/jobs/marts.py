@@ -229,21 +229,24 @@ def run_data_tests(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF)
     return Q.quality_report(tables, data_test_checks(staged, fact, dims, cal, when))
 
 
-def build_star_schema(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+def build_star_schema(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, root: str | None = None) -> DataFrame:
     """The nightly build, in dependency order: seed, staging, tagging, snapshot, dimensions, fact.
 
     Every table is written to the run's warehouse folder; the staged and
     tagged models are written once and read back by everything downstream,
     so the raw feed is parsed a single time.  The snapshot runs after the
-    tagged models exist, since it reads them.  Returns one row per table
-    written, with its row count.
+    tagged models exist, since it reads them.  ``root`` names the warehouse
+    folder (a fresh one below the shared folder if not given); rerunning
+    into the same root adds new table versions and history runs, and the
+    fact only gains rows past its high-water mark.  Returns one row per
+    table written, with its row count.
     """
     from starloom.jobs.context import raw_datasets
     from starloom.plans.history import HistoryStore
     from starloom.plans.staging import stage_datasets
     from starloom.plans.tagging import tag_models
 
-    root = work_dir(spark, "warehouse")
+    root = root or work_dir(spark, "warehouse")
     when = utc_literal(as_of)
     written: dict[str, DataFrame] = {}
 

@@ -81,3 +81,13 @@ def test_landing_appends_and_returns_only_its_batch(spark, data_dir):
     assert everything.count() == 2 * first  # the earlier landing is still there
     lines = spark.read.text(f"{root}/bronze/models")
     assert lines.where(F.col("value").contains('"library_name":null')).count() > 0  # NULL fields kept as null
+
+
+def test_nightly_build_into_one_warehouse_twice(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    root = work_dir(spark, "t_warehouse")
+    first = {r.table_name: r.rows for r in marts.build_star_schema(spark, tables, root=root).collect()}
+    again = {r.table_name: r.rows for r in marts.build_star_schema(spark, tables, root=root).collect()}
+    assert set(first) == {"task_categories", "stg_models", "stg_datasets", "models_tagged", "model_history",
+                          "dim_authors", "dim_tasks", "dim_models", "dim_date", "fact_model_activity"}
+    assert again == first  # same input: the fact adds nothing and the history opens no version
