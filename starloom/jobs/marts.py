@@ -170,9 +170,14 @@ def check_fact_recency(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS
 
 def check_unique_keys(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Repeated key values, with counts, in staged models, the model and date dimensions and the fact."""
+    from starloom.plans.staging import STG_MODELS_COLUMNS
+    from starloom.plans.tagging import tag_models
     raw = raw_models(spark, tables_dir)
-    staged = stage_models(raw, utc_literal(as_of))
-    dims = _dims_for(spark, raw, as_of)
+    when = utc_literal(as_of)
+    # staged models and the model dimension come from one checkpointed pass over the raw feed
+    tagged = tag_models(stage_models(raw, when), when).checkpoint(eager=True)
+    staged = tagged.select(*STG_MODELS_COLUMNS)
+    dims = dim_models(tagged)
     cal = dim_date(spark, as_of)
     fact = load_fact_activity(spark, tables_dir, as_of=as_of)
     checks = [("stg_models", staged, "model_id"), ("dim_models", dims, "model_key"),
@@ -216,12 +221,19 @@ def data_test_checks(staged: DataFrame, fact: DataFrame, dims: DataFrame, cal: D
 
 
 def run_data_tests(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """All 19 data tests in one report; the caller decides whether an error stops the build."""
+    """All 19 data tests in one report; the caller decides whether an error stops the build.
+
+    The tagged models are computed once and checkpointed in the shared
+    folder; staged models, fact rows and the model dimension are all
+    projections of that copy, so the raw feed is parsed once however many
+    checks read it.
+    """
+    from starloom.plans.staging import STG_MODELS_COLUMNS
+    from starloom.plans.tagging import tag_models
     raw = raw_models(spark, tables_dir)
     when = utc_literal(as_of)
-    from starloom.plans.tagging import tag_models
-    staged = stage_models(raw, when)
-    tagged = tag_models(staged, when)
+    tagged = tag_models(stage_models(raw, when), when).checkpoint(eager=True)
+    staged = tagged.select(*STG_MODELS_COLUMNS)
     fact = fact_rows(tagged, when)
     dims = dim_models(tagged)
     cal = dim_date(spark, as_of)
