@@ -91,3 +91,18 @@ def test_nightly_build_into_one_warehouse_twice(spark, data_dir):
     assert set(first) == {"task_categories", "stg_models", "stg_datasets", "models_tagged", "model_history",
                           "dim_authors", "dim_tasks", "dim_models", "dim_date", "fact_model_activity"}
     assert again == first  # same input: the fact adds nothing and the history opens no version
+
+
+def test_quarantine_and_staging_split_the_kept_rows(spark, data_dir):
+    from starloom.jobs import staging
+
+    tables = f"{data_dir}/odd"
+    staged = staging.stage_models(spark, tables).select("model_id", "ingested_at", "source_file")
+    rejected = staging.quarantine_model_records(spark, tables)
+    below = rejected.where(F.col("reason") == "below_floor").select("model_id", "ingested_at", "source_file")
+    assert staged.join(below, ["model_id"], "inner").count() == 0
+    lifecycle_models = raw_models(spark, tables).select(
+        F.get_json_object("raw_data", "$.modelId").alias("m")).where("m is not null").distinct().count()
+    assert staged.count() + below.count() == lifecycle_models
+    assert rejected.where(F.col("reason") == "missing_model_id").count() == raw_models(spark, tables).where(
+        F.get_json_object("raw_data", "$.modelId").isNull()).count()
