@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from struct import pack
 
 import numpy as np
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 # How text is cut into words before merging; fixed by the published vocabulary.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
-BLOCK_CHARS = 1 << 20
-REMEMBERED_WORDS = 400_000
+BLOCK_CHARS = 1 << 19
+REMEMBERED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,6 +89,29 @@ def replay_merges(words: Sequence[bytes], ranks: dict[bytes, int]) -> list[bytes
     return packed
 
 
+def _encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
+    """Encodes lists of texts, remembering the ids of pieces seen before."""
+    import regex
+
+    # No word reaches from a visible character into white space, so pieces cut there encode on their own.
+    pieces_of = regex.compile(r"\s*\S+|\s+").findall
+    words_of = regex.compile(WORD_PATTERN).findall
+    known: dict[str, bytes] = {}
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        cut = [pieces_of(text) for text in texts]
+        used = set().union(*cut)
+        if len(known) + len(used) > REMEMBERED_PIECES:
+            known.clear()
+        new = {piece: words_of(piece) for piece in used if piece not in known}
+        words = list(set().union(*new.values()))
+        ids = dict(zip(words, replay_merges([word.encode() for word in words], ranks)))
+        known.update((piece, b"".join([ids[word] for word in inside])) for piece, inside in new.items())
+        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+
+    return encode_texts
+
+
 def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts, about BLOCK_CHARS characters at a time; a longer text is a block of its own."""
     block, size = [], 0
@@ -102,6 +125,10 @@ def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield block
 
 
+def _decoded(ids: bytes, token_of: dict[int, bytes]) -> bytes:
+    return b"".join([token_of[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
 def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """Ids of each text as packed little-endian 32-bit integers; null and empty texts give no ids.
 
@@ -109,21 +136,9 @@ def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """
 
     def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        cut = regex.compile(WORD_PATTERN).findall
-        known: dict[str, bytes] = {}
+        encode_texts = _encoder(ranks)
         for batch in batches:
-            encoded = []
-            for block in _blocks(batch.fillna("")):
-                cuts = [cut(value) for value in block]
-                new = list(set().union(*cuts) - known.keys())
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(set().union(*cuts))
-                known.update(zip(new, replay_merges([word.encode() for word in new], ranks)))
-                encoded += [b"".join([known[word] for word in words]) for words in cuts]
-            yield pd.Series(encoded, index=batch.index, dtype=object)
+            yield pd.Series([ids for block in _blocks(batch.fillna("")) for ids in encode_texts(block)], dtype=object)
 
     return F.pandas_udf(encode_batches, "binary")(text)
 
@@ -134,15 +149,24 @@ def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     def decode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token_of = {rank: token for token, rank in ranks.items()}
         for batch in batches:
-            yield pd.Series(
-                [None if value is None else b"".join([token_of[i] for i in np.frombuffer(value, "<u4").tolist()]) for value in batch],
-                index=batch.index,
-                dtype=object,
-            )
+            yield pd.Series([None if value is None else _decoded(value, token_of) for value in batch], dtype=object)
 
     return F.pandas_udf(decode_batches, "binary")(ids)
 
 
+def round_trip(text: Column | str, ranks: dict[bytes, int]) -> Column:
+    """Struct of `token_ids`, as by encode, and `decoded`, the bytes those ids decode to, in one Python pass."""
+
+    def convert_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_texts = _encoder(ranks)
+        token_of = {rank: token for token, rank in ranks.items()}
+        for batch in batches:
+            ids = [ids for block in _blocks(batch.fillna("")) for ids in encode_texts(block)]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [_decoded(value, token_of) for value in ids]}, dtype=object)
+
+    return F.pandas_udf(convert_batches, "token_ids binary, decoded binary")(text)
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Documents with `token_ids` (packed ids) and `n_tokens`; a column of either name is replaced."""
     encoded = docs.withColumn("token_ids", encode("text", ranks))
@@ -151,10 +175,9 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document the number of ids and SHA-256 of the ids and of the text decoded from them."""
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks)
-    return encoded.select(
+    return docs.select("doc_id", round_trip("text", ranks).alias("both")).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        (F.octet_length("both.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
