@@ -12,7 +12,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import bpe, token_files
+from starloom.llm import (
+    bpe,
+    fingerprints,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    outliers,
+    quality,
+    token_files,
+)
 from starloom.session import work_dir
 from starloom.sources.tables import read_table
 
@@ -21,15 +32,67 @@ def _tokenizer_file(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Rows handed to Python at a time: single texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep_batches_small(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of each document's BPE ids and of the text decoded from them."""
     ranks = bpe.read_ranks(str(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)))
-    return bpe.token_digests(read_table(spark, tables_dir, "documents"), ranks)
+    return bpe.token_digests(_documents(spark, tables_dir), ranks)
 
 
 def write_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's ids to ORC files and report, from the files, where each document stands."""
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text(encoding="utf-8")
     path = work_dir(spark, "token-ids")
-    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    token_files.write_token_files(_documents(spark, tables_dir), path, tokenizer, end_id=2)
     return token_files.token_positions(spark, path)
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how like it is to an edited copy's and to the next document's."""
+    return fingerprints.edited_likeness(_documents(spark, tables_dir))
+
+
+def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that spread across sources, and how many it lost."""
+    cleaned = line_dedup.remove_boilerplate(_documents(spark, tables_dir))
+    return cleaned.select("doc_id", "source", "removed_lines", "text")
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of the sources, weighted 1, 2, 3 in turn, takes of each document."""
+    return mixing.taken_words(_documents(spark, tables_dir))
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is kept or an outlier of its language and source."""
+    return outliers.judge_documents(_documents(spark, tables_dir))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document, by shingles of two words, and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(_documents(spark, tables_dir), shingle_words=2)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from two thirds of the labelled ones."""
+    return language.predict_held_out(_documents(spark, tables_dir))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of each web page."""
+    keep_batches_small(spark)
+    return read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good, from its text and its source's record, and whether it is kept."""
+    return quality.classify_quality(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
