@@ -2,14 +2,13 @@
 
 For each language, a suffix automaton holds every substring of a sample of labelled text. A text is
 parsed greedily into the longest phrases that the automaton knows; the language in which it takes
-the fewest phrases, each weighted by the bits that point at a place in the sample, is the answer.
-Phrases end at word boundaries, so that a repeated word is parsed once per task.
+the fewest phrases per letter is the answer. Samples are of one size, so that none wins by knowing
+more. Phrases end at word boundaries, so that a repeated word is parsed once per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log2
 
 import numpy as np
 import pandas as pd
@@ -85,7 +84,7 @@ def identify(text: Column | str, sample: dict[str, str]) -> Column:
     """Struct of `lang_pred` and `score` for each text.
 
     A text that is null or has no letters, or an empty sample, gives UNKNOWN with score 0. The score
-    is the share of bits saved against the runner-up, 1 where there is only one language.
+    is the share of phrases saved against the runner-up, 1 where there is only one language.
     """
     languages = sorted(sample)
 
@@ -96,7 +95,6 @@ def identify(text: Column | str, sample: dict[str, str]) -> Column:
         # Word ends are part of what the automata know: each word stands between two spaces.
         learned = [" ".join(["", *words_of(sample[name].lower()), ""]) for name in languages]
         automata = [suffix_automaton(text) for text in learned]
-        bits = [log2(len(text) + 2) for text in learned]
         places: dict[str, int] = {}
         costs = np.empty((REMEMBERED_WORDS, len(languages)), np.float32)
         for batch in batches:
@@ -112,7 +110,7 @@ def identify(text: Column | str, sample: dict[str, str]) -> Column:
                         new = set(part)
                     for word in new:
                         places[word] = len(places)
-                        costs[places[word]] = [count_phrases(f" {word} ", automaton) * bit for automaton, bit in zip(automata, bits)]
+                        costs[places[word]] = [count_phrases(f" {word} ", automaton) for automaton in automata]
                     total += costs[[places[word] for word in part]].sum(axis=0, dtype=float)
                 if not words:
                     found.append(UNKNOWN)
