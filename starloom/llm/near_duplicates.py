@@ -1,11 +1,10 @@
 """Groups of near-duplicate documents: SuperMinHash signatures, banding, exact checks, grouping.
 
 Texts with equal shingle sets collapse into one class first, so thousands of copies cost one
-signature. Classes that share a band meet the smallest class of that band, their pivot. Jaccard
-distance is a metric, so distances to the pivot settle most other pairs of the band: members linked
-to it are in one group already, and two members whose distances differ by more than the linking
-distance cannot be linked. Only what is left is compared pair by pair. Every link is confirmed on
-full shingle sets.
+signature. Classes that share a band meet one of them, the band's pivot. That settles most other
+pairs of the band: members linked to the pivot are in one group already, and as Jaccard distance is
+a metric, two members whose distances to it differ by more than the linking distance cannot be
+linked. Only what is left is compared pair by pair. Every link is confirmed on full shingle sets.
 
 The smallest linked pairs share a band with probability 1 - (1 - 0.8^5)^25 = 0.99995, others more.
 """
@@ -157,6 +156,51 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
+def _with_pivots(banded: DataFrame) -> DataFrame:
+    """Rows (id, n_shingles, band) of bands with several members, with the `pivot` of the band.
+
+    The pivot is the member that shares most bands with others: an original rather than a copy with
+    edits of its own, so that as many as possible are linked to it directly.
+    """
+    several = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    members = banded.join(several, "band")
+    ranked = members.join(members.groupBy("id").agg(F.count("*").alias("shared")), "id")
+    pivots = ranked.groupBy("band").agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("best"))
+    return members.join(pivots.select("band", (-F.col("best.id")).alias("pivot")), "band")
+
+
+def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one band that may be linked although their groups, by links to pivots, differ.
+
+    One of the two is a stray: the pivot's group did not take it. Besides distances to the pivot,
+    shingles that no other text here has rule pairs out: they count in the union, never in common.
+    """
+    placed = (
+        members.where("id != pivot")
+        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance"), ["id", "pivot"])
+        .join(first, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    pivot_groups = first.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
+    stray = F.col("component") != F.coalesce("pivot_component", "pivot")
+    marked = placed.join(pivot_groups, "pivot", "left").withColumn("stray", stray).drop("pivot_component")
+    # A band needs a stray and another member besides the pivot.
+    open_bands = marked.groupBy("band").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("band")
+    candidates = marked.join(open_bands, "band").checkpoint()
+    shingles = sets.join(candidates.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sized = candidates.join(alone, "id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+    reach = 1 - LEAST_PERCENT / 100 + 1e-9
+    most_common = F.least("s.common", "m.common")
+    return (
+        sized.where("stray").alias("s").join(sized.alias("m"), F.col("s.band") == F.col("m.band"))
+        .where(F.col("s.component") != F.col("m.component"))
+        .where(F.abs(F.col("s.distance") - F.col("m.distance")) <= reach)
+        .where(100 * most_common >= LEAST_PERCENT * (F.col("s.n_shingles") + F.col("m.n_shingles") - most_common))
+        .select(F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")).distinct()
+    )
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
@@ -169,30 +213,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     classes = described.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
     banded = (
         described.where("n_shingles > 0").join(classes, ["high", "low"]).where("doc_id = class")
-        .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
+        .select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))
     )
-    pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").select("band", "pivot")
-    members = banded.join(pivots, "band").checkpoint()
+    members = _with_pivots(banded).checkpoint()
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = docs.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), _shingles("text", shingle_words).alias("shingles")).checkpoint()
 
     to_pivot = _compared(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
     first = smallest_reachable(to_pivot.where("linked"))
-    # Members that the pivot's group did not take may still be linked to others of their band.
-    placed = (
-        members.where("id != pivot")
-        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance", "linked"), ["id", "pivot"])
-        .join(first, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    pivot_groups = first.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
-    strays = placed.where("not linked").join(pivot_groups, "pivot", "left").where("component != coalesce(pivot_component, pivot)")
-    reach = 1 - LEAST_PERCENT / 100 + 1e-9
-    rest = (
-        strays.alias("s").join(placed.alias("m"), F.col("s.band") == F.col("m.band"))
-        .where((F.col("s.component") != F.col("m.component")) & (F.abs(F.col("s.distance") - F.col("m.distance")) <= reach))
-        .select(F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")).distinct()
-    )
+    rest = _left_to_compare(members, to_pivot, first, sets)
     links = to_pivot.where("linked").select("a", "b").union(_compared(rest, sets).where("linked").select("a", "b"))
     components = smallest_reachable(links)
 
