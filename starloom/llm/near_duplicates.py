@@ -102,13 +102,13 @@ def _shingles(text: Column | str, length: int) -> Column:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their Jaccard `distance` and whether they are `linked`, from full sets."""
+    """Pairs (a, b) with their `common` shingles, Jaccard `distance` and whether they are `linked`, from full sets."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
     counted = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("sizes"))
     union = F.col("sizes") - F.col("common")
-    return counted.select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= LEAST_PERCENT * union).alias("linked"))
+    return counted.select("a", "b", "common", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= LEAST_PERCENT * union).alias("linked"))
 
 
 def _forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,11 +173,13 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame,
     """Pairs (a, b) of one band that may be linked although their groups, by links to pivots, differ.
 
     One of the two is a stray: the pivot's group did not take it. Besides distances to the pivot,
-    shingles that no other text here has rule pairs out: they count in the union, never in common.
+    the kinds of their shingles rule pairs out. Two texts share at most as many of the pivot's
+    shingles as the one that has fewer of them, and likewise of other shingles; those that no other
+    text here has are never shared.
     """
     placed = (
         members.where("id != pivot")
-        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance"), ["id", "pivot"])
+        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance", F.col("common").alias("central")), ["id", "pivot"])
         .join(first, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
@@ -187,11 +189,12 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame,
     # A band needs a stray and another member besides the pivot.
     open_bands = marked.groupBy("band").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("band")
     candidates = marked.join(open_bands, "band").checkpoint()
-    shingles = sets.join(candidates.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    present = candidates.select("id").union(candidates.select("pivot")).distinct()
+    shingles = sets.join(present, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
     alone = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sized = candidates.join(alone, "id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+    sized = candidates.join(alone, "id", "left").withColumn("other", F.col("n_shingles") - F.col("central") - F.coalesce("alone", F.lit(0)))
     reach = 1 - LEAST_PERCENT / 100 + 1e-9
-    most_common = F.least("s.common", "m.common")
+    most_common = F.least("s.central", "m.central") + F.least("s.other", "m.other")
     return (
         sized.where("stray").alias("s").join(sized.alias("m"), F.col("s.band") == F.col("m.band"))
         .where(F.col("s.component") != F.col("m.component"))
