@@ -17,43 +17,44 @@ SHINGLE_WORDS = 5
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 CHANCE = 1 / 256
-
-
-def _bin_of(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 64 - BIN_BITS)
+PROBES = 8
 
 
 def fingerprint(text: Column | str) -> Column:
     """Fingerprint as two hex digits per bin. Null, empty and blank texts share one fingerprint.
 
-    Shingles in signed order stand bin by bin, so the first of each bin is its smallest hash.
+    One marker per bin, larger than any hash in it, joins the shingles before they are sorted. Then
+    the first value of every bin is its smallest hash, or the marker of an empty bin.
     """
-    shingles = F.sort_array(shingle_hashes(words_of(F.col(text) if isinstance(text, str) else text), SHINGLE_WORDS))
-    smallest = bind(
-        shingles,
-        lambda hashes: F.filter(hashes, lambda shingle, at: (at == 0) | (_bin_of(shingle) != _bin_of(F.get(hashes, at - 1)))),
+    text = F.col(text) if isinstance(text, str) else text
+    low_bits = (1 << (64 - BIN_BITS)) - 1
+    markers = F.lit([(number << (64 - BIN_BITS)) | low_bits for number in range(-BINS // 2, BINS // 2)]).cast("array<long>")
+    values = F.sort_array(F.concat(shingle_hashes(words_of(text), SHINGLE_WORDS), markers))
+    firsts = bind(
+        values,
+        lambda hashes: F.filter(
+            hashes,
+            lambda value, at: (at == 0) | (F.shiftright(value, 64 - BIN_BITS) != F.shiftright(F.get(hashes, at - 1), 64 - BIN_BITS)),
+        ),
     )
-
-    def fill(full: Column) -> Column:
-        bins = F.transform(full, _bin_of)
-
-        def densify(full_bins: Column) -> Column:
-            def donor(empty: Column) -> Column:
-                # The low bits carry the donor's place in `full`; the hash above them is the empty bin's own order.
-                ranked = F.transform(full_bins, lambda other, at: F.xxhash64(empty, other).bitwiseAND(F.lit(-BINS).cast("long")) + at)
-                return F.get(full, F.array_min(ranked).bitwiseAND(F.lit(BINS - 1).cast("long")).cast("int"))
-
-            def value(number: Column) -> Column:
-                place = F.array_position(full_bins, number)
-                return F.when(place > 0, F.get(full, (place - 1).cast("int"))).otherwise(donor(number))
-
-            every = F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))
-            packed = F.transform(every, lambda number: F.lpad(F.hex(F.coalesce(value(number), F.lit(0).cast("long")).bitwiseAND(F.lit(255).cast("long"))), 2, "0"))
+    smallest = F.transform(firsts, lambda value: F.when(value.bitwiseAND(F.lit(low_bits)) != low_bits, value))
+
+    def densify(bins: Column) -> Column:
+        def fill(full: Column) -> Column:
+            def borrowed(empty: Column) -> list[Column]:
+                # Random bins, tried in turn; texts of a few words choose among their full bins instead.
+                tried = [F.get(bins, F.pmod(F.xxhash64(empty, F.lit(turn)), F.lit(BINS)).cast("int")) for turn in range(PROBES)]
+                order = F.transform(full, lambda value, at: F.struct(F.xxhash64(empty, value), value.alias("value")))
+                return [*tried, F.array_min(order)["value"], F.lit(0).cast("long")]
+
+            packed = F.transform(
+                bins, lambda value, at: F.lpad(F.hex(F.coalesce(value, *borrowed(at)).bitwiseAND(F.lit(255).cast("long"))), 2, "0")
+            )
             return F.lower(F.array_join(packed, ""))
 
-        return bind(bins, densify)
+        return bind(F.filter(bins, lambda value: value.isNotNull()), fill)
 
-    return bind(smallest, fill)
+    return bind(smallest, densify)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
