@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
 BLOCK_CHARS = 1 << 19
-REMEMBERED_PIECES = 200_000
+REMEMBERED_WORDS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,24 +90,21 @@ def replay_merges(words: Sequence[bytes], ranks: dict[bytes, int]) -> list[bytes
 
 
 def _encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
-    """Encodes lists of texts, remembering the ids of pieces seen before."""
+    """Encodes lists of texts, remembering the ids of words seen before."""
     import regex
 
-    # No word reaches from a visible character into white space, so pieces cut there encode on their own.
-    pieces_of = regex.compile(r"\s*\S+|\s+").findall
     words_of = regex.compile(WORD_PATTERN).findall
     known: dict[str, bytes] = {}
 
     def encode_texts(texts: list[str]) -> list[bytes]:
-        cut = [pieces_of(text) for text in texts]
+        cut = [words_of(text) for text in texts]
         used = set().union(*cut)
-        if len(known) + len(used) > REMEMBERED_PIECES:
+        new = [word for word in used if word not in known]
+        if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-        new = {piece: words_of(piece) for piece in used if piece not in known}
-        words = list(set().union(*new.values()))
-        ids = dict(zip(words, replay_merges([word.encode() for word in words], ranks)))
-        known.update((piece, b"".join([ids[word] for word in inside])) for piece, inside in new.items())
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+            new = list(used)
+        known.update(zip(new, replay_merges([word.encode() for word in new], ranks)))
+        return [b"".join([known[word] for word in words]) for words in cut]
 
     return encode_texts
 
