@@ -11,25 +11,25 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep the greatest row per key by ``order_by`` (all descending, NULLs ranking last).
 
-    Rows whose key is NULL in any key column are dropped.  The winner is
-    picked with ``max_by`` over a struct of the ordering columns: an
-    aggregate with a partial step before the shuffle, whose per-key state
-    is one row, so a key holding a large share of the rows never needs
-    more than that row in memory.  With string columns in the struct Spark
-    runs it sort-based, which spills to disk instead of failing on large
-    inputs.  Rows equal in every ordering column are interchangeable only
-    if they are equal in full, so callers end the ordering with a column
-    that breaks real ties.
+    Rows whose key is NULL in any key column are dropped.  The winner is the
+    ``max`` of one struct that starts with the ordering columns and goes on
+    with the others, so every value is shuffled once and the remaining
+    columns settle ties.  The aggregate has a partial step before the
+    shuffle and keeps one row per key, however many rows a key has.  Types
+    without an order (maps, variants) cannot be part of such a struct; their
+    rows are picked by ``max_by`` over the ordering columns alone.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropna(subset=keys).dropDuplicates(keys)
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    picked = (df.where(cond)
-              .groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("__row")))
+    named = df.dropna(subset=keys)
+    first = [c if isinstance(c, str) else c.alias(f"__order{i}") for i, c in enumerate(order_by)]
+    rest = [c for c in others if c not in [o for o in order_by if isinstance(o, str)]]
+    unordered = any(kind in df.schema[c].dataType.simpleString() for c in rest for kind in ("map<", "variant"))
+    if unordered:
+        winner = F.max_by(F.struct(*others), F.struct(*first))
+    else:
+        winner = F.max(F.struct(*first, *rest))
+    picked = named.groupBy(*keys).agg(winner.alias("__row"))
     return picked.select(*[F.col(k) if k in keys else F.col(f"__row.{k}").alias(k) for k in df.columns])

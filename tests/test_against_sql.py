@@ -18,7 +18,6 @@ JOBS = {
     "new_models_by_month": analytics.new_models_by_month,
     "tag_frequency": analytics.tag_frequency,
     "build_dim_tasks": marts.build_dim_tasks,
-    "build_dim_authors": marts.build_dim_authors,
     "check_accepted_tags": marts.check_accepted_tags,
     "find_repeated_raw_rows": audit.find_repeated_raw_rows,
     "find_reloaded_files": audit.find_reloaded_files,
