@@ -122,7 +122,7 @@ def predict_missing_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_
     return _predict(tagged_models(spark, tables_dir, as_of))
 
 
-def forecast_task_downloads(spark: SparkSession, tables_dir: str, weeks: int = 8) -> DataFrame:
-    """Next month's download level per task from the trend of its recent weekly history."""
+def forecast_task_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's download level per task from the trend of its weekly history."""
     from starloom.plans.forecast import forecast_next_month
-    return forecast_next_month(A.adoption_trend_weekly(_observations(spark, tables_dir)), weeks)
+    return forecast_next_month(A.adoption_trend_weekly(_observations(spark, tables_dir)))

@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def linear_trend(history: DataFrame, group: str, x: str, y: str) -> DataFrame:
-    """Per group: least-squares intercept and slope of ``y`` on ``x`` from one aggregation of sums.
+def linear_trend(history: DataFrame, group: str, x: str, y: str, weight: Column | float = 1.0) -> DataFrame:
+    """Per group: weighted least-squares intercept and slope of ``y`` on ``x`` from one aggregation of sums.
 
     A group with a single point (or all points at one ``x``) gets slope 0
     and its mean as intercept.
     """
+    w = weight if isinstance(weight, Column) else F.lit(weight)
+    px, py = F.col(x).cast("double"), F.col(y).cast("double")
     agg = history.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(x).cast("double")).alias("sx"),
-        F.sum(F.col(y).cast("double")).alias("sy"), F.sum(F.col(x).cast("double") * F.col(y)).alias("sxy"),
-        F.sum(F.col(x).cast("double") * F.col(x)).alias("sxx"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+        F.count(F.lit(1)).alias("n"), F.count_distinct(x).alias("places"), F.sum(w).alias("sw"), F.sum(w * px).alias("sx"),
+        F.sum(w * py).alias("sy"), F.sum(w * px * py).alias("sxy"), F.sum(w * px * px).alias("sxx"))
+    denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when((F.col("places") > 1) & (denom != 0),
+                   (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     return agg.select(group, "n", slope.alias("slope"),
-                      ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"))
+                      ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("intercept"))
 
 
-def forecast_next_month(weekly: DataFrame, weeks: int = 8) -> DataFrame:
-    """Next calendar month's download level per task from its last ``weeks`` weekly points.
+def forecast_next_month(weekly: DataFrame, half_life_weeks: float = 8.0) -> DataFrame:
+    """Every task's download level in the month after the newest week of the whole history.
 
     ``weekly`` has ``pipeline_tag``, ``week`` (a Monday) and ``downloads``.
-    The trend is evaluated at the middle of the month after the task's last
-    observed week and floored at 0.
+    All weeks count, each half as much as one ``half_life_weeks`` later.  The
+    trend is evaluated at the middle of the month and floored at 0; a task
+    last seen long ago is forecast for the same month as the others.
     """
-    w = Window.partitionBy("pipeline_tag").orderBy(F.col("week").desc())
-    recent = (weekly.withColumn("r", F.row_number().over(w)).where(F.col("r") <= weeks)
-              .withColumn("x", F.datediff("week", F.lit("1970-01-05").cast("date")) / F.lit(7.0)))
-    trend = linear_trend(recent, "pipeline_tag", "x", "downloads")
-    last = (recent.where(F.col("r") == 1)
-            .select("pipeline_tag", F.col("week").alias("last_week"), F.col("downloads").alias("last_downloads")))
-    target_month = F.add_months(F.trunc("last_week", "month"), 1)
-    target_x = F.datediff(F.date_add(target_month, 14), F.lit("1970-01-05").cast("date")) / F.lit(7.0)
+    newest = weekly.select(F.max("week")).scalar()
+    dated = weekly.withColumn("x", F.datediff("week", newest) / F.lit(7.0))
+    trend = linear_trend(dated, "pipeline_tag", "x", "downloads", F.pow(F.lit(2.0), F.col("x") / half_life_weeks))
+    last = (weekly.groupBy("pipeline_tag").agg(F.max(F.struct("week", "downloads")).alias("last"))
+            .select("pipeline_tag", F.col("last.week").alias("last_week"), F.col("last.downloads").alias("last_downloads")))
+    target_month = F.add_months(F.trunc(newest, "month"), 1)
+    target_x = F.datediff(F.date_add(target_month, 14), newest) / F.lit(7.0)
     out = last.join(trend, "pipeline_tag")
     value = F.greatest(F.col("intercept") + F.col("slope") * target_x, F.lit(0.0))
     return out.select("pipeline_tag", "last_week", "last_downloads", F.col("n").alias("weeks_used"),

@@ -95,9 +95,15 @@ def suggest(unlabelled: DataFrame, tasks: DataFrame, bonuses: DataFrame, names:
 
 
 def predict_missing_task(tagged: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Suggestions for every tagged model with no pipeline tag, learned from those that have one."""
+    """A suggestion for every tagged model with no pipeline tag, learned from those that have one."""
     labelled = tagged.where(F.col("pipeline_tag").isNotNull())
     unlabelled = tagged.where(F.col("pipeline_tag").isNull())
     names = task_names(labelled)
     tasks, bonuses = train(labelled, alpha, names)
-    return suggest(unlabelled, tasks, bonuses, names)
+    informed = suggest(unlabelled, tasks, bonuses, names)
+    # A model that shares nothing with a labelled one gets the most common task, with its share as confidence.
+    common = tasks.orderBy(F.col("log_prior").desc(), "pipeline_tag").limit(1).select(
+        F.col("pipeline_tag").alias("suggested_task"), domain_group("pipeline_tag").alias("suggested_domain"),
+        F.exp("log_prior").alias("confidence"), F.lit(0).cast("long").alias("evidence"))
+    rest = unlabelled.select("model_id").join(informed, "model_id", "left_anti").join(F.broadcast(common))
+    return informed.unionByName(rest)
