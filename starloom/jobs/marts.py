@@ -106,9 +106,8 @@ def backfill_fact_by_load(spark: SparkSession, tables_dir: str, store_path: str
     before the stored high-water mark find nothing new and add nothing.
     """
     raw = raw_models(spark, tables_dir)
-    loads = [r[0] for r in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()]
     store = FactStore(spark, store_path or work_dir(spark, "fact_backfill"))
-    return replay_fact_by_load(spark, raw, store, loads).select(*FACT_COLUMNS)
+    return replay_fact_by_load(spark, raw, store).select(*FACT_COLUMNS)
 
 
 def _dims_for(spark: SparkSession, raw: DataFrame, as_of: str) -> DataFrame:

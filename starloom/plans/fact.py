@@ -23,7 +23,8 @@ from starloom.operators.incremental import after_high_water_mark, append_new_col
 from starloom.operators.columns import keep_valid
 from starloom.plans.staging import add_audit_columns, model_observations, stage_models, type_model_rows
 from starloom.plans.tagging import tag_models
-from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
+from starloom.session import work_dir
+from starloom.sources.store import VersionedTable, list_dirs, rebalanced
 
 FACT_COLUMNS = [
     "activity_id", "model_key", "author_key", "task_key", "activity_date_key", "model_id", "author",
@@ -225,20 +226,24 @@ def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict | No
     store.load(full_refresh_fact(raw, when, extra=extra), full_refresh=full_refresh)
 
 
-def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore, loads: list[_dt.datetime]) -> DataFrame:
+def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore,
+                        loads: list[_dt.datetime] | None = None) -> DataFrame:
     """Replay the incremental load once per load time, in order, persisting the fact between runs.
 
-    Run ``t`` stages only the raw rows after the stored high-water mark up
-    to ``t``: any model with a row in that slice has its newest row there,
-    so the slice alone gives exactly the rows the run loads.  Each run
-    therefore reads its own slice (pruned by the load-time filter), and
-    the whole replay reads the raw table about once.
+    The observations after the stored high-water mark are parsed and
+    classified once, as of their own load times, into a shared table
+    partitioned by load.  Each run then reads one partition and appends it,
+    so a stopped replay resumes after its last run.  ``loads`` ends the
+    replay at the latest of its times; without it, all loads are replayed.
     """
-    for t in sorted(loads):
-        when = utc_literal(t)
-        mark = store.high_water_mark()
-        in_run = F.col("ingested_at") <= when
-        if mark is not None:
-            in_run = in_run & (F.col("ingested_at") > mark)
-        store.append(full_refresh_fact(raw.where(in_run), when))
-    return store.read()
+    mark = store.high_water_mark()
+    pending = raw if mark is None else raw.where(F.col(FACT_MARK) > mark)
+    if loads:
+        pending = pending.where(F.col(FACT_MARK) <= F.lit(max(loads)))
+    staged = work_dir(spark, "fact_observations")
+    rows = fact_observations(pending).withColumn("load", F.unix_micros(FACT_MARK))
+    rebalanced(rows, ["load"]).write.partitionBy("load").parquet(staged)
+    for load in sorted(int(d.removeprefix("load=")) for d in list_dirs(spark, staged) if d.startswith("load=")):
+        store.append(spark.read.schema(FACT_SCHEMA).parquet(f"{staged}/load={load}"))
+    current = store.read()
+    return current if current is not None else spark.createDataFrame([], FACT_SCHEMA)
