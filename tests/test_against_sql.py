@@ -32,7 +32,6 @@ JOBS = {
     "engagement_ranking": analytics.engagement_ranking,
     "stale_popular_models": analytics.stale_popular_models,
     "tasks_missing_from_seed": analytics.tasks_missing_from_seed,
-    "author_tier_mix": analytics.author_tier_mix,
     "build_dim_models": marts.build_dim_models,
     "full_refresh_fact": marts.full_refresh_fact,
     "check_fact_recency": marts.check_fact_recency,
