@@ -57,9 +57,10 @@ def encode_with_tokenizer(text: Column | str, tokenizer_json: str, end_id: int)
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode `docs` (doc_id, text) into ORC files below `path`, rows ascending by doc_id across and within files."""
-    encoded = docs.select("doc_id", encode_with_tokenizer("text", tokenizer_json, end_id).alias("token_ids"))
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.write.options(**ORC_OPTIONS).orc(path)
+    # Ranges come first: finding their bounds runs all steps before them once more.
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = ordered.select("doc_id", encode_with_tokenizer("text", tokenizer_json, end_id).alias("token_ids"))
+    encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
