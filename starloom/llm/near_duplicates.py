@@ -2,9 +2,10 @@
 
 Texts with equal shingle sets collapse into one class first, so thousands of copies cost one
 signature. Classes that share a band meet one of them, the band's pivot. That settles most other
-pairs of the band: members linked to the pivot are in one group already, and as Jaccard distance is
-a metric, two members whose distances to it differ by more than the linking distance cannot be
-linked. Only what is left is compared pair by pair. Every link is confirmed on full shingle sets.
+pairs of the band: members linked to the pivot are in one group already. A member that is not
+linked to it can still be linked to others, and how many shingles two texts share follows from what
+they share with the pivot and from an index of the shingles that the pivot lacks. Only pairs that
+share enough are compared in full. Every link is confirmed on full shingle sets.
 
 The smallest linked pairs share a band with probability 1 - (1 - 0.8^5)^25 = 0.99995, others more.
 """
@@ -101,14 +102,19 @@ def _shingles(text: Column | str, length: int) -> Column:
     return F.pandas_udf(collect_sets, "array<long>")(text)
 
 
+def _reaches(common: Column, sizes: Column) -> Column:
+    """Whether two sets, whose sizes add up to `sizes`, reach the least similarity with so many common members."""
+    return 100 * common >= LEAST_PERCENT * (sizes - common)
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their `common` shingles, Jaccard `distance` and whether they are `linked`, from full sets."""
+    """Pairs (a, b) with the number of `common` shingles, `extra` ones that only a has, and whether they are `linked`."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
-    counted = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("sizes"))
-    union = F.col("sizes") - F.col("common")
-    return counted.select("a", "b", "common", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= LEAST_PERCENT * union).alias("linked"))
+    parted = both.select("a", "b", F.size("left").alias("n_a"), F.size("right").alias("n_b"), F.array_except("left", "right").alias("extra"))
+    counted = parted.withColumn("common", F.col("n_a") - F.size("extra"))
+    return counted.select("a", "b", "common", "extra", _reaches(F.col("common"), F.col("n_a") + F.col("n_b")).alias("linked"))
 
 
 def _forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,17 +175,16 @@ def _with_pivots(banded: DataFrame) -> DataFrame:
     return members.join(pivots.select("band", (-F.col("best.id")).alias("pivot")), "band")
 
 
-def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one band that may be linked although their groups, by links to pivots, differ.
+def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame) -> DataFrame:
+    """Pairs (a, b) around one pivot that may be linked although their groups, by links to pivots, differ.
 
-    One of the two is a stray: the pivot's group did not take it. Besides distances to the pivot,
-    the kinds of their shingles rule pairs out. Two texts share at most as many of the pivot's
-    shingles as the one that has fewer of them, and likewise of other shingles; those that no other
-    text here has are never shared.
+    One of the two is a stray: the pivot's group did not take it. Of the pivot's shingles two texts
+    share at most as many as the one that has fewer of them. Of other shingles they share what the
+    index by pivot and shingle finds: nothing for most pairs, as copies are edited independently.
     """
     placed = (
         members.where("id != pivot")
-        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance", F.col("common").alias("central")), ["id", "pivot"])
+        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("common").alias("central")), ["id", "pivot"])
         .join(first, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
@@ -189,19 +194,25 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame,
     # A band needs a stray and another member besides the pivot.
     open_bands = marked.groupBy("band").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("band")
     candidates = marked.join(open_bands, "band").checkpoint()
-    present = candidates.select("id").union(candidates.select("pivot")).distinct()
-    shingles = sets.join(present, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    alone = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sized = candidates.join(alone, "id", "left").withColumn("other", F.col("n_shingles") - F.col("central") - F.coalesce("alone", F.lit(0)))
-    reach = 1 - LEAST_PERCENT / 100 + 1e-9
-    most_common = F.least("s.central", "m.central") + F.least("s.other", "m.other")
-    return (
-        sized.where("stray").alias("s").join(sized.alias("m"), F.col("s.band") == F.col("m.band"))
-        .where(F.col("s.component") != F.col("m.component"))
-        .where(F.abs(F.col("s.distance") - F.col("m.distance")) <= reach)
-        .where(100 * most_common >= LEAST_PERCENT * (F.col("s.n_shingles") + F.col("m.n_shingles") - most_common))
-        .select(F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")).distinct()
+
+    apart = (F.col("s.component") != F.col("m.component")) & (~F.col("m.stray") | (F.col("s.id") < F.col("m.id")))
+    central = F.least("s.central", "m.central")
+    pair = [F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")]
+    strays = candidates.where("stray")
+    by_central = strays.alias("s").join(candidates.alias("m"), F.col("s.band") == F.col("m.band")).where(
+        apart & _reaches(central, F.col("s.n_shingles") + F.col("m.n_shingles"))
+    )
+    extras = to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.explode("extra").alias("shingle"))
+    indexed = candidates.drop("band").distinct().join(extras, ["id", "pivot"])
+    sharing = (
+        indexed.where("stray").alias("s")
+        .join(indexed.alias("m"), (F.col("s.pivot") == F.col("m.pivot")) & (F.col("s.shingle") == F.col("m.shingle")))
+        .where(apart)
+        .groupBy("s.pivot", *pair, central.alias("central"), (F.col("s.n_shingles") + F.col("m.n_shingles")).alias("sizes"))
+        .agg(F.count("*").alias("others"))
     )
+    by_others = sharing.where(_reaches(F.col("central") + F.col("others"), F.col("sizes")))
+    return by_central.select(*pair).union(by_others.select("a", "b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -224,7 +235,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
 
     to_pivot = _compared(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
     first = smallest_reachable(to_pivot.where("linked"))
-    rest = _left_to_compare(members, to_pivot, first, sets)
+    rest = _left_to_compare(members, to_pivot, first)
     links = to_pivot.where("linked").select("a", "b").union(_compared(rest, sets).where("linked").select("a", "b"))
     components = smallest_reachable(links)
 
