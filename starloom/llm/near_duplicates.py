@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents: SuperMinHash signatures, banding, exact checks, grouping.
 
 Texts with equal shingle sets collapse into one class first, so thousands of copies cost one
-signature. Classes that share a band meet one of them, the band's pivot. That settles most other
+signature. Classes that share a band meet one class of their group, the band's pivot. That settles most other
 pairs of the band: members linked to the pivot are in one group already. A member that is not
 linked to it can still be linked to others, and how many shingles two texts share follows from what
 they share with the pivot and from an index of the shingles that the pivot lacks. Only pairs that
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 128
@@ -163,23 +163,47 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _with_pivots(banded: DataFrame) -> DataFrame:
-    """Rows (id, n_shingles, band) of bands with several members, with the `pivot` of the band.
+    """Rows (id, n_shingles, band) of bands with several members, with a `pivot` for the band to be compared with.
 
-    The pivot is the member that shares most bands with others: an original rather than a copy with
-    edits of its own, so that as many as possible are linked to it directly.
+    The candidate of a band is its member with most company in all its bands: an original rather
+    than a copy with edits of its own. Bands without the original propose a copy instead, and then
+    take the pivot that this copy has in most of its bands, which need not be a member. So one
+    original serves nearly all bands of its group.
     """
-    several = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
-    members = banded.join(several, "band")
-    ranked = members.join(members.groupBy("id").agg(F.count("*").alias("shared")), "id")
-    pivots = ranked.groupBy("band").agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("best"))
-    return members.join(pivots.select("band", (-F.col("best.id")).alias("pivot")), "band")
+    sized = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    members = banded.join(sized.where("low < high").select("band", "n"), "band")
+    ranked = members.join(members.groupBy("id").agg(F.sum("n").alias("company")), "id")
+    best = ranked.groupBy("band").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("best"))
+    candidates = best.select("band", (-F.col("best.id")).alias("candidate"))
+    met = members.join(candidates, "band").groupBy("id", "candidate").agg(F.count("*").alias("times"))
+    usual = met.groupBy("id").agg(F.max(F.struct("times", (-F.col("candidate")).alias("id"))).alias("usual"))
+    pivots = candidates.join(usual.select(F.col("id").alias("candidate"), (-F.col("usual.id")).alias("pivot")), "candidate")
+    return members.join(pivots.select("band", "pivot"), "band").select("id", "n_shingles", "band", "pivot")
+
+
+def _rarest_extras(around: DataFrame, to_pivot: DataFrame) -> DataFrame:
+    """Rows of `around` (id, pivot, n_shingles, central) for each `shingle` to be indexed, and how many are `needed`.
+
+    A text that shares `central` shingles with its pivot needs some number of others in common with
+    any text it is linked to. Two texts that share so many share one of their rarest, so all but
+    the last needed - 1 are indexed, rarest first. Passages that many texts carry come last.
+    """
+    extras = to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.explode("extra").alias("shingle"))
+    needed = F.greatest(F.lit(1), F.ceil(LEAST_PERCENT * F.col("n_shingles") / 100) - F.col("central"))
+    held = around.withColumn("needed", needed).join(extras, ["id", "pivot"])
+    shared = held.groupBy("pivot", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    text = Window.partitionBy("pivot", "id")
+    placed = held.join(shared, ["pivot", "shingle"]).select(
+        *held.columns, F.row_number().over(text.orderBy("holders", "shingle")).alias("place"), F.count("*").over(text).alias("n")
+    )
+    return placed.where("place <= n - needed + 1").drop("place", "n")
 
 
 def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame) -> DataFrame:
     """Pairs (a, b) around one pivot that may be linked although their groups, by links to pivots, differ.
 
     One of the two is a stray: the pivot's group did not take it. Of the pivot's shingles two texts
-    share at most as many as the one that has fewer of them. Of other shingles they share what the
+    share at most as many as the one that has fewer of them. Of other shingles they share what an
     index by pivot and shingle finds: nothing for most pairs, as copies are edited independently.
     """
     placed = (
@@ -202,16 +226,16 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame)
     by_central = strays.alias("s").join(candidates.alias("m"), F.col("s.band") == F.col("m.band")).where(
         apart & _reaches(central, F.col("s.n_shingles") + F.col("m.n_shingles"))
     )
-    extras = to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.explode("extra").alias("shingle"))
-    indexed = candidates.drop("band").distinct().join(extras, ["id", "pivot"])
+    indexed = _rarest_extras(candidates.drop("band").distinct(), to_pivot).checkpoint()
     sharing = (
         indexed.where("stray").alias("s")
         .join(indexed.alias("m"), (F.col("s.pivot") == F.col("m.pivot")) & (F.col("s.shingle") == F.col("m.shingle")))
         .where(apart)
-        .groupBy("s.pivot", *pair, central.alias("central"), (F.col("s.n_shingles") + F.col("m.n_shingles")).alias("sizes"))
-        .agg(F.count("*").alias("others"))
+        .groupBy("s.pivot", *pair, central.alias("central"), F.greatest("s.needed", "m.needed").alias("needed"), (F.col("s.n_shingles") + F.col("m.n_shingles")).alias("sizes"))
+        .agg(F.count("*").alias("found"))
     )
-    by_others = sharing.where(_reaches(F.col("central") + F.col("others"), F.col("sizes")))
+    # Beyond the indexed shingles of both, fewer than the needed number can be shared.
+    by_others = sharing.where(_reaches(F.col("central") + F.col("found") + F.col("needed") - 1, F.col("sizes")))
     return by_central.select(*pair).union(by_others.select("a", "b")).distinct()
 
 

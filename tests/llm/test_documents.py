@@ -54,6 +54,13 @@ def test_near_duplicate_groups_equal_brute_force(documents, length):
     for _ in range(12):
         other = edited(rng, other, 2)
         texts.append(other)
+    # Copies that lost or gained an end, and a variant of the base with copies of its own.
+    texts += [" ".join(base.split()[: rng.randrange(120, 200)]) for _ in range(15)] + [base + " " + prose(rng, rng.randrange(10, 80)) for _ in range(8)]
+    variant = edited(rng, base, 25)
+    texts += [edited(rng, variant, rng.randrange(12)) for _ in range(25)]
+    # Texts of shared passages and some words of their own.
+    passages = [prose(rng, 30) for _ in range(3)]
+    texts += [" ".join([*rng.sample(passages, 2), prose(rng, rng.randrange(2, 20))]) for _ in range(30)]
     texts += [prose(rng, rng.randrange(1, 80), 30) for _ in range(30)]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
