@@ -6,6 +6,7 @@ lets readers take stripes in parallel and skip those that cannot hold a wanted d
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from struct import pack
 
@@ -28,10 +29,11 @@ def encode_with_tokenizer(text: Column | str, tokenizer_json: str, end_id: int)
     """Ids of each text (null: empty) by a tokenizer definition, then `end_id`, as array<int>.
 
     The tokenizer must drop white space and never look across it. Then the text between two spaces
-    encodes on its own, and each distinct piece is encoded once per block of work.
+    encodes on its own, and the pieces that are new in a batch of texts are encoded in one call.
     """
 
     def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -39,17 +41,14 @@ def encode_with_tokenizer(text: Column | str, tokenizer_json: str, end_id: int)
         end = pack("<i", end_id)
         known: dict[str, bytes] = {}
         for batch in batches:
-            rows = []
-            for value in batch:
-                pieces = (value or "").split(" ")
-                if new := list({piece for piece in pieces if piece not in known}):
-                    if len(known) > REMEMBERED_CHUNKS:
-                        known.clear()
-                        new = list(set(pieces))
-                    for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        ids = found.ids
-                        known[piece] = pack(f"<{len(ids)}i", *ids)
-                rows.append(np.frombuffer(b"".join([known[piece] for piece in pieces]) + end, "<i4"))
+            texts = [(value or "").split(" ") for value in batch]
+            if len(known) > REMEMBERED_CHUNKS:
+                known.clear()
+            new = list(set().union(*texts).difference(known))
+            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                ids = found.ids
+                known[piece] = pack(f"<{len(ids)}i", *ids)
+            rows = [np.frombuffer(b"".join(map(known.__getitem__, pieces)) + end, "<i4") for pieces in texts]
             yield pd.Series(rows, index=batch.index, dtype=object)
 
     return F.pandas_udf(encode_batches, "array<int>")(text)
