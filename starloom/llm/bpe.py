@@ -14,6 +14,7 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
 BLOCK_CHARS = 1 << 19
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,20 +90,32 @@ def replay_merges(words: Sequence[bytes], ranks: dict[bytes, int]) -> list[bytes
     return packed
 
 
+@lru_cache(maxsize=1)
+def _remembered(vocabulary: frozenset[tuple[bytes, int]]) -> dict[str, bytes]:
+    """Ids of words that this Python process has met: a worker keeps them from task to task."""
+    return {}
+
+
+def forget_unused(known: dict[str, bytes], used: set[str], most: int) -> None:
+    """Once `known` holds over `most` words, drop those that the texts at hand don't use."""
+    if len(known) > most:
+        kept = {word: known[word] for word in used if word in known}
+        known.clear()
+        known.update(kept)
+
+
 def _encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
     """Encodes lists of texts, remembering the ids of words seen before."""
     import regex
 
     words_of = regex.compile(WORD_PATTERN).findall
-    known: dict[str, bytes] = {}
+    known = _remembered(frozenset(ranks.items()))
 
     def encode_texts(texts: list[str]) -> list[bytes]:
         cut = [words_of(text) for text in texts]
         used = set().union(*cut)
+        forget_unused(known, used, REMEMBERED_WORDS)
         new = [word for word in used if word not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(used)
         known.update(zip(new, replay_merges([word.encode() for word in new], ranks)))
         return [b"".join([known[word] for word in words]) for words in cut]
 

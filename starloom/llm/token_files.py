@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.bpe import forget_unused
+
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -22,29 +25,35 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
     "compression": "zstd",
 }
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_PIECES = 1_000_000
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> tuple:
+    """The tokenizer and the ids of pieces it has encoded: a Python worker keeps both from task to task."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer, {}
 
 
 def encode_with_tokenizer(text: Column | str, tokenizer_json: str, end_id: int) -> Column:
     """Ids of each text (null: empty) by a tokenizer definition, then `end_id`, as array<int>.
 
-    The tokenizer must drop white space and never look across it. Then the text between two spaces
-    encodes on its own, and the pieces that are new in a batch of texts are encoded in one call.
+    The tokenizer must drop white space and never look across it. Then the text between two
+    spaces or line ends encodes on its own, and the pieces that are new in a batch of texts are encoded in one call.
     """
 
     def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        tokenizer, known = _tokenizer(tokenizer_json)
         end = pack("<i", end_id)
-        known: dict[str, bytes] = {}
         for batch in batches:
-            texts = [(value or "").split(" ") for value in batch]
-            if len(known) > REMEMBERED_CHUNKS:
-                known.clear()
-            new = list(set().union(*texts).difference(known))
+            texts = [(value or "").replace("\n", " ").split(" ") for value in batch]
+            used = set().union(*texts)
+            forget_unused(known, used, REMEMBERED_PIECES)
+            new = list(used.difference(known))
             for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 ids = found.ids
                 known[piece] = pack(f"<{len(ids)}i", *ids)
