@@ -36,9 +36,5 @@ def replay_model_history(spark: SparkSession, tables_dir: str, store_path: str |
     Pass the ``store_path`` of a stopped replay to resume it after its last
     committed run.
     """
-    raw = raw_models(spark, tables_dir)
-    loads = [r[0] for r in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()]
     store = HistoryStore(spark, store_path or work_dir(spark, "model_history_replay"))
-    done = store.last_run_time()
-    pending = [t for t in loads if done is None or t > done]
-    return replay_history_by_load(store, raw, pending).select(*HISTORY_COLUMNS)
+    return replay_history_by_load(store, raw_models(spark, tables_dir)).select(*HISTORY_COLUMNS)

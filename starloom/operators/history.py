@@ -7,7 +7,7 @@ of keys and changes, not the length of the history:
   (``valid_to`` NULL) or closed;
 * superseded versions - every older version, only ever appended.
 
-:func:`snapshot_step` takes ``latest`` and this run's rows and returns the
+:func:`snapshot_rows` takes ``latest`` and this run's rows and returns the
 versions this run supersedes and the next ``latest``.
 """
 
@@ -23,17 +23,18 @@ from starloom.functions.keys import surrogate_key, timestamp_text
 VERSION_COLUMNS = ["scd_id", "valid_from", "valid_to"]
 
 
-def version_id(key: str, valid_from: Column | str = "valid_from") -> Column:
+def version_id(key: Column | str, valid_from: Column | str = "valid_from") -> Column:
     """Hash of the key and the version's start time."""
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
     return surrogate_key(key, timestamp_text(vf))
 
 
-def snapshot_step(latest: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,
-                  tracked: Sequence[str], present: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """One snapshot run.  Returns ``(superseded, next_latest)``.
+def snapshot_rows(latest: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,
+                  tracked: Sequence[str], present: str | None = None) -> DataFrame:
+    """The versions that one snapshot run writes, told apart by ``part``.
 
-    Per key:
+    ``superseded`` rows are versions this run replaced for good; ``latest``
+    rows are every key's newest version, the state of the next run.  Per key:
 
     * no version yet and present now: open one at ``updated_at`` (``as_of`` when NULL);
     * open and present with ``updated_at`` later than its ``valid_from``:
@@ -48,63 +49,45 @@ def snapshot_step(latest: DataFrame | None, current: DataFrame, key: str, update
     this run's changed keys, and its boolean column ``present`` tells the
     keys still present (true) from those that left (false); keys not in
     ``current`` keep their state.  Either way the run is one join of the
-    per-key state with this run's rows.
+    per-key state with this run's rows, and each joined row gives its versions.
     """
     cols = list(tracked)
-    if present is not None:
-        cur = current.select(*cols, F.col(present).alias("__present")).alias("c")
-    else:
-        cur = current.select(*cols, F.lit(True).alias("__present")).alias("c")
+    cur = current.select(*cols, (F.lit(True) if present is None else F.col(present)).alias("__present")).alias("c")
+
+    def version(side: str, scd_id: Column, valid_from: Column, valid_to: Column, part: str) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in cols], scd_id.alias("scd_id"),
+                        valid_from.alias("valid_from"), valid_to.cast("timestamp").alias("valid_to"), F.lit(part).alias("part"))
+
+    def opened(start: Column) -> Column:
+        return version("c", version_id(F.col(f"c.{key}"), start), start, F.lit(None), "latest")
+
+    cur_upd = F.col(f"c.{updated_at}")
     if latest is None:
-        cur = cur.where(F.col("__present"))
-        opened = cur.select(*[F.col(f"c.{c}").alias(c) for c in cols]).withColumn(
-            "valid_from", F.coalesce(F.col(updated_at), as_of))
-        nxt = opened.withColumns({"valid_to": F.lit(None).cast("timestamp"), "scd_id": version_id(key)})
-        return nxt.limit(0).select(*cols, *VERSION_COLUMNS), nxt.select(*cols, *VERSION_COLUMNS)
-
-    lat = latest.select(*cols, *VERSION_COLUMNS).alias("l")
-    j = lat.join(cur, F.col(f"l.{key}") == F.col(f"c.{key}"), "full_outer")
-    in_run = F.col(f"c.{key}").isNotNull()
-    if present is not None:
-        is_deleted = in_run & ~F.col("c.__present")
-    else:
-        is_deleted = ~in_run
+        return cur.where("__present").select(F.inline(F.array(opened(F.coalesce(cur_upd, as_of)))))
 
+    joined = latest.select(*cols, *VERSION_COLUMNS).alias("l").join(cur, F.col(f"l.{key}") == F.col(f"c.{key}"), "full_outer")
+    in_run = F.col(f"c.{key}").isNotNull()
     has_latest = F.col(f"l.{key}").isNotNull()
     has_current = in_run & F.col("c.__present")
-    is_open = has_latest & F.col("l.valid_to").isNull()
-    cur_upd = F.col(f"c.{updated_at}")
+    was_open = has_latest & F.col("l.valid_to").isNull()
     # a NULL updated_at never advances a version (compare as false, not NULL)
-    advanced = is_open & has_current & F.coalesce(cur_upd > F.col("l.valid_from"), F.lit(False))
-    reopen = has_latest & F.col("l.valid_to").isNotNull() & has_current
-    fresh = ~has_latest & has_current
-    close_deleted = is_open & ~has_current & is_deleted
-
-    start_new = (F.when(advanced, cur_upd)
-                 .when(reopen, F.greatest(F.coalesce(cur_upd, as_of), F.col("l.valid_to")))
-                 .when(fresh, F.coalesce(cur_upd, as_of)))
-    new_version = advanced | reopen | fresh
-
-    staged = j.select(
-        *[F.col(f"l.{c}").alias(f"l_{c}") for c in cols + VERSION_COLUMNS],
-        *[F.col(f"c.{c}").alias(f"c_{c}") for c in cols],
-        new_version.alias("new_version"), start_new.alias("start_new"),
-        advanced.alias("advanced"), reopen.alias("reopen"), close_deleted.alias("close_deleted"),
-    )
-    superseded = staged.where(F.col("advanced") | F.col("reopen")).select(
-        *[F.col(f"l_{c}").alias(c) for c in cols], F.col("l_scd_id").alias("scd_id"),
-        F.col("l_valid_from").alias("valid_from"),
-        F.when(F.col("advanced"), F.col(f"c_{updated_at}")).otherwise(F.col("l_valid_to")).alias("valid_to"))
-
-    opened = staged.where(F.col("new_version")).select(
-        *[F.col(f"c_{c}").alias(c) for c in cols], F.col("start_new").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to")).withColumn("scd_id", version_id(key))
-    kept = staged.where(~F.col("new_version") & F.col(f"l_{key}").isNotNull()).select(
-        *[F.col(f"l_{c}").alias(c) for c in cols], F.col("l_scd_id").alias("scd_id"),
-        F.col("l_valid_from").alias("valid_from"),
-        F.when(F.col("close_deleted"), as_of).otherwise(F.col("l_valid_to")).alias("valid_to"))
-    nxt = opened.select(*cols, *VERSION_COLUMNS).unionByName(kept.select(*cols, *VERSION_COLUMNS))
-    return superseded.select(*cols, *VERSION_COLUMNS), nxt
+    advanced = was_open & has_current & F.coalesce(cur_upd > F.col("l.valid_from"), F.lit(False))
+    reopened = has_latest & F.col("l.valid_to").isNotNull() & has_current
+    deleted = was_open & (~in_run if present is None else in_run & ~F.col("c.__present"))
+
+    start = F.when(advanced, cur_upd).otherwise(F.greatest(F.coalesce(cur_upd, as_of), F.col("l.valid_to")))
+    old_id, old_from, old_to = F.col("l.scd_id"), F.col("l.valid_from"), F.col("l.valid_to")
+    replaced = version("l", old_id, old_from, F.when(advanced, cur_upd).otherwise(old_to), "superseded")
+    kept = version("l", old_id, old_from, F.when(deleted, as_of).otherwise(old_to), "latest")
+    newest = F.when(advanced | reopened | (~has_latest & has_current), opened(start)).when(has_latest, kept)
+    return joined.select(F.inline(F.array(F.when(advanced | reopened, replaced), newest))).where("part is not null")
+
+
+def snapshot_step(latest: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,
+                  tracked: Sequence[str], present: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One snapshot run as ``(superseded, next_latest)``; see :func:`snapshot_rows`."""
+    rows = snapshot_rows(latest, current, key, updated_at, as_of, tracked, present)
+    return rows.where("part = 'superseded'").drop("part"), rows.where("part = 'latest'").drop("part")
 
 
 def snapshot_scd2(history: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,

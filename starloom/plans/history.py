@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom import rules
 from starloom.functions.time import utc_literal
-from starloom.operators.history import VERSION_COLUMNS, snapshot_step
-from starloom.plans.staging import add_audit_columns, keyed_model_rows, type_model_rows
-from starloom.operators.dedupe import latest_per_key
-from starloom.plans.staging import stage_models
+from starloom.operators.history import VERSION_COLUMNS, snapshot_rows
+from starloom.plans.staging import add_audit_columns, model_observations, stage_models, type_model_rows
 from starloom.plans.tagging import tag_models
-from starloom.sources.store import VersionedTable, path_exists
+from starloom.session import work_dir
+from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
 
 HISTORY_KEY = "model_id"
 HISTORY_UPDATED_AT = "updated_at"
@@ -23,6 +22,11 @@ TRACKED = [
     "popularity_tier", "domain_group", "created_at", "updated_at",
 ]
 HISTORY_COLUMNS = TRACKED + VERSION_COLUMNS
+TRACKED_SCHEMA = (
+    "model_id string, model_name string, author string, pipeline_tag string, library_name string, downloads_count bigint, "
+    "likes_count bigint, popularity_tier string, domain_group string, created_at timestamp, updated_at timestamp"
+)
+HISTORY_SCHEMA = f"{TRACKED_SCHEMA}, scd_id string, valid_from timestamp, valid_to timestamp"
 
 
 class HistoryStore:
@@ -54,34 +58,28 @@ class HistoryStore:
         return f"{self.runs.version_path(version)}/part={part}"
 
     def _latest(self) -> DataFrame | None:
+        """Each key's newest version; None before the first run and while no run has opened one."""
         v = self.runs.latest_version()
-        if v is None:
+        if v is None or not path_exists(self.spark, self._part(v, "latest")):
             return None
-        return self.spark.read.parquet(self._part(v, "latest"))
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self._part(v, "latest"))
 
     def run(self, current: DataFrame, as_of, present: str | None = None) -> None:
         """Apply one snapshot run at run time ``as_of`` (text or a timestamp column)."""
         when = as_of if isinstance(as_of, Column) else utc_literal(as_of)
-        superseded, nxt = snapshot_step(self._latest(), current, HISTORY_KEY, HISTORY_UPDATED_AT, when,
-                                        TRACKED, present)
-        out = (nxt.withColumn("part", F.lit("latest"))
-               .unionByName(superseded.withColumn("part", F.lit("superseded"))))
+        out = snapshot_rows(self._latest(), current, HISTORY_KEY, HISTORY_UPDATED_AT, when, TRACKED, present)
         # one bookkeeping row records the run time, so a stopped replay can resume after it
-        stamp = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in nxt.schema.fields])
-        stamp = stamp.withColumn("valid_from", when).withColumn("part", F.lit("run"))
+        stamp = self.spark.range(1).select(when.alias("valid_from"), F.lit("run").alias("part"))
         # three partition values, on rows already sized by the join: no rebalance needed
-        self.runs.publish(out.unionByName(stamp), ["part"], rebalance=False)
+        self.runs.publish(out.unionByName(stamp, allowMissingColumns=True), ["part"], rebalance=False)
 
     def read(self) -> DataFrame:
-        last = self.runs.latest_version()
-        if last is None:
+        """Every version: those that each run superseded, and the newest ones after the last run."""
+        runs = self.runs.versions()
+        if not runs:
             raise RuntimeError("history has no run yet")
-        latest = self.spark.read.parquet(self._part(last, "latest")).select(*HISTORY_COLUMNS)
-        older = [self._part(v, "superseded") for v in self.runs.versions()
-                 if path_exists(self.spark, self._part(v, "superseded"))]
-        if not older:
-            return latest
-        return self.spark.read.schema(latest.schema).parquet(*older).select(*HISTORY_COLUMNS).unionByName(latest)
+        stored = self.spark.read.schema(f"{HISTORY_SCHEMA}, v int, part string").option("basePath", self.runs.path).parquet(*map(self.runs.version_path, runs))
+        return stored.where((F.col("part") == "superseded") | ((F.col("part") == "latest") & (F.col("v") == runs[-1]))).select(*HISTORY_COLUMNS)
 
 
 def model_history(tagged: DataFrame, history: DataFrame | None, as_of) -> DataFrame:
@@ -100,7 +98,7 @@ def snapshot_run(store: HistoryStore, raw: DataFrame, as_of: str) -> None:
     store.run(tag_models(stage_models(raw, when), when), when)
 
 
-def replay_history_by_load(store: HistoryStore, raw: DataFrame, loads: list[_dt.datetime],
+def replay_history_by_load(store: HistoryStore, raw: DataFrame, loads: list[_dt.datetime] | None = None,
                            min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
     """Run the snapshot once per load time, in order, each run touching only that load's models.
 
@@ -109,12 +107,22 @@ def replay_history_by_load(store: HistoryStore, raw: DataFrame, loads: list[_dt.
     the floor) or leave (below it); every other model keeps the staged row
     it had, which cannot open or close a version.  So run ``t`` passes only
     load ``t``'s models, flagged present or gone.
+
+    All loads after the store's last run are parsed and classified once, as
+    of their own times, into a shared table partitioned by load, and each run
+    reads one partition.  ``loads`` confines the replay to the span of its times.
     """
-    for t in sorted(loads):
-        when = utc_literal(t)
-        load_rows = raw.where(F.col("ingested_at") == when)
-        newest = latest_per_key(keyed_model_rows(load_rows), ["model_id"], ["ingested_at", "source_file", "raw_data"])
-        typed = add_audit_columns(type_model_rows(newest).drop("raw_data"), "stg_models", when)
-        flagged = tag_models(typed, when).withColumn("__present", F.col("downloads_count") >= min_downloads)
-        store.run(flagged, when, present="__present")
+    done = store.last_run_time()
+    at = F.col("ingested_at")
+    pending = raw if done is None else raw.where(at > F.lit(done))
+    if loads:
+        pending = pending.where(at.between(F.lit(min(loads)), F.lit(max(loads))))
+    typed = type_model_rows(model_observations(pending)).drop("raw_data")
+    tagged = tag_models(add_audit_columns(typed, "stg_models", at), at)
+    flagged = tagged.select(*TRACKED, (F.col("downloads_count") >= min_downloads).alias("present"), F.unix_micros(at).alias("load"))
+    staged = work_dir(store.spark, "model_observations")
+    rebalanced(flagged, ["load"]).write.partitionBy("load").parquet(staged)
+    for load in sorted(int(d.removeprefix("load=")) for d in list_dirs(store.spark, staged) if d.startswith("load=")):
+        rows = store.spark.read.schema(f"{TRACKED_SCHEMA}, present boolean").parquet(f"{staged}/load={load}")
+        store.run(rows, F.timestamp_micros(F.lit(load)), present="present")
     return store.read()
