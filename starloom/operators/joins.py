@@ -7,19 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are sent whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only after checking its size; larger lookups are shuffled normally.
-
-    Meant for curated lookups and calendars, whose count is cheap; the
-    check caps what one task has to hold however the lookup grows.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
 
 def resolve_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Attach surrogate keys by natural key with left joins.
@@ -38,17 +25,14 @@ def resolve_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str
     return out
 
 
-def enrich_with_defaults(df: DataFrame, lookup: DataFrame, on: str, attributes: Mapping[str, tuple[str, Column | str]],
-                         small: bool = True) -> DataFrame:
+def enrich_with_defaults(df: DataFrame, lookup: DataFrame, on: str, attributes: Mapping[str, tuple[str, Column | str]]) -> DataFrame:
     """Add lookup attributes by a left join, falling back per attribute.
 
     ``attributes`` maps an output name to ``(lookup_column, fallback)`` where
-    the fallback is a column of ``df`` or a literal column.  A size-checked
-    broadcast is used when ``small``.
+    the fallback is a column of ``df`` or a literal column.  Adaptive
+    execution broadcasts the lookup when its measured size allows.
     """
     right = lookup.select(F.col(on).alias("__on"), *[F.col(src).alias(f"__a_{name}") for name, (src, _) in attributes.items()])
-    if small:
-        right = broadcast_if_small(right)
     joined = df.join(right, df[on] == right["__on"], "left")
     for name, (_, fallback) in attributes.items():
         fb = F.col(fallback) if isinstance(fallback, str) else fallback
@@ -58,9 +42,6 @@ def enrich_with_defaults(df: DataFrame, lookup: DataFrame, on: str, attributes:
 
 def attach_date_key(df: DataFrame, ts: str, calendar: DataFrame, out: str = "activity_date_key") -> DataFrame:
     """Join a timestamp's date to the calendar; a date outside it gives a NULL key.
-
-    The calendar grows by one row a day, not with the data, and is broadcast
-    after a size check.
     """
-    cal = broadcast_if_small(calendar.select(F.col("full_date").alias("__d"), F.col("date_key").alias(out)))
+    cal = calendar.select(F.col("full_date").alias("__d"), F.col("date_key").alias(out))
     return df.join(cal, F.to_date(F.col(ts)) == cal["__d"], "left").drop("__d")

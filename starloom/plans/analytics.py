@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import month_start, week_start
 from starloom.operators.dedupe import latest_per_key
-from starloom.operators.joins import broadcast_if_small
 from starloom.operators.topn import ranked_top, top_n_per_group
 
 
@@ -92,7 +91,7 @@ def tasks_missing_from_seed(tagged: DataFrame, categories: DataFrame) -> DataFra
                .groupBy("pipeline_tag")
                .agg(F.first("domain_group").alias("domain_group"), F.count(F.lit(1)).alias("models"),
                     F.sum("downloads_count").alias("downloads")))
-    lookup = broadcast_if_small(categories.select("pipeline_tag"))
+    lookup = categories.select("pipeline_tag")
     return grouped.join(lookup, "pipeline_tag", "left_anti").select("pipeline_tag", "domain_group", "models", "downloads")
 
 

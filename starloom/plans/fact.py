@@ -123,27 +123,29 @@ class FactStore:
     as NULL for earlier rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = FACT_KEY, partition_by: str = FACT_PARTITION,
-                 evolving: bool = False):
+    def __init__(self, spark: SparkSession, path: str, key: str = FACT_KEY, partition_by: str = FACT_PARTITION):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.table = VersionedTable(spark, path, FACT_SCHEMA)
         self.key = key
         self.partition_by = partition_by
-        self.evolving = evolving
 
     def read(self) -> DataFrame | None:
-        """The current version.  With ``evolving``, Parquet schemas are merged so added columns appear;
-        otherwise the declared fact schema is used and no file footers are read to plan the scan."""
+        """The current version with every column that any run added; None before the first run."""
         v = self.table.latest_version()
         if v is None:
             return None
         path = self.table.version_path(v)
-        if not self.evolving:
+        if not self._days(v):
             return self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
         df = self.spark.read.option("mergeSchema", "true").parquet(path)
         front = [c for c in FACT_COLUMNS if c in df.columns]
         return df.select(*front, *[c for c in df.columns if c not in front])
 
+    def _days(self, version: int) -> list[str]:
+        """The dates that a version holds rows of; none when a run had nothing to store."""
+        prefix = f"{self.partition_by}="
+        return [d.removeprefix(prefix) for d in list_dirs(self.spark, self.table.version_path(version)) if d.startswith(prefix)]
+
     def high_water_mark(self) -> Column | None:
         """The greatest stored ``ingested_at``, read from the newest ``activity_date`` partition only.
 
@@ -153,8 +155,7 @@ class FactStore:
         v = self.table.latest_version()
         if v is None:
             return None
-        prefix = f"{self.partition_by}="
-        days = [d[len(prefix):] for d in list_dirs(self.spark, self.table.version_path(v)) if d.startswith(prefix)]
+        days = self._days(v)
         if not days:
             return None
         newest = max(days)
@@ -178,10 +179,11 @@ class FactStore:
         # computed once and kept in the shared checkpoint folder: the checks and the write read it back
         batch = rows.where(F.col(FACT_MARK) > mark).checkpoint(eager=True)
         require_unique(batch, self.key)
-        # Only partitions the batch lands in can hold a colliding key; the batch's
-        # dates are few (bounded by the load calendar), so they are broadcast.
-        touched = batch.select(self.partition_by).distinct()
-        existing = current.join(F.broadcast(touched), self.partition_by, "left_semi")
+        first, last = batch.agg(F.min(self.partition_by), F.max(self.partition_by)).first()
+        if first is None:
+            return
+        # Only dates the batch lands in can hold a colliding key; literal bounds prune the scan to them.
+        existing = current.where(F.col(self.partition_by).between(first, last))
         collides = existing.join(batch.select(self.key), self.key, "left_semi").limit(1).count() > 0
         if not collides:
             self._append(batch, current)

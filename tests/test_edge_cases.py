@@ -123,3 +123,26 @@ def test_history_over_two_runs(spark, raw):
         ("Y-University/eps", 3000, T(2024, 1, 1), None),
         ("zeta", 200, T(2024, 1, 1), None),
     ])
+
+
+def test_fact_store_starts_from_a_run_without_rows(spark):
+    from starloom.plans.fact import FACT_SCHEMA, FactStore
+
+    store = FactStore(spark, work_dir(spark, "t_empty_fact"))
+    store.load(spark.createDataFrame([], FACT_SCHEMA))
+    assert store.read().count() == 0
+    at = dt.datetime(2024, 1, 2, 6)
+    row = {"activity_id": "a", "model_id": "m", "activity_date": at.date(), "ingested_at": at}
+    store.load(spark.createDataFrame([row], FACT_SCHEMA))
+    assert [r.activity_id for r in store.read().collect()] == ["a"]
+
+
+def test_column_added_by_one_run_stays_after_a_plain_run(spark):
+    from starloom.plans.fact import FACT_SCHEMA, FactStore
+
+    store = FactStore(spark, work_dir(spark, "t_added_column"))
+    for day, key in enumerate("abc", 1):
+        at = dt.datetime(2024, 1, day, 6)
+        rows = spark.createDataFrame([{"activity_id": key, "activity_date": at.date(), "ingested_at": at}], FACT_SCHEMA)
+        store.load(rows.withColumn("gated", F.lit("manual")) if key == "b" else rows)
+    assert {r.activity_id: r.gated for r in store.read().collect()} == {"a": None, "b": "manual", "c": None}
