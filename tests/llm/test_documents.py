@@ -140,6 +140,17 @@ def test_only_lines_that_spread_over_sites_in_new_surroundings_go(documents):
         assert (got[doc_id].text, got[doc_id].removed_lines) == (expected, int(doc_id < 60 or doc_id >= 300))
 
 
+def test_copies_of_a_document_do_not_save_its_boilerplate(documents):
+    licence = "All rights reserved by us."
+    rows = [(at, f"opening {at}\n{licence}\nclosing {at}", "en", f"site{at % 6}") for at in range(12)]
+    rows += [(100 + at, rows[0][1], "en", f"site{at % 6}") for at in range(80)]
+    # One site's own heading stays, although an article that was copied to all sites has it, too.
+    rows += [(200 + at, "Summary\nthe copied article", "en", f"site{at % 6}") for at in range(12)]
+    rows += [(300 + at, f"Summary\nreport {at}", "en", "site1") for at in range(12)]
+    got = {row.doc_id: row.text for row in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    assert got == {doc_id: text.replace(f"\n{licence}", "") for doc_id, text, _, _ in rows}
+
+
 def test_line_dedup_of_odd_and_empty_tables(documents):
     key = lambda row: (row.doc_id or 0, row.text or "")
     got = sorted(line_dedup.remove_boilerplate(documents(ODD_ROWS)).collect(), key=key)
