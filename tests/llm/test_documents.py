@@ -151,6 +151,22 @@ def test_copies_of_a_document_do_not_save_its_boilerplate(documents):
     assert got == {doc_id: text.replace(f"\n{licence}", "") for doc_id, text, _, _ in rows}
 
 
+def test_shared_passages_go_whole_and_edited_copies_stay(documents):
+    rng = random.Random(6)
+    passage = "We use cookies.\nThey remember your choices.\n\nYou can refuse them.\nRead our policy."
+    rows = [(at, f"opening {at}\n{passage}\nclosing {at}", "en", f"site{at % 6}") for at in range(30)]
+    rows += [(100 + at, f"story {at}\n{passage}", "en", f"site{at % 6}") for at in range(30)]
+    article = [prose(rng, 20) for _ in range(8)]
+    for at in range(60):
+        copy = list(article)
+        for line in rng.sample(range(8), 2):
+            copy[line] = edited(rng, copy[line], 1)
+        rows.append((200 + at, "\n".join(copy), "en", f"site{at % 6}"))
+    got = {row.doc_id: row.text for row in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    for doc_id, text, _, _ in rows:
+        assert [line for line in got[doc_id].split("\n") if line] == [line for line in text.replace(passage, "").split("\n") if line]
+
+
 def test_line_dedup_of_odd_and_empty_tables(documents):
     key = lambda row: (row.doc_id or 0, row.text or "")
     got = sorted(line_dedup.remove_boilerplate(documents(ODD_ROWS)).collect(), key=key)
