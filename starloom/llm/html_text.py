@@ -33,6 +33,9 @@ CLOSED_BY = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+# Any other start tag ends an open head, and so does text.
+IN_HEAD = {"title", "base", "basefont", "bgsound", "link", "meta", "script", "style", "template", "noscript", "noframes"}
+SELF_CLOSING = {"svg", "math"}
 ENDS_PARAGRAPH = SPACED | {"div", "main", "hr", "address", "li", "dt", "dd", "details", "center"}
 PARAGRAPH_SCOPE = {"table", "td", "th", "caption", "button", "object"}
 
@@ -73,9 +76,15 @@ class TreeBuilder(HTMLParser):
             if tag in within:
                 return
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, PARAGRAPH_SCOPE)
         if tag in CLOSED_BY:
@@ -87,6 +96,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in SELF_CLOSING:
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -95,6 +106,8 @@ class TreeBuilder(HTMLParser):
             self._close({tag}, {"td", "th", "table"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
 
     def handle_data(self, data):
+        if data.strip(" \t\n\f\r"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

@@ -15,6 +15,20 @@ def test_layout_of_a_page():
     )
 
 
+def test_content_ends_an_open_head():
+    pages = {
+        "<html><head><title>T</title><p>Hello": "Hello",
+        "<head>\n<meta charset=utf-8><style>p{}</style>\n Hello <b>you</b>": "Hello you",
+        "<head><head><title>T</title><noscript><img alt=no></noscript><script>x</script><div>a</div></head><body>b": "a\nb",
+        "<head><title>T</title></head>\n<p>a": "a",
+    }
+    assert {page: page_text(page) for page in pages} == pages
+
+
+def test_text_after_self_closed_drawings_and_formulas_stays():
+    assert page_text("<p>a <svg/>b <math />c <svg><svg/><path/>no</svg>d</p>") == "a b c d"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "</p></div>x", "<div>" * 20_000 + "deep", "<td>cell", "<p>a<table><tr><td><p>b</td></tr></table>c", "<li>x", "<b>a</b>c <i>d</i>", "<a href='"]
     got = [row.text for row in spark.createDataFrame([(page,) for page in pages], "html string").coalesce(1).select(extract_text("html").alias("text")).collect()]
