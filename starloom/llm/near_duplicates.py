@@ -7,7 +7,9 @@ linked to it can still be linked to others, and how many shingles two texts shar
 they share with the pivot and from an index of the shingles that the pivot lacks. Only pairs that
 share enough are compared in full. Every link is confirmed on full shingle sets.
 
-The smallest linked pairs share a band with probability 1 - (1 - 0.8^5)^25 = 0.99995, others more.
+The least similar linked pairs share a band with probability 1 - (1 - 0.8^5)^25 = 0.99995, others
+more. Signatures of tiny sets vary more, and would miss about one such pair in 3,000. Two linked sets
+of fewer than ten shingles between them differ by one shingle only, so an exact join finds them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SLOTS = 128
 BAND_ROWS = 5
 BANDS = SLOTS // BAND_ROWS
 LEAST_PERCENT = 80
+# Sizes of sets that are linked to the same set with one member more, and may lack a common band.
+TINY = range(4, 10)
 
 
 def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -73,8 +77,16 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return best.reshape(-1, SLOTS)
 
 
+def tiny_keys(members: np.ndarray) -> np.ndarray:
+    """Keys of a tiny set: of the whole set, then of the set without each of its members. Others have none."""
+    if len(members) not in TINY:
+        return np.empty(0, np.int64)
+    parts = _mixed(members, SLOTS + 2)
+    return np.append(parts.sum(), parts.sum() - parts).view(np.int64)
+
+
 def _described(text: Column | str, length: int) -> Column:
-    """Struct of set size, 128-bit identity of the set in two halves, and one hash per band."""
+    """Struct of set size, 128-bit identity of the set in two halves, one hash per band, and keys of a tiny set."""
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_intdigest
@@ -88,10 +100,10 @@ def _described(text: Column | str, length: int) -> Column:
             identity = [xxh3_128_intdigest(found.tobytes()) for found in sets]
             halves = np.array([divmod(value, 1 << 64) for value in identity], np.uint64).reshape(-1, 2).view(np.int64)
             yield pd.DataFrame(
-                {"n_shingles": [len(found) for found in sets], "high": halves[:, 0], "low": halves[:, 1], "bands": list(bands.view(np.int64))}
+                {"n_shingles": [len(found) for found in sets], "high": halves[:, 0], "low": halves[:, 1], "bands": list(bands.view(np.int64)), "tiny": [tiny_keys(found) for found in sets]}
             )
 
-    return F.pandas_udf(describe, "n_shingles long, high long, low long, bands array<long>")(text)
+    return F.pandas_udf(describe, "n_shingles long, high long, low long, bands array<long>, tiny array<long>")(text)
 
 
 def _shingles(text: Column | str, length: int) -> Column:
@@ -239,6 +251,13 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame)
     return by_central.select(*pair).union(by_others.select("a", "b")).distinct()
 
 
+def _tiny_pairs(unique: DataFrame) -> DataFrame:
+    """Pairs (a, b) of tiny sets of which a has all members of b and one more. A key belongs to one whole set only."""
+    tiny = unique.where(F.size("tiny") > 0)
+    larger = tiny.select(F.col("doc_id").alias("a"), F.posexplode("tiny").alias("place", "key")).where("place > 0")
+    return larger.join(tiny.select(F.col("doc_id").alias("b"), F.get("tiny", F.lit(0)).alias("key")), "key").select("a", "b").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
@@ -249,18 +268,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """
     described = docs.select("doc_id", _described("text", shingle_words).alias("found")).select("doc_id", "found.*").checkpoint()
     classes = described.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
-    banded = (
-        described.where("n_shingles > 0").join(classes, ["high", "low"]).where("doc_id = class")
-        .select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))
-    )
-    members = _with_pivots(banded).checkpoint()
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    unique = described.where("n_shingles > 0").join(classes, ["high", "low"]).where("doc_id = class")
+    members = _with_pivots(unique.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))).checkpoint()
+    tiny = _tiny_pairs(unique).checkpoint()
+    wanted = members.select(F.col("id").alias("doc_id")).union(tiny.select("a")).union(tiny.select("b")).distinct()
     sets = docs.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), _shingles("text", shingle_words).alias("shingles")).checkpoint()
 
     to_pivot = _compared(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
     first = smallest_reachable(to_pivot.where("linked"))
     rest = _left_to_compare(members, to_pivot, first)
-    links = to_pivot.where("linked").select("a", "b").union(_compared(rest, sets).where("linked").select("a", "b"))
+    links = to_pivot.where("linked").select("a", "b").union(_compared(rest.union(tiny).distinct(), sets).where("linked").select("a", "b"))
     components = smallest_reachable(links)
 
     grouped = described.join(classes, ["high", "low"], "left").join(components, F.col("class") == F.col("id"), "left")

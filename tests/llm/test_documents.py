@@ -68,6 +68,16 @@ def test_near_duplicate_groups_equal_brute_force(documents, length):
     assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == brute_force_groups(rows, length)
 
 
+def test_tiny_texts_are_linked_without_a_common_band(documents):
+    text = "w383 w426 w699 w404 w76 w423"
+    shorter = text.rsplit(" ", 1)[0]
+    left, right = near_duplicates.signatures([near_duplicates.shingle_set(value, 2) for value in (text, shorter)])
+    bands = (left == right)[: near_duplicates.BANDS * near_duplicates.BAND_ROWS].reshape(near_duplicates.BANDS, -1)
+    assert not bands.all(axis=1).any()
+    got = near_duplicates.group_near_duplicates(documents([(1, text), (2, shorter), (3, "a b c d e f")]), 2).collect()
+    assert {row.doc_id: row.component_id for row in got} == {1: 1, 2: 1, 3: 3}
+
+
 def test_components_of_chains_rings_and_hubs(spark):
     rng = random.Random(1)
     links = [(at, at + 1) for at in range(100, 160)] + [(at, 200 + (at - 199) % 20) for at in range(200, 220)] + [(999, at) for at in range(300, 400)]
