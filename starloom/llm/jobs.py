@@ -20,9 +20,11 @@ from starloom.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    neighbours,
     outliers,
     quality,
     token_files,
+    vector_codes,
 )
 from starloom.session import work_dir
 from starloom.sources.tables import read_table
@@ -96,3 +98,14 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, from its text and its source's record, and whether it is kept."""
     return quality.classify_quality(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = neighbours.usable_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding").checkpoint()
+    return neighbours.nearest_neighbours(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-byte code of each vector, by codebooks learned from all of them, and what it loses."""
+    return vector_codes.code_report(read_table(spark, tables_dir, "embeddings"))
