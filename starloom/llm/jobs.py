@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import (
+    alignment,
     bpe,
     fingerprints,
     html_text,
@@ -109,3 +110,10 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen-byte code of each vector, by codebooks learned from all of them, and what it loses."""
     return vector_codes.code_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the ids of a byte-level and a SentencePiece tokenizer line up in each document, against the whole corpus."""
+    first = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text(encoding="utf-8")
+    second = _tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes()
+    return alignment.align_tokenizers(_documents(spark, tables_dir), first, second)
