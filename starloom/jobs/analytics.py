@@ -9,6 +9,7 @@ from starloom.plans import analytics as A
 from starloom.plans.dimensions import dim_authors
 from starloom.plans.fact import fact_observations
 from starloom.plans.staging import latest_datasets, stage_datasets
+from starloom.sources.tables import read_table
 
 
 def task_leaderboard(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, n: int = 10) -> DataFrame:
@@ -126,3 +127,10 @@ def forecast_task_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's download level per task from the trend of its weekly history."""
     from starloom.plans.forecast import forecast_next_month
     return forecast_next_month(A.adoption_trend_weekly(_observations(spark, tables_dir)))
+
+
+def base_model_lineage(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Models derived from each base model, directly or through others, with their downloads."""
+    from starloom.plans.lineage import base_model_lineage as _lineage
+    # Links, weights and names all come from the staged models, which are parsed once.
+    return _lineage(tagged_models(spark, tables_dir, as_of).checkpoint(), read_table(spark, tables_dir, "model_cards"))
