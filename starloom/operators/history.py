@@ -8,7 +8,8 @@ of keys and changes, not the length of the history:
 * superseded versions - every older version, only ever appended.
 
 :func:`snapshot_rows` takes ``latest`` and this run's rows and returns the
-versions this run supersedes and the next ``latest``.
+versions this run supersedes and the next ``latest``.  :func:`replayed_versions`
+gives the history of all past runs at once, from each key's observations.
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ def version_id(key: Column | str, valid_from: Column | str = "valid_from") -> Co
 
 def snapshot_rows(latest: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,
                   tracked: Sequence[str], present: str | None = None) -> DataFrame:
-    """The versions that one snapshot run writes, told apart by ``part``.
+    """Versions after one snapshot run, told apart by ``part``.
 
-    ``superseded`` rows are versions this run replaced for good; ``latest``
-    rows are every key's newest version, the state of the next run.  Per key:
+    ``superseded`` rows are versions this run replaced for good.  ``latest``
+    rows are the newest versions that it opened or closed, and ``kept`` rows
+    those it left alone; both together are the state of the next run.  Per key:
 
     * no version yet and present now: open one at ``updated_at`` (``as_of`` when NULL);
     * open and present with ``updated_at`` later than its ``valid_from``:
@@ -78,8 +80,9 @@ def snapshot_rows(latest: DataFrame | None, current: DataFrame, key: str, update
     start = F.when(advanced, cur_upd).otherwise(F.greatest(F.coalesce(cur_upd, as_of), F.col("l.valid_to")))
     old_id, old_from, old_to = F.col("l.scd_id"), F.col("l.valid_from"), F.col("l.valid_to")
     replaced = version("l", old_id, old_from, F.when(advanced, cur_upd).otherwise(old_to), "superseded")
-    kept = version("l", old_id, old_from, F.when(deleted, as_of).otherwise(old_to), "latest")
-    newest = F.when(advanced | reopened | (~has_latest & has_current), opened(start)).when(has_latest, kept)
+    closed = version("l", old_id, old_from, as_of, "latest")
+    kept = version("l", old_id, old_from, old_to, "kept")
+    newest = F.when(advanced | reopened | (~has_latest & has_current), opened(start)).when(deleted, closed).when(has_latest, kept)
     return joined.select(F.inline(F.array(F.when(advanced | reopened, replaced), newest))).where("part is not null")
 
 
@@ -87,7 +90,7 @@ def snapshot_step(latest: DataFrame | None, current: DataFrame, key: str, update
                   tracked: Sequence[str], present: str | None = None) -> tuple[DataFrame, DataFrame]:
     """One snapshot run as ``(superseded, next_latest)``; see :func:`snapshot_rows`."""
     rows = snapshot_rows(latest, current, key, updated_at, as_of, tracked, present)
-    return rows.where("part = 'superseded'").drop("part"), rows.where("part = 'latest'").drop("part")
+    return rows.where("part = 'superseded'").drop("part"), rows.where("part != 'superseded'").drop("part")
 
 
 def snapshot_scd2(history: DataFrame | None, current: DataFrame, key: str, updated_at: str, as_of: Column,
@@ -105,6 +108,48 @@ def snapshot_scd2(history: DataFrame | None, current: DataFrame, key: str, updat
     return older.select(*cols).unionByName(superseded.select(*cols)).unionByName(nxt.select(*cols))
 
 
+def replayed_versions(latest: DataFrame | None, observations: DataFrame, key: str, updated_at: str, at: str,
+                      tracked: Sequence[str], present: str | None = None) -> DataFrame:
+    """Versions after one snapshot run for each time in ``at``, in order, without running them one by one.
+
+    ``observations`` hold at most one row per key and time.  ``present`` names
+    a boolean column that is false where the key left; without it, keys never
+    leave.  ``latest`` is the state before the first of these runs.  Rules and
+    ``part`` are those of :func:`snapshot_rows`; keys without observations are
+    left out.  A key's versions depend on its own rows only, so they are sorted
+    and folded per key; their number is bounded by the number of runs.
+    """
+    seen = F.struct(F.col(at).alias("at"), (F.lit(True) if present is None else F.col(present)).alias("here"), *[F.col(c).alias(f"t_{c}") for c in tracked])
+    per_key = observations.groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(seen)).alias("runs"))
+    types = {field.name: field.dataType.simpleString() for field in observations.schema}
+    version_type = ", ".join([*(f"`{c}`: {types[c]}" for c in tracked), "valid_from: timestamp", "valid_to: timestamp"])
+
+    def version(run: Column, start: Column) -> Column:
+        return F.struct(*[run[f"t_{c}"].alias(c) for c in tracked], start.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+
+    def step(versions: Column, run: Column) -> Column:
+        last, updated = F.get(versions, F.size(versions) - 1), run[f"t_{updated_at}"]
+        start, is_open = F.coalesce(updated, run["at"]), last["valid_to"].isNull()
+
+        def closing(end: Column) -> Column:
+            return F.concat(F.slice(versions, F.lit(1), F.size(versions) - 1), F.array(last.withField("valid_to", end)))
+
+        return (F.when(F.size(versions) == 0, F.when(run["here"], F.array(version(run, start))).otherwise(versions))
+                .when(is_open & ~run["here"], closing(run["at"]))
+                .when(is_open & (updated > last["valid_from"]), F.concat(closing(updated), F.array(version(run, updated))))
+                .when(~is_open & run["here"], F.concat(versions, F.array(version(run, F.greatest(start, last["valid_to"])))))
+                .otherwise(versions))
+
+    before = F.array().cast(f"array<struct<{version_type}>>")
+    if latest is not None:
+        state = latest.select(F.col(key).alias("key"), F.struct(*tracked, "valid_from", "valid_to").alias("state"))
+        per_key = per_key.join(state, "key", "left")
+        before = F.when(F.col("state").isNotNull(), F.array("state")).otherwise(before)
+    folded = per_key.select(F.aggregate("runs", before, step).alias("versions"))
+    placed = folded.select(F.size("versions").alias("n"), F.posexplode("versions").alias("place", "version")).select("version.*", (F.col("place") == F.col("n") - 1).alias("newest"))
+    return placed.select(*tracked, version_id(key).alias("scd_id"), "valid_from", "valid_to", F.when(F.col("newest"), "latest").otherwise("superseded").alias("part"))
+
+
 def close_deleted(history: DataFrame, current: DataFrame, key: str, at: Column) -> DataFrame:
     """Close, at ``at``, open versions whose key is no longer in ``current``."""
     present = current.select(F.col(key).alias("__k")).distinct().withColumn("__present", F.lit(True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,24 @@ def attach_date_key(df: DataFrame, ts: str, calendar: DataFrame, out: str = "act
     """
     cal = calendar.select(F.col("full_date").alias("__d"), F.col("date_key").alias(out))
     return df.join(cal, F.to_date(F.col(ts)) == cal["__d"], "left").drop("__d")
+
+
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, at: str, carried: Sequence[str],
+               valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Each fact with the ``carried`` columns of the version valid at its time ``at``, NULL where none was.
+
+    Versions of a key must not overlap; a NULL ``valid_to`` is an open end.
+    A range join would compare every fact with every version of its key.
+    Here facts and versions are sorted together by key and time, and each
+    fact takes the version that started last before it.
+    """
+    lasting = versions.where(F.col(valid_to).isNull() | (F.col(valid_to) > F.col(valid_from)))
+    version = F.struct(*carried, F.col(valid_to).alias("__end"))
+    started = lasting.select(F.col(key).alias("__key"), F.col(valid_from).alias("__time"), version.alias("__version"))
+    timed = facts.select(F.col(key).alias("__key"), F.col(at).alias("__time"), F.struct(*facts.columns).alias("__fact"))
+    # Facts without key have no version; their times spread them over the tasks.
+    spread = F.when(F.col("__key").isNull(), F.hash("__time"))
+    order = Window.partitionBy("__key", spread).orderBy("__time", F.col("__fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = started.unionByName(timed, allowMissingColumns=True).withColumn("__last", F.last("__version", ignorenulls=True).over(order))
+    valid = F.col("__key").isNotNull() & (F.col("__last.__end").isNull() | (F.col("__last.__end") > F.col("__time")))
+    return placed.where("__fact is not null").select("__fact.*", *[F.when(valid, F.col(f"__last.{c}")).alias(c) for c in carried])

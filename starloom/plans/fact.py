@@ -9,6 +9,7 @@ normal incremental run appends only its new day partitions.
 from __future__ import annotations
 
 import datetime as _dt
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,12 @@ def fact_activity(tagged: DataFrame, as_of: Column, existing: DataFrame | None =
     return incremental_load(fact_rows(tagged, as_of), existing, FACT_KEY, FACT_MARK, full_refresh)
 
 
+def tagged_observations(raw: DataFrame) -> DataFrame:
+    """One tagged row per model and load time, by staging's tie rules, as of that load and before any floor."""
+    at = F.col("ingested_at")
+    return tag_models(add_audit_columns(type_model_rows(model_observations(raw)).drop("raw_data"), "stg_models", at), at)
+
+
 def fact_observations(raw: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
     """Every qualifying observation: one fact row per model and load time, in one pass.
 
@@ -105,41 +112,57 @@ def fact_observations(raw: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS)
     would have classified it.  This is what replaying the incremental load
     once per load time accumulates, computed as a single distributed job.
     """
-    typed = type_model_rows(model_observations(raw))
-    as_of = F.col("ingested_at")
-    staged = keep_valid(add_audit_columns(typed, "stg_models", as_of), ["model_id"], {"downloads_count": min_downloads})
-    tagged = tag_models(staged.drop("raw_data"), as_of)
-    return fact_rows(tagged, as_of)
+    return observed_facts(tagged_observations(raw), min_downloads)
+
+
+def observed_facts(observed: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
+    """The fact rows of tagged observations that reach the download floor."""
+    return fact_rows(keep_valid(observed, ["model_id"], {"downloads_count": min_downloads}), F.col("ingested_at"))
 
 
 class FactStore:
-    """The stored fact: versioned folders, each partitioned by ``activity_date``.
-
-    A run whose rows collide with no stored key appends its partitions to
-    the current version (one Spark job, visible at commit).  A run that
-    must replace stored rows writes the merged table as a new version, so
-    nothing is deleted in place and readers never see a half-merged table.
-    Reads merge the Parquet schemas, so a column added by a later run reads
-    as NULL for earlier rows.
+    """The stored fact: versioned folders, each partitioned by ``activity_date`` and edition.
+
+    A run whose rows collide with no stored key appends files to the days it
+    lands in (one Spark job, visible at commit).  A run that must replace
+    stored rows writes its days anew as another edition, then publishes which
+    edition of each day counts: other days' files stay as they are, and
+    readers see all replaced days change at once.  A full refresh is a new
+    version.  The columns that any run added are kept beside the rows, and
+    read as NULL for earlier ones.
     """
 
+    FIRST_EDITION = "first"
+
     def __init__(self, spark: SparkSession, path: str, key: str = FACT_KEY, partition_by: str = FACT_PARTITION):
         self.spark = spark
         self.table = VersionedTable(spark, path, FACT_SCHEMA)
+        self.columns = VersionedTable(spark, f"{path}/columns")
         self.key = key
         self.partition_by = partition_by
 
+    def _editions(self) -> VersionedTable:
+        """(day, edition) of the days that were written anew since the last full refresh."""
+        return VersionedTable(self.spark, f"{self.table.path}/editions-{self.table.latest_version()}")
+
+    def _with_editions(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the edition that counts for their day."""
+        editions = self._editions().current()
+        if editions is None:
+            return rows.withColumn(name, F.lit(self.FIRST_EDITION))
+        named = editions.select(self.partition_by, F.col("edition").alias(name))
+        return rows.join(named, self.partition_by, "left").withColumn(name, F.coalesce(name, F.lit(self.FIRST_EDITION)))
+
     def read(self) -> DataFrame | None:
         """The current version with every column that any run added; None before the first run."""
         v = self.table.latest_version()
         if v is None:
             return None
-        path = self.table.version_path(v)
+        schema = self.columns.current().schema
         if not self._days(v):
-            return self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
-        df = self.spark.read.option("mergeSchema", "true").parquet(path)
-        front = [c for c in FACT_COLUMNS if c in df.columns]
-        return df.select(*front, *[c for c in df.columns if c not in front])
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(StructType([*schema, StructField("edition", StringType())])).parquet(self.table.version_path(v))
+        return self._with_editions(stored, "current").where("edition = current").select(*schema.names)
 
     def _days(self, version: int) -> list[str]:
         """The dates that a version holds rows of; none when a run had nothing to store."""
@@ -153,28 +176,28 @@ class FactStore:
         time lies in the greatest date partition; the scan is pruned to it.
         """
         v = self.table.latest_version()
-        if v is None:
-            return None
-        days = self._days(v)
+        days = [] if v is None else self._days(v)
         if not days:
             return None
-        newest = max(days)
-        part = self.spark.read.schema(FACT_SCHEMA).parquet(self.table.version_path(v)).where(
-            F.col(self.partition_by) == F.lit(newest).cast("date"))
-        return part.select(F.max(FACT_MARK)).scalar()
+        return self.read().where(F.col(self.partition_by) == F.lit(max(days)).cast("date")).select(F.max(FACT_MARK)).scalar()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` as a new version, in place of everything stored before."""
+        self.columns.publish(rows.limit(0))
+        self.table.publish(rows.withColumn("edition", F.lit(self.FIRST_EDITION)), [self.partition_by, "edition"])
 
     def load(self, rows: DataFrame, full_refresh: bool = False) -> None:
         """Apply one incremental run: rows past the high-water mark, upserted by key.
 
         An absent or empty target, or ``full_refresh``, loads everything as a
         new version.  Otherwise the batch must not repeat a key; if none of
-        its keys is stored it is appended, else the merged table is written
-        as a new version.
+        its keys is stored it is appended, else the days it lands in are
+        merged and written anew.
         """
         current = self.read()
         mark = self.high_water_mark()
         if current is None or mark is None or full_refresh:
-            self.table.publish(rows, [self.partition_by])
+            self.replace(rows)
             return
         # computed once and kept in the shared checkpoint folder: the checks and the write read it back
         batch = rows.where(F.col(FACT_MARK) > mark).checkpoint(eager=True)
@@ -184,41 +207,35 @@ class FactStore:
             return
         # Only dates the batch lands in can hold a colliding key; literal bounds prune the scan to them.
         existing = current.where(F.col(self.partition_by).between(first, last))
-        collides = existing.join(batch.select(self.key), self.key, "left_semi").limit(1).count() > 0
-        if not collides:
-            self._append(batch, current)
-            return
-        self.table.publish(upsert(current, batch, self.key), [self.partition_by])
-
-    def append_after_mark(self, rows: DataFrame) -> None:
-        """Append the rows past the stored high-water mark in one job.
-
-        For rows keyed by a hash that includes the mark column, such as
-        ``activity_id``: every appended row is strictly later than every
-        stored row, so no appended key can already be stored and the upsert
-        reduces to an append.
-        """
-        mark = self.high_water_mark()
-        if self.table.latest_version() is None:
-            self.table.publish(rows, [self.partition_by])
-            return
-        batch = rows if mark is None else rows.where(F.col(FACT_MARK) > mark)
-        self.append(batch)
+        if existing.join(batch.select(self.key), self.key, "left_semi").limit(1).count():
+            self._replace_days(existing, batch)
+        else:
+            self.append(batch)
+
+    def _replace_days(self, existing: DataFrame, batch: DataFrame) -> None:
+        """Write the days of ``batch`` anew, merged with their ``existing`` rows, and let them count."""
+        days, edition = batch.select(self.partition_by).distinct(), uuid4().hex
+        merged = upsert(existing.join(days, self.partition_by, "left_semi"), batch, self.key)
+        self._write(merged.withColumn("edition", F.lit(edition)))
+        replaced = days.withColumn("edition", F.lit(edition))
+        editions = self._editions()
+        earlier = editions.current()
+        editions.publish(replaced if earlier is None else earlier.join(days, self.partition_by, "left_anti").unionByName(replaced))
 
     def append(self, batch: DataFrame) -> None:
         """Append rows already known to be past the mark (first run: publish the first version)."""
-        v = self.table.latest_version()
-        if v is None:
-            self.table.publish(batch, [self.partition_by])
-            return
-        rebalanced(batch, [self.partition_by]).write.mode("append").partitionBy(self.partition_by).parquet(
-            self.table.version_path(v))
-
-    def _append(self, batch: DataFrame, current: DataFrame) -> None:
+        if self.table.latest_version() is None:
+            self.replace(batch)
+        else:
+            self._write(self._with_editions(batch, "edition"))
+
+    def _write(self, rows: DataFrame) -> None:
+        known = self.columns.current()
+        if set(rows.columns) - {"edition"} - set(known.columns):
+            self.columns.publish(append_new_columns(known, rows.drop("edition").limit(0)))
+        partitions = [self.partition_by, "edition"]
         path = self.table.version_path(self.table.latest_version())
-        cols = list(current.columns) + [c for c in batch.columns if c not in current.columns]
-        aligned = append_new_columns(current.limit(0), batch).select(*cols)
-        rebalanced(aligned, [self.partition_by]).write.mode("append").partitionBy(self.partition_by).parquet(path)
+        rebalanced(rows, partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict | None = None,

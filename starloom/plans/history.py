@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starloom import rules
 from starloom.functions.time import utc_literal
-from starloom.operators.history import VERSION_COLUMNS, snapshot_rows
-from starloom.plans.staging import add_audit_columns, model_observations, stage_models, type_model_rows
+from starloom.operators.dedupe import latest_per_key
+from starloom.operators.history import VERSION_COLUMNS, replayed_versions, snapshot_rows
+from starloom.plans.fact import tagged_observations
+from starloom.plans.staging import RAW_ORDER, stage_datasets_with_lineage, stage_models
 from starloom.plans.tagging import tag_models
 from starloom.session import work_dir
 from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
@@ -26,60 +29,103 @@ TRACKED_SCHEMA = (
     "model_id string, model_name string, author string, pipeline_tag string, library_name string, downloads_count bigint, "
     "likes_count bigint, popularity_tier string, domain_group string, created_at timestamp, updated_at timestamp"
 )
-HISTORY_SCHEMA = f"{TRACKED_SCHEMA}, scd_id string, valid_from timestamp, valid_to timestamp"
+VERSION_SCHEMA = "scd_id string, valid_from timestamp, valid_to timestamp"
+TRACKED_DATASET_SCHEMA = (
+    "dataset_id string, author string, downloads_count bigint, likes_count bigint, paper_id string, created_at timestamp, updated_at timestamp"
+)
 
 
 class HistoryStore:
-    """Stored history, one committed folder per run.
-
-    Run ``n`` writes ``v=n/part=latest`` (each key's newest version, the
-    state the next run starts from) and ``v=n/part=superseded`` (versions
-    this run closed for good) in a single job.  The whole history is every
-    run's superseded versions plus the last run's latest ones.  A run reads
-    only the previous ``latest`` part, so its cost follows the number of
-    keys, not the length of the history.
+    """Stored history of records by key, one committed folder per run that holds what the run changed.
+
+    Run ``n`` writes ``v=n/part=latest`` (the newest versions that it opened or
+    closed) and ``v=n/part=superseded`` (versions it replaced for good) in a
+    single job.  The state of a run is each key's row of the last run that
+    wrote one.  Every few runs write the whole state (``part=kept``) along,
+    so that no run reads many folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    RUNS_BETWEEN_FULL = 12
+
+    def __init__(self, spark: SparkSession, path: str, key: str = HISTORY_KEY, updated_at: str = HISTORY_UPDATED_AT,
+                 tracked: str = TRACKED_SCHEMA):
         self.spark = spark
         self.runs = VersionedTable(spark, path)
+        self.key = key
+        self.updated_at = updated_at
+        self.schema = StructType.fromDDL(f"{tracked}, {VERSION_SCHEMA}")
+        self.tracked = [c for c in self.schema.names if c not in VERSION_COLUMNS]
 
     def last_run_time(self):
         """The run time recorded by the last committed run, or None before the first run."""
         v = self.runs.latest_version()
-        if v is None:
+        return None if v is None else self.spark.read.parquet(self._stamp(v)).select("valid_from").first()[0]
+
+    def _stamp(self, version: int) -> str:
+        """The folder of a run's own row, whose name tells whether the run wrote the whole state."""
+        full = f"{self.runs.version_path(version)}/part=full_run"
+        return full if path_exists(self.spark, full) else full.replace("full_run", "run")
+
+    def _since_full(self) -> list[int]:
+        """The last run that wrote the whole state, and those after it."""
+        recent = []
+        for version in reversed(self.runs.versions()):
+            recent.append(version)
+            if self._stamp(version).endswith("full_run"):
+                break
+        return recent
+
+    def _read(self, versions: list[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("v", IntegerType()), StructField("part", StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.runs.path).parquet(*map(self.runs.version_path, versions))
+
+    def _latest(self, recent: list[int]) -> DataFrame | None:
+        """Each key's newest version; None before the first run."""
+        if not recent:
             return None
-        marker = f"{self.runs.version_path(v)}/part=run"
-        if not path_exists(self.spark, marker):
-            return None
-        return self.spark.read.parquet(marker).select("valid_from").first()[0]
-
-    def _part(self, version: int, part: str) -> str:
-        return f"{self.runs.version_path(version)}/part={part}"
+        rows = self._read(recent).where(F.col("part").isin("latest", "kept"))
+        return (latest_per_key(rows, [self.key], ["v"]) if len(recent) > 1 else rows).select(*self.schema.names)
 
-    def _latest(self) -> DataFrame | None:
-        """Each key's newest version; None before the first run and while no run has opened one."""
-        v = self.runs.latest_version()
-        if v is None or not path_exists(self.spark, self._part(v, "latest")):
-            return None
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self._part(v, "latest"))
+    def _publish(self, rows: DataFrame, when: Column, full: bool) -> None:
+        # one bookkeeping row records the run time, so a stopped replay can resume after it
+        stamp = self.spark.range(1).select(when.alias("valid_from"), F.lit("full_run" if full else "run").alias("part"))
+        # few partition values, on rows already sized by the join: no rebalance needed
+        self.runs.publish((rows if full else rows.where("part != 'kept'")).unionByName(stamp, allowMissingColumns=True), ["part"], rebalance=False)
 
     def run(self, current: DataFrame, as_of, present: str | None = None) -> None:
         """Apply one snapshot run at run time ``as_of`` (text or a timestamp column)."""
         when = as_of if isinstance(as_of, Column) else utc_literal(as_of)
-        out = snapshot_rows(self._latest(), current, HISTORY_KEY, HISTORY_UPDATED_AT, when, TRACKED, present)
-        # one bookkeeping row records the run time, so a stopped replay can resume after it
-        stamp = self.spark.range(1).select(when.alias("valid_from"), F.lit("run").alias("part"))
-        # three partition values, on rows already sized by the join: no rebalance needed
-        self.runs.publish(out.unionByName(stamp, allowMissingColumns=True), ["part"], rebalance=False)
+        recent = self._since_full()
+        out = snapshot_rows(self._latest(recent), current, self.key, self.updated_at, when, self.tracked, present)
+        self._publish(out, when, full=not recent or len(recent) >= self.RUNS_BETWEEN_FULL)
+
+    def run_each(self, observations: DataFrame, at: str) -> None:
+        """Apply one snapshot run for each time in ``at`` after the last run, all in one pass; keys never leave.
+
+        ``observations`` hold at most one row per key and time.  Without new ones, nothing is written.
+        """
+        done, recent = self.last_run_time(), self._since_full()
+        new = observations if done is None else observations.where(F.col(at) > F.lit(done))
+        newest = new.agg(F.max(at)).first()[0]
+        if newest is None:
+            return
+        rows = replayed_versions(self._latest(recent), new, self.key, self.updated_at, at, self.tracked)
+        # The first run holds the whole state; later ones only keys with new observations.
+        self._publish(rows, F.lit(newest), full=not recent)
 
     def read(self) -> DataFrame:
-        """Every version: those that each run superseded, and the newest ones after the last run."""
+        """Every version: those that each run superseded, and each key's newest one."""
         runs = self.runs.versions()
         if not runs:
             raise RuntimeError("history has no run yet")
-        stored = self.spark.read.schema(f"{HISTORY_SCHEMA}, v int, part string").option("basePath", self.runs.path).parquet(*map(self.runs.version_path, runs))
-        return stored.where((F.col("part") == "superseded") | ((F.col("part") == "latest") & (F.col("v") == runs[-1]))).select(*HISTORY_COLUMNS)
+        superseded = self._read(runs).where("part = 'superseded'").select(*self.schema.names)
+        return superseded.unionByName(self._latest(self._since_full()))
+
+    def rewrite(self, versions: DataFrame) -> None:
+        """Store ``versions`` as the whole history in a new run that repeats the last run's time."""
+        newest = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("valid_from"), F.desc_nulls_first("valid_to"))) == 1
+        rows = versions.withColumn("part", F.when(newest, "latest").otherwise("superseded"))
+        self._publish(rows, F.lit(self.last_run_time()), full=True)
 
 
 def model_history(tagged: DataFrame, history: DataFrame | None, as_of) -> DataFrame:
@@ -117,12 +163,27 @@ def replay_history_by_load(store: HistoryStore, raw: DataFrame, loads: list[_dt.
     pending = raw if done is None else raw.where(at > F.lit(done))
     if loads:
         pending = pending.where(at.between(F.lit(min(loads)), F.lit(max(loads))))
-    typed = type_model_rows(model_observations(pending)).drop("raw_data")
-    tagged = tag_models(add_audit_columns(typed, "stg_models", at), at)
-    flagged = tagged.select(*TRACKED, (F.col("downloads_count") >= min_downloads).alias("present"), F.unix_micros(at).alias("load"))
+    flagged = tagged_observations(pending).select(*TRACKED, (F.col("downloads_count") >= min_downloads).alias("present"), F.unix_micros(at).alias("load"))
     staged = work_dir(store.spark, "model_observations")
     rebalanced(flagged, ["load"]).write.partitionBy("load").parquet(staged)
     for load in sorted(int(d.removeprefix("load=")) for d in list_dirs(store.spark, staged) if d.startswith("load=")):
         rows = store.spark.read.schema(f"{TRACKED_SCHEMA}, present boolean").parquet(f"{staged}/load={load}")
         store.run(rows, F.timestamp_micros(F.lit(load)), present="present")
     return store.read()
+
+
+def observed_history(observed: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
+    """The versions that :func:`replay_history_by_load` stores, from all tagged observations in one pass."""
+    flagged = observed.withColumn("present", F.col("downloads_count") >= min_downloads)
+    return replayed_versions(None, flagged, HISTORY_KEY, HISTORY_UPDATED_AT, "ingested_at", TRACKED, "present").select(*HISTORY_COLUMNS)
+
+
+def dataset_store(spark: SparkSession, path: str) -> HistoryStore:
+    return HistoryStore(spark, path, "dataset_id", "updated_at", TRACKED_DATASET_SCHEMA)
+
+
+def load_dataset_history(store: HistoryStore, raw: DataFrame) -> DataFrame:
+    """Bring the stored dataset history up to the newest load of ``raw``, as one run per load would, and return it."""
+    staged = stage_datasets_with_lineage(raw, F.col("ingested_at"))
+    store.run_each(latest_per_key(staged, ["dataset_id", "ingested_at"], RAW_ORDER[1:]), "ingested_at")
+    return store.read()
