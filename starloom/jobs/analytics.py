@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.context import RUN_AS_OF, as_of_col, raw_datasets, raw_models, tagged_models, task_seed
+from starloom.operators.columns import keep_valid
 from starloom.plans import analytics as A
 from starloom.plans.dimensions import dim_authors
-from starloom.plans.fact import fact_observations
+from starloom.plans.fact import fact_observations, tagged_observations
 from starloom.plans.staging import latest_datasets, stage_datasets
+from starloom.rules import MIN_DOWNLOADS
+from starloom.session import work_dir
+from starloom.sources.store import VersionedTable
 from starloom.sources.tables import read_table
 
 
@@ -134,3 +138,24 @@ def base_model_lineage(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS
     from starloom.plans.lineage import base_model_lineage as _lineage
     # Links, weights and names all come from the staged models, which are parsed once.
     return _lineage(tagged_models(spark, tables_dir, as_of).checkpoint(), read_table(spark, tables_dir, "model_cards"))
+
+
+def license_mix(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Share of models and downloads per license tag."""
+    return A.license_mix(tagged_models(spark, tables_dir, as_of))
+
+
+def adoption_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do newer models catch on and last: models still observed, per creation month and months since."""
+    observed = tagged_observations(raw_models(spark, tables_dir))
+    return A.adoption_cohorts(keep_valid(observed, ["model_id"], {"downloads_count": MIN_DOWNLOADS}))
+
+
+def explain_adoption_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each task's downloads changed from month to month."""
+    return A.explain_adoption_change(_observations(spark, tables_dir))
+
+
+def build_dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table behind the dashboard: monthly figures for every mix of domain, library, author type and tier."""
+    return VersionedTable(spark, work_dir(spark, "dashboard_cube")).publish(A.dashboard_cube(_observations(spark, tables_dir)))

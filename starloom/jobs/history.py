@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.context import FIRST_RUN_BEFORE, RUN_AS_OF, first_run_raw, raw_models
+from starloom.jobs.context import FIRST_RUN_BEFORE, RUN_AS_OF, first_run_raw, raw_datasets, raw_models
 from starloom.operators.history import flag_current
-from starloom.plans.history import HISTORY_COLUMNS, HistoryStore, replay_history_by_load, snapshot_run
+from starloom.operators.joins import as_of_join
+from starloom.plans.fact import observed_facts, tagged_observations
+from starloom.plans.history import (
+    HISTORY_COLUMNS, HistoryStore, dataset_store, load_dataset_history, observed_history, replay_history_by_load, snapshot_run,
+)
 from starloom.session import work_dir
 
 
@@ -38,3 +42,23 @@ def replay_model_history(spark: SparkSession, tables_dir: str, store_path: str |
     """
     store = HistoryStore(spark, store_path or work_dir(spark, "model_history_replay"))
     return replay_history_by_load(store, raw_models(spark, tables_dir)).select(*HISTORY_COLUMNS)
+
+
+def join_fact_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation with the attributes that its model had at the time.
+
+    Facts and versions come from one pass over the raw feed.
+    """
+    observed = tagged_observations(raw_models(spark, tables_dir)).checkpoint()
+    facts = observed_facts(observed).select("activity_id", "model_id", "ingested_at", "downloads_count")
+    carried = ["scd_id", "valid_from", "author", "pipeline_tag", "domain_group", "popularity_tier"]
+    return as_of_join(facts, observed_history(observed), "model_id", "ingested_at", carried)
+
+
+def dataset_history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Type-2 history of dataset records, as one snapshot run per load would leave it.
+
+    Pass the ``store_path`` of an earlier run to add only the loads after it.
+    """
+    store = dataset_store(spark, store_path or work_dir(spark, "dataset_history"))
+    return load_dataset_history(store, raw_datasets(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import month_start, week_start
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.topn import ranked_top, top_n_per_group
+from starloom.plans.tagging import author_type, domain_group
 
 
 def _binary_asc(col: str):
@@ -250,3 +251,85 @@ def dataset_adoption_monthly(staged: DataFrame) -> DataFrame:
     return (kept.groupBy("month")
             .agg(F.count_distinct("dataset_id").alias("datasets"), F.sum("downloads_count").alias("downloads"),
                  F.count("paper_id").alias("with_paper")))
+
+
+LICENSE_TAG = "license:"
+
+
+def license_mix(tagged: DataFrame) -> DataFrame:
+    """Models and downloads per license tag, with shares of all; a model with several licenses counts under each."""
+    named = F.transform(F.filter("tags_raw", lambda tag: F.startswith(tag, F.lit(LICENSE_TAG))), lambda tag: F.substring(tag, len(LICENSE_TAG) + 1, 1 << 30))
+    licensed = tagged.select("downloads_count", F.explode_outer(F.array_distinct(named)).alias("license"))
+    all_models = tagged.select(F.count("*")).scalar()
+    all_downloads = tagged.select(F.sum("downloads_count")).scalar()
+    grouped = licensed.groupBy("license").agg(F.count("*").alias("models"), F.sum("downloads_count").alias("downloads"))
+    return grouped.select("license", "models", "downloads", (F.col("models") / all_models).alias("model_share"), (F.col("downloads") / all_downloads).alias("download_share"))
+
+
+def last_of_month(observations: DataFrame) -> DataFrame:
+    """Each model's last observation in every month of ``activity_date``, with the ``month``'s first day."""
+    return latest_per_key(observations.withColumn("month", month_start("activity_date")), ["model_id", "month"], ["ingested_at"])
+
+
+def adoption_cohorts(observed: DataFrame) -> DataFrame:
+    """Models still observed, and their downloads, per creation month and months since.
+
+    ``observed`` holds model_id, ingested_at, created_at and downloads_count of
+    every observation.  A model belongs to the month of its earliest known
+    creation time; models without one are left out.
+    """
+    monthly = observed.groupBy("model_id", month_start("ingested_at").alias("month")).agg(
+        F.min("created_at").alias("created"), F.max(F.struct("ingested_at", "downloads_count")).alias("last"))
+    # A model has one row per month here, so the window stays small.
+    created = F.min("created").over(Window.partitionBy("model_id"))
+    placed = monthly.withColumn("cohort_month", month_start(created)).where("cohort_month is not null").checkpoint()
+    sizes = placed.groupBy("cohort_month").agg(F.count_distinct("model_id").alias("cohort_models"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    grouped = placed.groupBy("cohort_month", since).agg(F.count("*").alias("models"), F.sum("last.downloads_count").alias("downloads"))
+    return grouped.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "models", "downloads", "cohort_models", (F.col("models") / F.col("cohort_models")).alias("active_share"))
+
+
+def explain_adoption_change(observations: DataFrame) -> DataFrame:
+    """Per task and month, the change in downloads by models that joined the task, left it, and stayed."""
+    monthly = last_of_month(observations).select("model_id", "month", "pipeline_tag", "downloads_count").checkpoint()
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    now = monthly.select("model_id", "month", F.struct("pipeline_tag", "downloads_count").alias("now"))
+    before = monthly.select("model_id", F.add_months("month", 1).alias("month"), F.struct("pipeline_tag", "downloads_count").alias("before"))
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("model_id", "month").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    tasks = F.array_distinct(F.array("now.pipeline_tag", "before.pipeline_tag"))
+    placed = both.where(F.col("month").between(F.add_months(F.lit(first), 1), F.lit(last))).select("*", F.explode(tasks).alias("pipeline_tag")).where("pipeline_tag is not null")
+    is_in, was_in = (F.coalesce(F.col(f"{side}.pipeline_tag") == F.col("pipeline_tag"), F.lit(False)) for side in ("now", "before"))
+    zero = F.lit(0).cast("long")
+
+    def total(condition, value):
+        return F.sum(F.when(condition, value).otherwise(zero))
+
+    now_count, count_before = F.col("now.downloads_count"), F.col("before.downloads_count")
+    return placed.groupBy("pipeline_tag", "month").agg(
+        total(is_in, now_count).alias("downloads"), total(was_in, count_before).alias("prev_downloads"),
+        F.count_if(is_in & ~was_in).alias("joined_models"), total(is_in & ~was_in, now_count).alias("joined_downloads"),
+        F.count_if(was_in & ~is_in).alias("left_models"), total(was_in & ~is_in, count_before).alias("left_downloads"),
+        total(is_in & was_in, now_count - count_before).alias("growth"))
+
+
+CUBE_COLUMNS = ["domain_group", "library_name", "author_type", "popularity_tier"]
+
+
+def dashboard_cube(observations: DataFrame) -> DataFrame:
+    """Models, authors, downloads and likes per month for every mix of CUBE_COLUMNS, subtotals included.
+
+    ``grouped_by`` names the columns that a row is grouped by; the others are NULL.
+    """
+    kept = last_of_month(observations).select(
+        "month", domain_group().alias("domain_group"), "library_name", author_type().alias("author_type"), "popularity_tier", "author", "downloads_count", "likes_count")
+    subsets = [[c for bit, c in enumerate(CUBE_COLUMNS) if chosen >> bit & 1] for chosen in range(1 << len(CUBE_COLUMNS))]
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_COLUMNS])
+    sets = [[F.col("month"), *map(F.col, subset)] for subset in subsets]
+    cube = kept.groupingSets(sets, "month", *CUBE_COLUMNS).agg(
+        grouped_by.alias("grouped_by"), F.count("*").alias("models"), F.count_distinct("author").alias("authors"),
+        F.sum("downloads_count").alias("downloads"), F.sum("likes_count").alias("likes"))
+    months = kept.groupBy("month").agg(F.sum("downloads_count").alias("all_downloads"))
+    return cube.join(months, "month").select(
+        "month", "grouped_by", *CUBE_COLUMNS, "models", "authors", "downloads", "likes", (F.col("downloads") / F.col("all_downloads")).alias("download_share"))

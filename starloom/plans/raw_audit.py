@@ -130,3 +130,27 @@ def clean_author_names(raw: DataFrame) -> DataFrame:
     from starloom.functions.text import clean_string
     authors = raw.select(field(parse("raw_data"), "author").alias("author_raw")).distinct()
     return authors.select("author_raw", clean_string("author_raw").alias("author_clean"))
+
+
+# Top-level JSON types by the start of the type that Spark names for a value.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
+
+def profile_fields(raw: DataFrame) -> DataFrame:
+    """(field, json_type, rows, first_seen, last_seen) for every top-level field of the records, listed or not.
+
+    Each record is parsed once and taken apart into its fields.  Text that is
+    no JSON object counts as field '' of type 'malformed', and so does an
+    object that repeats a name.
+    """
+    record = F.when(F.col("raw_data").rlike(r"^\s*\{"), F.try_parse_json("raw_data"))
+    fields = raw.select(record.alias("record"), "ingested_at").lateralJoin(raw.sparkSession.tvf.variant_explode_outer(F.col("record").outer()))
+    named = F.schema_of_variant("value")
+    kind = F.lit("number")
+    for start, json_type in JSON_TYPES.items():
+        kind = F.when(F.startswith(named, F.lit(start)), json_type).otherwise(kind)
+    malformed = F.col("record").isNull()
+    typed = fields.where(F.col("key").isNotNull() | malformed).select(
+        F.when(malformed, "").otherwise(F.col("key")).alias("field"), F.when(malformed, "malformed").otherwise(kind).alias("json_type"), "ingested_at")
+    return typed.groupBy("field", "json_type").agg(
+        F.count("*").alias("rows"), F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
