@@ -14,23 +14,25 @@ from starloom.plans.history import (
 from starloom.session import work_dir
 
 
-def _two_runs(spark: SparkSession, tables_dir: str, first_before: str, first_as_of: str, as_of: str) -> DataFrame:
+def two_run_history(spark: SparkSession, tables_dir: str, first_before: str = FIRST_RUN_BEFORE,
+                    first_as_of: str = FIRST_RUN_BEFORE, as_of: str = RUN_AS_OF) -> HistoryStore:
+    """Run the history snapshot twice: over early rows first, then over everything."""
     raw = raw_models(spark, tables_dir)
     store = HistoryStore(spark, work_dir(spark, "model_history"))
     snapshot_run(store, first_run_raw(raw, first_before), first_as_of)
     snapshot_run(store, raw, as_of)
-    return store.read()
+    return store
 
 
 def snapshot_model_history(spark: SparkSession, tables_dir: str, first_before: str = FIRST_RUN_BEFORE,
                            first_as_of: str = FIRST_RUN_BEFORE, as_of: str = RUN_AS_OF) -> DataFrame:
     """Type-2 history after two snapshot runs, with models that left the source closed."""
-    return _two_runs(spark, tables_dir, first_before, first_as_of, as_of).select(*HISTORY_COLUMNS)
+    return two_run_history(spark, tables_dir, first_before, first_as_of, as_of).read().select(*HISTORY_COLUMNS)
 
 
 def current_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history's versions with a current flag and an open end shown as 9999-12-31."""
-    hist = flag_current(_two_runs(spark, tables_dir, FIRST_RUN_BEFORE, FIRST_RUN_BEFORE, RUN_AS_OF))
+    hist = flag_current(two_run_history(spark, tables_dir).read())
     return hist.select("model_id", "scd_id", "valid_from", "valid_to", "is_current", "valid_to_display")
 
 

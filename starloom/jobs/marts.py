@@ -14,7 +14,7 @@ from starloom.jobs.context import (
 from starloom.operators import quality as Q
 from starloom.operators.incremental import require_unique, upsert
 from starloom.plans.dimensions import DIM_MODELS_COLUMNS, dim_authors, dim_date, dim_models, dim_tasks
-from starloom.plans.fact import FACT_COLUMNS, FactStore, fact_rows, replay_fact_by_load
+from starloom.plans.fact import FACT_COLUMNS, FactStore, daily_activity, fact_rows, replay_fact_by_load
 from starloom.plans.fact import full_refresh_fact as plan_full_refresh_fact
 from starloom.plans.staging import stage_models
 from starloom.session import work_dir
@@ -110,6 +110,13 @@ def backfill_fact_by_load(spark: SparkSession, tables_dir: str, store_path: str
     return replay_fact_by_load(spark, raw, store).select(*FACT_COLUMNS)
 
 
+def build_daily_activity(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """The stored activity fact at one row per model and day of extract, replaced in full."""
+    store = FactStore(spark, store_path or work_dir(spark, "daily_activity"))
+    store.load(daily_activity(raw_models(spark, tables_dir)), full_refresh=True)
+    return store.read().select(*FACT_COLUMNS)
+
+
 def _dims_for(spark: SparkSession, raw: DataFrame, as_of: str) -> DataFrame:
     from starloom.plans.tagging import tag_models
     when = utc_literal(as_of)

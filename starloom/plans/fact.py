@@ -19,10 +19,11 @@ from pyspark.sql.types import (
 
 from starloom import rules
 from starloom.functions.keys import surrogate_key, timestamp_text
-from starloom.functions.time import date_key, utc_literal
+from starloom.functions.time import date_key, parse_timestamp, utc_literal
 from starloom.operators.incremental import after_high_water_mark, append_new_columns, require_unique, upsert
 from starloom.operators.columns import keep_valid
-from starloom.plans.staging import add_audit_columns, model_observations, stage_models, type_model_rows
+from starloom.operators.dedupe import latest_per_key
+from starloom.plans.staging import add_audit_columns, keyed_model_rows, model_observations, stage_models, type_model_rows
 from starloom.plans.tagging import tag_models
 from starloom.session import work_dir
 from starloom.sources.store import VersionedTable, list_dirs, rebalanced
@@ -120,6 +121,24 @@ def observed_facts(observed: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS
     return fact_rows(keep_valid(observed, ["model_id"], {"downloads_count": min_downloads}), F.col("ingested_at"))
 
 
+def daily_activity(raw: DataFrame, min_downloads: int = rules.MIN_DOWNLOADS) -> DataFrame:
+    """One fact row per model and day of extract, whatever the loads: late, repeated or twice a day.
+
+    A record's extract stamp takes the place of its load time everywhere.
+    Where it cannot be read, the first load of its file does.  Each day keeps
+    its latest extract, then the download floor applies; another row of the
+    day never stands in.
+    """
+    stamp = parse_timestamp(F.get_json_object("raw_data", "$._ingested_at"))
+    keyed = keyed_model_rows(raw).withColumn("extracted", stamp)
+    # One row per file and load, so that the join carries first loads only.
+    first_loads = raw.groupBy("source_file").agg(F.min("ingested_at").alias("first_load"))
+    timed = keyed.join(first_loads, "source_file").withColumn("ingested_at", F.coalesce("extracted", "first_load")).drop("extracted", "first_load")
+    daily = latest_per_key(timed.withColumn("day", F.to_date("ingested_at")), ["model_id", "day"], ["ingested_at", "source_file", "raw_data"])
+    at = F.col("ingested_at")
+    return observed_facts(tag_models(add_audit_columns(type_model_rows(daily).drop("raw_data"), "stg_models", at), at), min_downloads)
+
+
 class FactStore:
     """The stored fact: versioned folders, each partitioned by ``activity_date`` and edition.
 

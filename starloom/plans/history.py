@@ -122,10 +122,11 @@ class HistoryStore:
         return superseded.unionByName(self._latest(self._since_full()))
 
     def rewrite(self, versions: DataFrame) -> None:
-        """Store ``versions`` as the whole history in a new run that repeats the last run's time."""
+        """Store ``versions`` as the whole history, in a new run that repeats the last run's time, and delete the runs before."""
         newest = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("valid_from"), F.desc_nulls_first("valid_to"))) == 1
         rows = versions.withColumn("part", F.when(newest, "latest").otherwise("superseded"))
         self._publish(rows, F.lit(self.last_run_time()), full=True)
+        self.runs.drop_older()
 
 
 def model_history(tagged: DataFrame, history: DataFrame | None, as_of) -> DataFrame:

@@ -55,6 +55,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._own: set[int] = set()  # versions that this object wrote
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
@@ -102,8 +103,25 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._own.add(nxt)
         return self.current()
 
+    def drop_older(self) -> None:
+        """Delete every version before the newest, so that no replaced row stays in a file.
+
+        Only versions that this object wrote are deleted.  If others are left
+        over from earlier runs, it raises and names them, and deletes nothing.
+        """
+        newest = self.latest_version()
+        older = [int(n[len(_VERSION_PREFIX):]) for n in list_dirs(self.spark, self.path) if n.startswith(_VERSION_PREFIX)]
+        older = [v for v in older if newest is not None and v < newest]
+        foreign = [self.version_path(v) for v in older if v not in self._own]
+        if foreign:
+            raise RuntimeError(f"older versions from other runs still hold replaced rows: {', '.join(foreign)}")
+        for v in older:
+            fs, p = _fs(self.spark, self.version_path(v))
+            fs.delete(p, True)
+
 
 class AppendTable:
     """A table that only grows: each append is one Spark job, visible at its commit."""
