@@ -15,8 +15,7 @@ from starloom.operators.history import VERSION_COLUMNS, replayed_versions, snaps
 from starloom.plans.fact import tagged_observations
 from starloom.plans.staging import RAW_ORDER, stage_datasets_with_lineage, stage_models
 from starloom.plans.tagging import tag_models
-from starloom.session import work_dir
-from starloom.sources.store import VersionedTable, list_dirs, path_exists, rebalanced
+from starloom.sources.store import VersionedTable, path_exists
 
 HISTORY_KEY = "model_id"
 HISTORY_UPDATED_AT = "updated_at"
@@ -99,17 +98,18 @@ class HistoryStore:
         out = snapshot_rows(self._latest(recent), current, self.key, self.updated_at, when, self.tracked, present)
         self._publish(out, when, full=not recent or len(recent) >= self.RUNS_BETWEEN_FULL)
 
-    def run_each(self, observations: DataFrame, at: str) -> None:
-        """Apply one snapshot run for each time in ``at`` after the last run, all in one pass; keys never leave.
+    def run_each(self, observations: DataFrame, at: str, present: str | None = None) -> None:
+        """Apply one snapshot run for each time in ``at`` after the last run, in time order, all in one pass.
 
-        ``observations`` hold at most one row per key and time.  Without new ones, nothing is written.
+        ``observations`` hold at most one row per key and time; see
+        :func:`replayed_versions` for ``present``.  Without new ones, nothing is written.
         """
         done, recent = self.last_run_time(), self._since_full()
         new = observations if done is None else observations.where(F.col(at) > F.lit(done))
         newest = new.agg(F.max(at)).first()[0]
         if newest is None:
             return
-        rows = replayed_versions(self._latest(recent), new, self.key, self.updated_at, at, self.tracked)
+        rows = replayed_versions(self._latest(recent), new, self.key, self.updated_at, at, self.tracked, present)
         # The first run holds the whole state; later ones only keys with new observations.
         self._publish(rows, F.lit(newest), full=not recent)
 
@@ -152,24 +152,19 @@ def replay_history_by_load(store: HistoryStore, raw: DataFrame, loads: list[_dt.
     A model's staged row changes only when a load carries it: models with
     rows at load ``t`` either appear with their newest row (at or above
     the floor) or leave (below it); every other model keeps the staged row
-    it had, which cannot open or close a version.  So run ``t`` passes only
-    load ``t``'s models, flagged present or gone.
-
-    All loads after the store's last run are parsed and classified once, as
-    of their own times, into a shared table partitioned by load, and each run
-    reads one partition.  ``loads`` confines the replay to the span of its times.
+    it had, which cannot open or close a version.  So run ``t`` needs only
+    load ``t``'s models, flagged present or gone, and a model's runs need
+    only its own rows.  All loads after the store's last run are therefore
+    parsed and applied in one pass.  ``loads`` confines the replay to the
+    span of its times.
     """
-    done = store.last_run_time()
-    at = F.col("ingested_at")
-    pending = raw if done is None else raw.where(at > F.lit(done))
+    pending, done = raw, store.last_run_time()
+    if done is not None:  # reads later loads only
+        pending = pending.where(F.col("ingested_at") > F.lit(done))
     if loads:
-        pending = pending.where(at.between(F.lit(min(loads)), F.lit(max(loads))))
-    flagged = tagged_observations(pending).select(*TRACKED, (F.col("downloads_count") >= min_downloads).alias("present"), F.unix_micros(at).alias("load"))
-    staged = work_dir(store.spark, "model_observations")
-    rebalanced(flagged, ["load"]).write.partitionBy("load").parquet(staged)
-    for load in sorted(int(d.removeprefix("load=")) for d in list_dirs(store.spark, staged) if d.startswith("load=")):
-        rows = store.spark.read.schema(f"{TRACKED_SCHEMA}, present boolean").parquet(f"{staged}/load={load}")
-        store.run(rows, F.timestamp_micros(F.lit(load)), present="present")
+        pending = pending.where(F.col("ingested_at").between(F.lit(min(loads)), F.lit(max(loads))))
+    flagged = tagged_observations(pending).withColumn("present", F.col("downloads_count") >= min_downloads)
+    store.run_each(flagged, "ingested_at", "present")
     return store.read()
 
 

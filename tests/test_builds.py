@@ -70,13 +70,17 @@ def test_small_history_run_writes_only_changes(spark):
     assert history.where("valid_to is null and downloads_count = 900").count() == 5
 
 
-def test_one_pass_history_equals_the_replay(spark, data_dir):
+def test_one_pass_history_equals_a_snapshot_of_everything_at_each_load(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/odd/model_raw.parquet")
-    loads = [row[0] for row in raw.select("ingested_at").distinct().orderBy("ingested_at").limit(14).collect()]
-    some = raw.where(F.col("ingested_at") <= F.lit(loads[-1]))
+    loads = [row[0] for row in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()][::20]
+    some = raw.where(F.col("ingested_at").isin(loads)).cache()
+    store = HistoryStore(spark, work_dir(spark, "t_each"))
+    for load_time in loads:
+        snapshot_run(store, some.where(F.col("ingested_at") <= F.lit(load_time)), load_time)
+    each = store.read().select(*HISTORY_COLUMNS)
     replayed = replay_history_by_load(HistoryStore(spark, work_dir(spark, "t_replay")), some).select(*HISTORY_COLUMNS)
-    at_once = observed_history(tagged_observations(some))
-    assert replayed.exceptAll(at_once).count() == 0 and at_once.exceptAll(replayed).count() == 0
+    for at_once in (replayed, observed_history(tagged_observations(some))):
+        assert each.exceptAll(at_once).count() == 0 and at_once.exceptAll(each).count() == 0
 
 
 def test_dataset_history_continues_and_reruns_change_nothing(spark, data_dir):
