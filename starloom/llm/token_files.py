@@ -6,18 +6,18 @@ lets readers take stripes in parallel and skip those that cannot hold a wanted d
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import forget_unused
-
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -25,39 +25,73 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
     "compression": "zstd",
 }
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
+# How the tokenizer splits text into words, after lower-casing it.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for texts of Latin-1 characters only, whose letters and numbers can be listed.
+LATIN_SPLIT = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\\sa-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+LATIN = re.compile("[\x21-\x7e¡-ÿ]+")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(tokenizer_json: str) -> tuple:
-    """The tokenizer and the ids of pieces it has encoded: a Python worker keeps both from task to task."""
-    from tokenizers import Tokenizer
+class PieceIds(dict):
+    """Packed ids of pieces of text, found out when first asked for.
+
+    Most new pieces are known words with other punctuation around them. So a piece is split as the
+    tokenizer would, and only new words go through its merges. Pieces of other than Latin-1 characters,
+    whose normal forms need more care, are encoded whole.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.splits_alike = json.dumps(SPLIT) in tokenizer_json
+        self.words: dict[str, bytes] = {}
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    def __missing__(self, piece: str) -> bytes:
+        if self.splits_alike and LATIN.fullmatch(piece):
+            found = b"".join([self.words.get(word) or self._merge(word) for word in LATIN_SPLIT.findall(piece.lower())])
+        else:
+            found = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = found
+        return found
+
+    def _merge(self, word: str) -> bytes:
+        found = array("i", [token.id for token in self.merges.tokenize(self.as_bytes(word)[0][0])]).tobytes()
+        self.words[word] = found
+        return found
+
+    def forget(self) -> None:
+        """Start anew once many pieces or words are held."""
+        for held in (self, self.words):
+            if len(held) > REMEMBERED_PIECES:
+                held.clear()
+
+
+@lru_cache(maxsize=1)
+def _piece_ids(tokenizer_json: str) -> PieceIds:
+    """A Python worker keeps the ids of pieces from task to task."""
+    return PieceIds(tokenizer_json)
 
 
 def encode_with_tokenizer(text: Column | str, tokenizer_json: str, end_id: int) -> Column:
     """Ids of each text (null: empty) by a tokenizer definition, then `end_id`, as array<int>.
 
     The tokenizer must drop white space and never look across it. Then the text between two
-    spaces or line ends encodes on its own, and the pieces that are new in a batch of texts are encoded in one call.
+    spaces or line ends encodes on its own.
     """
 
     def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer, known = _tokenizer(tokenizer_json)
-        end = pack("<i", end_id)
+        known = _piece_ids(tokenizer_json)
+        end = array("i", [end_id]).tobytes()
         for batch in batches:
-            texts = [(value or "").replace("\n", " ").split(" ") for value in batch]
-            used = set().union(*texts)
-            forget_unused(known, used, REMEMBERED_PIECES)
-            new = list(used.difference(known))
-            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = found.ids
-                known[piece] = pack(f"<{len(ids)}i", *ids)
-            rows = [np.frombuffer(b"".join(map(known.__getitem__, pieces)) + end, "<i4") for pieces in texts]
+            known.forget()
+            pieces = [(value or "").replace("\n", " ").split(" ") for value in batch]
+            rows = [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, np.int32) for own in pieces]
             yield pd.Series(rows, index=batch.index, dtype=object)
 
     return F.pandas_udf(encode_batches, "array<int>")(text)

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -71,3 +72,18 @@ def test_token_files_of_an_empty_table(spark, documents, tmp_path):
     with open(WORDS_FILE, encoding="utf-8") as definition:
         token_files.write_token_files(documents([]), f"file://{tmp_path}/ids", definition.read(), end_id=2)
     assert token_files.token_positions(spark, f"file://{tmp_path}/ids").count() == 0
+
+
+def test_pieces_encode_as_the_tokenizer_does():
+    """Every single character below U+0250 and random mixtures, each as a text of its own."""
+    with open(WORDS_FILE, encoding="utf-8") as file:
+        definition = file.read()
+    whole, known = Tokenizer.from_str(definition), token_files.PieceIds(definition)
+    whole.encode_special_tokens = True
+    assert known.splits_alike
+    rng = random.Random(1)
+    letters = [chr(code) for code in range(1, 0x250)] + list("'''stdmrevl0123  eé́<|>") * 9
+    texts = [f"a{letter}b" for letter in letters] + ["".join(rng.choices(letters, k=9)) for _ in range(4000)] + ["<|endoftext|>", "IT'S", "we'Ll''s"]
+    for text in texts:
+        found = b"".join(known[piece] for piece in text.replace("\n", " ").split(" "))
+        assert np.frombuffer(found, np.int32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
