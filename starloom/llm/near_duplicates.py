@@ -3,9 +3,9 @@
 Texts with equal shingle sets collapse into one class first, so thousands of copies cost one
 signature. Classes that share a band meet one class of their group, the band's pivot. That settles most other
 pairs of the band: members linked to the pivot are in one group already. A member that is not
-linked to it can still be linked to others, and how many shingles two texts share follows from what
-they share with the pivot and from an index of the shingles that the pivot lacks. Only pairs that
-share enough are compared in full. Every link is confirmed on full shingle sets.
+linked to it can still be linked to others. Those that carry the same passage besides the pivot's text meet
+one of them first. For pairs that are still apart, an index of the shingles that the pivot lacks tells
+how many the two share at most. Only pairs that share enough are compared in full. Every link is confirmed on full shingle sets.
 
 The least similar linked pairs share a band with probability 1 - (1 - 0.8^5)^25 = 0.99995, others
 more. Signatures of tiny sets vary more, and would miss about one such pair in 3,000. Two linked sets
@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import work_dir
+
 SLOTS = 128
 BAND_ROWS = 5
 BANDS = SLOTS // BAND_ROWS
@@ -211,22 +213,42 @@ def _rarest_extras(around: DataFrame, to_pivot: DataFrame) -> DataFrame:
     return placed.where("place <= n - needed + 1").drop("place", "n")
 
 
-def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame) -> DataFrame:
-    """Pairs (a, b) around one pivot that may be linked although their groups, by links to pivots, differ.
+def _second_links(indexed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Texts around one pivot that share a shingle that it lacks, compared with one of them: (a, b, linked).
+
+    Many copies may carry the same passage besides the original's text. The one with fewest shingles
+    of its own stands for all that hold a shingle of the passage, so their number of comparisons grows with theirs.
+    """
+    central = F.min(F.struct("others", "id"))["id"].alias("second")
+    seconds = indexed.groupBy("pivot", "shingle").agg(central, F.max("stray").alias("open")).where("open")
+    pairs = indexed.join(seconds, ["pivot", "shingle"]).where("id != second")
+    return _compared(pairs.select(F.col("id").alias("a"), F.col("second").alias("b")).distinct(), sets).select("a", "b", "linked").where("linked").checkpoint()
+
+
+def _regrouped(indexed: DataFrame, seconds: DataFrame) -> DataFrame:
+    """`indexed` with strays in the group of a text that `seconds` links them to. A group never spans unlinked texts."""
+    groups = indexed.groupBy("id").agg(F.min(F.struct("stray", "component")).alias("own"))
+    links = seconds.join(groups.withColumnRenamed("id", "a"), "a").groupBy("b").agg(F.min("own").alias("theirs"))
+    led = links.join(groups.withColumnRenamed("id", "b"), "b").select("b", F.least("own", "theirs")["component"].alias("joined"))
+    moved = seconds.join(led, "b").select(F.col("a").alias("id"), "joined").union(led.select("b", "joined")).groupBy("id").agg(F.min("joined").alias("joined"))
+    return indexed.join(moved, "id", "left").withColumn("component", F.when(F.col("stray"), F.coalesce("joined", "component")).otherwise(F.col("component"))).drop("joined")
+
+
+def _other_links(members: DataFrame, to_pivot: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) around one pivot between texts that links to pivots leave apart; enough of them to join their groups.
 
-    One of the two is a stray: the pivot's group did not take it. Of the pivot's shingles two texts
+    One of the two is a stray: it isn't linked to the pivot. Of the pivot's shingles two texts
     share at most as many as the one that has fewer of them. Of other shingles they share what an
     index by pivot and shingle finds: nothing for most pairs, as copies are edited independently.
     """
-    placed = (
+    # Groups are named by one linked pivot: all that matters is that texts of one group are linked.
+    first = to_pivot.where("linked").groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
+    marked = (
         members.where("id != pivot")
-        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("common").alias("central")), ["id", "pivot"])
+        .join(to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("common").alias("central"), F.size("extra").alias("others"), (~F.col("linked")).alias("stray")), ["id", "pivot"])
         .join(first, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    pivot_groups = first.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
-    stray = F.col("component") != F.coalesce("pivot_component", "pivot")
-    marked = placed.join(pivot_groups, "pivot", "left").withColumn("stray", stray).drop("pivot_component")
     # A band needs a stray and another member besides the pivot.
     open_bands = marked.groupBy("band").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("band")
     candidates = marked.join(open_bands, "band").checkpoint()
@@ -234,11 +256,12 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame)
     apart = (F.col("s.component") != F.col("m.component")) & (~F.col("m.stray") | (F.col("s.id") < F.col("m.id")))
     central = F.least("s.central", "m.central")
     pair = [F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")]
-    strays = candidates.where("stray")
-    by_central = strays.alias("s").join(candidates.alias("m"), F.col("s.band") == F.col("m.band")).where(
+    by_central = candidates.where("stray").alias("s").join(candidates.alias("m"), F.col("s.band") == F.col("m.band")).where(
         apart & _reaches(central, F.col("s.n_shingles") + F.col("m.n_shingles"))
     )
-    indexed = _rarest_extras(candidates.drop("band").distinct(), to_pivot).checkpoint()
+    held = _rarest_extras(candidates.drop("band").distinct(), to_pivot).checkpoint()
+    seconds = _second_links(held, sets)
+    indexed = _regrouped(held, seconds).checkpoint()
     sharing = (
         indexed.where("stray").alias("s")
         .join(indexed.alias("m"), (F.col("s.pivot") == F.col("m.pivot")) & (F.col("s.shingle") == F.col("m.shingle")))
@@ -248,7 +271,8 @@ def _left_to_compare(members: DataFrame, to_pivot: DataFrame, first: DataFrame)
     )
     # Beyond the indexed shingles of both, fewer than the needed number can be shared.
     by_others = sharing.where(_reaches(F.col("central") + F.col("found") + F.col("needed") - 1, F.col("sizes")))
-    return by_central.select(*pair).union(by_others.select("a", "b")).distinct()
+    rest = by_central.select(*pair).union(by_others.select("a", "b")).distinct()
+    return seconds.select("a", "b").union(_compared(rest, sets).where("linked").select("a", "b"))
 
 
 def _tiny_pairs(unique: DataFrame) -> DataFrame:
@@ -271,14 +295,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     unique = described.where("n_shingles > 0").join(classes, ["high", "low"]).where("doc_id = class")
     members = _with_pivots(unique.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))).checkpoint()
     tiny = _tiny_pairs(unique).checkpoint()
-    wanted = members.select(F.col("id").alias("doc_id")).union(tiny.select("a")).union(tiny.select("b")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), _shingles("text", shingle_words).alias("shingles")).checkpoint()
+    # Stored, so that Spark knows how few these are and can pick their texts without shuffling all others.
+    wanted_path = work_dir(docs.sparkSession, "compared-documents")
+    members.select(F.col("id").alias("doc_id")).union(tiny.select("a")).union(tiny.select("b")).distinct().write.parquet(wanted_path)
+    sets = docs.join(docs.sparkSession.read.schema("doc_id long").parquet(wanted_path), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), _shingles("text", shingle_words).alias("shingles")).checkpoint()
 
     to_pivot = _compared(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
-    first = smallest_reachable(to_pivot.where("linked"))
-    rest = _left_to_compare(members, to_pivot, first)
-    links = to_pivot.where("linked").select("a", "b").union(_compared(rest.union(tiny).distinct(), sets).where("linked").select("a", "b"))
-    components = smallest_reachable(links)
+    links = to_pivot.where("linked").select("a", "b").union(_other_links(members, to_pivot, sets))
+    components = smallest_reachable(links.union(_compared(tiny, sets).where("linked").select("a", "b")))
 
     grouped = described.join(classes, ["high", "low"], "left").join(components, F.col("class") == F.col("id"), "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")).otherwise(F.col("doc_id"))

@@ -33,7 +33,9 @@ PRIOR_BOUND = 0.05
 
 
 def _bin(formula: str) -> Column:
-    return F.coalesce(F.least(F.lit(BINS - 1), F.floor(F.expr(formula) * BINS)), F.lit(0)).cast("int")
+    """Bin of a share; null for a text without words. `least` alone would skip the null and give the last bin."""
+    share = F.expr(formula)
+    return F.when(share.isNotNull(), F.least(F.lit(BINS - 1), F.floor(share * BINS))).cast("int")
 
 
 def learn_evidence(binned: DataFrame, labels: DataFrame) -> tuple[float, dict[str, list[float]]]:
@@ -44,7 +46,7 @@ def learn_evidence(binned: DataFrame, labels: DataFrame) -> tuple[float, dict[st
     """
     labelled = binned.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
     pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("bin")) for name in EVIDENCE]))
-    counted = labelled.select("quality", pairs.alias("at")).groupBy("at.feature", "at.bin", "quality").agg(F.count("*").alias("n"))
+    counted = labelled.select("quality", pairs.alias("at")).where("at.bin is not null").groupBy("at.feature", "at.bin", "quality").agg(F.count("*").alias("n"))
     return _log_ratios({(row.feature, row.bin, row.quality): row.n for row in counted.collect()})
 
 
@@ -95,7 +97,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     statistics = text_statistics(docs.select("doc_id", "text", F.col(section).alias("lang"), F.col(site).alias("source")))
     binned = statistics.select("doc_id", "source", "lang", *[_bin(formula).alias(name) for name, formula in EVIDENCE.items()]).checkpoint()
     prior, ratios = learn_evidence(binned, labels)
-    evidence = sum((F.get(F.array(*map(F.lit, ratios[name])), F.col(name)) for name in EVIDENCE), F.lit(0.0))
+    evidence = sum((F.coalesce(F.get(F.array(*map(F.lit, ratios[name])), F.col(name)), F.lit(0.0)) for name in EVIDENCE), F.lit(0.0))
     judged = binned.select("doc_id", "source", "lang", evidence.alias("evidence"))
     sections = judged.groupBy("source", "lang").agg(F.count("*").alias("n"), F.sum(_probability(F.col("evidence") + prior)).alias("good")).checkpoint()
     overall = sections.agg((F.sum("good") / F.sum("n")).alias("overall"))

@@ -25,7 +25,7 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
     "compression": "zstd",
 }
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 # How the tokenizer splits text into words, after lower-casing it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same for texts of Latin-1 characters only, whose letters and numbers can be listed.
@@ -60,7 +60,9 @@ class PieceIds(dict):
         return found
 
     def _merge(self, word: str) -> bytes:
-        found = array("i", [token.id for token in self.merges.tokenize(self.as_bytes(word)[0][0])]).tobytes()
+        # Visible ASCII characters stand for their own bytes.
+        spelled = word if word.isascii() else self.as_bytes(word)[0][0]
+        found = array("i", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
         self.words[word] = found
         return found
 

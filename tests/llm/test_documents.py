@@ -276,6 +276,9 @@ def test_quality_classifier_learns_junk_from_a_few_labels(spark, documents):
     assert {row.doc_id for row in got if not row.kept} == bad
     odd = quality.classify_quality(documents(ODD_ROWS), labels).collect()
     assert len(odd) == len(ODD_ROWS) and all(row.quality is not None for row in odd)
+    # Texts without words say nothing themselves and stand as their section does.
+    wordless = quality.classify_quality(documents(rows + [(9_000 + at, text) for at, text in enumerate([None, "", " \n"])]), labels).where("doc_id >= 9000").collect()
+    assert all(row.evidence == 0 and row.kept and abs(row.quality - row.section_quality) < 1e-9 for row in wordless)
     assert all(row.kept for row in quality.classify_quality(documents(rows), labels.limit(0)).collect())
     assert quality.classify_quality(documents([]), labels).count() == 0
 
