@@ -101,7 +101,8 @@ def identify(text: Column | str, sample: dict[str, str]) -> Column:
             found, scores = [], []
             for value in batch:
                 total = np.zeros(len(languages))
-                words = words_of((value or "").lower()) if languages else []
+                # Signs such as ½ are word characters, but no letters.
+                words = words_of(value.lower()) if languages and value and any(map(str.isalpha, value)) else []
                 for start in range(0, len(words), REMEMBERED_WORDS // 2):
                     part = words[start : start + REMEMBERED_WORDS // 2]
                     new = {word for word in part if word not in places}

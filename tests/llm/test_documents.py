@@ -307,8 +307,8 @@ def test_languages_of_held_out_documents(documents):
     for at in range(200):
         name = "aa" if at % 2 else "bb"
         rows.append((at, " ".join("".join(rng.choices(syllables[name], k=rng.randrange(2, 5))) for _ in range(30)), name, "s"))
-    got = {row.doc_id: row for row in language.predict_held_out(documents([*rows, (900, None), (901, "12 !"), (902, "")])).collect()}
+    got = {row.doc_id: row for row in language.predict_held_out(documents([*rows, (900, None), (901, "12 !"), (902, ""), (903, "½ ² _")])).collect()}
     assert all(got[doc_id].lang_pred == name for doc_id, _, name, _ in rows) and any(row.held_out for row in got.values())
-    assert [got[doc_id].lang_pred for doc_id in (900, 901, 902)] == ["und"] * 3
+    assert [got[doc_id].lang_pred for doc_id in (900, 901, 902, 903)] == ["und"] * 4
     assert language.predict_held_out(documents([])).count() == 0
     assert {row.lang_pred for row in language.predict_held_out(documents([(1, "text", None, "s")])).collect()} == {"und"}
