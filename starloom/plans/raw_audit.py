@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json import ABSENT, INTEGER, JSON_NULL, field, field_kind, field_text, parse
 from starloom.functions.time import hours_between, parse_naive_utc, parse_timestamp
+from starloom.operators.ordered import with_previous
 from starloom.plans.staging import RAW_ORDER, keyed_model_rows, latest_model_rows
 
 
@@ -102,27 +103,20 @@ def model_lifecycle(raw: DataFrame) -> DataFrame:
 def extract_churn(raw: DataFrame) -> DataFrame:
     """Per load: models in it, and how many are new, gone or kept versus the previous load.
 
-    Loads are numbered once (their count follows the calendar, so the
-    numbering table is small; adaptive execution broadcasts it from its
-    measured size, with no extra pass to count it); then each model's
-    previous appearance is found with a window partitioned by model, so no
-    load's set is ever gathered in one place.
+    Each load learns the time of the load before it.  A model is kept when
+    that is also the model's own previous appearance, found with a window
+    partitioned by model, so no load's set is ever gathered in one place.
     """
     pairs = keyed_model_rows(raw).select("model_id", "ingested_at").distinct()
-    loads = raw.select("ingested_at").distinct()
-    numbered = loads.withColumn("idx", F.row_number().over(Window.orderBy("ingested_at")))
-    indexed = pairs.join(numbered, "ingested_at")
-    w = Window.partitionBy("model_id").orderBy("idx")
-    flagged = indexed.withColumn("kept", (F.lag("idx").over(w) == F.col("idx") - 1).cast("int"))
-    per_load = (flagged.groupBy("idx")
-                .agg(F.count(F.lit(1)).alias("models"), F.coalesce(F.sum("kept"), F.lit(0)).alias("kept_models")))
-    full = numbered.join(per_load, "idx", "left").fillna(0, ["models", "kept_models"])
-    prev = F.lag("models").over(Window.orderBy("idx"))
-    return full.select(
-        "ingested_at", F.col("models").cast("long").alias("models"),
-        (F.col("models") - F.col("kept_models")).cast("long").alias("new_models"),
-        F.coalesce(prev - F.col("kept_models"), F.lit(0)).cast("long").alias("gone_models"),
-        F.col("kept_models").cast("long").alias("kept_models"))
+    loads = with_previous(raw.select("ingested_at").distinct(), "ingested_at", "previous")
+    appeared = F.lag("ingested_at").over(Window.partitionBy("model_id").orderBy("ingested_at"))
+    kept = pairs.join(loads, "ingested_at").withColumn("kept", appeared == F.col("previous"))
+    counts = kept.groupBy("ingested_at").agg(F.count("*").alias("models"), F.count_if("kept").alias("kept_models"))
+    full = loads.join(counts, "ingested_at", "left").fillna(0, ["models", "kept_models"])
+    earlier = counts.select(F.col("ingested_at").alias("previous"), F.col("models").alias("previous_models"))
+    return full.join(earlier, "previous", "left").select(
+        "ingested_at", "models", (F.col("models") - F.col("kept_models")).alias("new_models"),
+        (F.coalesce("previous_models", F.lit(0)) - F.col("kept_models")).alias("gone_models"), "kept_models")
 
 
 def clean_author_names(raw: DataFrame) -> DataFrame:

@@ -180,3 +180,45 @@ def test_group_summary_lookups_and_closing(spark):
     now = spark.createDataFrame([("a",)], "model_id string")
     closed = {r.model_id: r.valid_to for r in close_deleted(hist, now, "model_id", utc_literal("2024-02-01T00:00:00Z")).collect()}
     assert closed == {"a": None, "b": T(2024, 2, 1), "c": T(2024, 1, 1)}
+
+
+def test_previous_value_crosses_ranges(spark):
+    from starloom.operators.ordered import with_previous
+
+    values = [n * n for n in range(500)]
+    rows = spark.createDataFrame([(v, f"r{v}") for v in reversed(values)] + [(None, "none")], "at long, label string")
+    got = {r.at: (r.before, r.label) for r in with_previous(rows.repartition(5), "at", "before").collect()}
+    assert got == {v: (earlier, f"r{v}") for earlier, v in zip([None, *values], values)}
+    assert with_previous(rows.where("false"), "at", "before").count() == 0
+
+
+def test_churn_of_hand_worked_loads(spark):
+    """Made-up loads: a second load without a and with c, then one row without a model id, then c again."""
+    import datetime as dt
+
+    from starloom.plans.raw_audit import extract_churn
+
+    loads = [["a", "b", "b"], ["b", "c"], [None], ["c"]]
+    rows = [('{"modelId": "%s"}' % model if model else "{}", dt.datetime(2024, 1, 1 + day), "f") for day, load in enumerate(loads) for model in load]
+    raw = spark.createDataFrame(rows, "raw_data string, ingested_at timestamp, source_file string")
+    got = [tuple(r)[1:] for r in extract_churn(raw).orderBy("ingested_at").collect()]
+    assert got == [(2, 2, 0, 0), (2, 1, 1, 1), (0, 0, 2, 0), (1, 1, 0, 0)]
+
+
+def test_only_new_files_are_loaded_also_from_nested_folders(spark, tmp_path):
+    from starloom.sources.raw import load_new_files
+
+    def land(name, text):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    land("bronze/day=1/a.json", '{"n": 1}\n')
+    land("bronze/day=2/b.json", '{"n": 2}\n\n{"n": 3}\n')
+    first = load_new_files(spark, f"{tmp_path}/bronze", None, "2024-01-03T00:00:00Z", str(tmp_path)).checkpoint()
+    assert first.count() == 3
+    land("bronze/day=2/c.json", '{"n": 4}\n')
+    land("bronze/top.json", '{"n": 5}\n')
+    land("bronze/day=2/notes.txt", "no record")
+    second = load_new_files(spark, f"{tmp_path}/bronze", first, "2024-01-04T00:00:00Z", str(tmp_path))
+    assert sorted((r.source_file, r.raw_data) for r in second.collect()) == [("bronze/day=2/c.json", '{"n": 4}'), ("bronze/top.json", '{"n": 5}')]
+    assert load_new_files(spark, f"{tmp_path}/bronze", first.union(second), "2024-01-05T00:00:00Z", str(tmp_path)).count() == 0
