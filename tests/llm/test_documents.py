@@ -299,6 +299,26 @@ def test_phrases_are_the_longest_substrings():
         assert language.count_phrases(text, language.suffix_automaton(sample)) == phrases
 
 
+def test_texts_parsed_side_by_side_equal_one_after_another():
+    rng = random.Random(6)
+    samples = [bytes(rng.choices(b"abcd ", k=300)), "é à b ".encode() * 9]
+    texts = [b"", b"zz", "é à bé".encode(), *(bytes(rng.choices(b"abcdz ", k=rng.randrange(3_000))) for _ in range(20))]
+    automata = [language.suffix_automaton(sample) for sample in samples]
+    parts = [[text[at : at + language.PART_BYTES] for at in range(0, len(text), language.PART_BYTES)] for text in texts]
+    expected = [[sum(language.count_phrases(part, automaton) for part in own) for automaton in automata] for own in parts]
+    assert language.Parser(samples).count(texts).tolist() == expected
+
+
+def test_a_language_with_little_labelled_text_is_found(documents):
+    """Made-up languages of the same letters; one has three short labelled texts only."""
+    rng = random.Random(5)
+    syllables = {"aa": ["ko", "ri", "ta", "mu"], "bb": ["ok", "ir", "at", "um", "kt"]}
+    text = lambda name: " ".join("".join(rng.choices(syllables[name], k=3)) for _ in range(40))
+    rows = [(at, text("aa"), "aa", "s") for at in range(300)] + [(1_000 + at, text("bb"), "bb" if at < 9 else None, "s") for at in range(100)]
+    got = {row.doc_id: row.lang_pred for row in language.predict_held_out(documents(rows)).collect()}
+    assert all(got[doc_id] == ("aa" if doc_id < 1_000 else "bb") for doc_id, *_ in rows)
+
+
 def test_languages_of_held_out_documents(documents):
     """Two made-up languages that share letters but not syllables."""
     rng = random.Random(4)
