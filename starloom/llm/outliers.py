@@ -61,16 +61,17 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return bind(F.sort_array(F.transform(bind(F.sort_array(placed), repeated), lambda window: window["at"])), covered)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, a null one counting as empty, beside its lang and source."""
+def text_statistics(docs: DataFrame, *also: str) -> DataFrame:
+    """Counts over each whole text, a null one counting as empty, beside its lang, source and the columns `also`."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_replace(line, SPACES, "") != "")
     return (
-        docs.select("doc_id", "lang", "source", text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
+        docs.select("doc_id", "lang", "source", *also, text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
         .select(
             "doc_id",
             "lang",
             "source",
+            *also,
             F.size("words").cast("long").alias("n_words"),
             F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),

@@ -1,7 +1,8 @@
 """Document quality by hierarchical empirical Bayes.
 
 A document's own evidence is a log likelihood ratio learned from labelled documents: how its
-capitals, symbols, table bars and repeats fall into bins, for good and for bad texts. Its site and
+words, capitals, symbols and repeats fall into bins, for good and for bad texts. Words speak through
+how much more often good texts hold them than bad ones. Its site and
 the section of the site add a prior: the share of good documents there, judged over all documents,
 labelled or not. Each site's share is shrunk towards the whole table's and each section's towards
 its site's, the more the fewer documents it has and the less such shares differ at all.
@@ -14,16 +15,20 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.expressions import words_of
 from starloom.llm.outliers import text_statistics
 
-# What the evidence looks at, as shares that are near 0 for ordinary prose.
+# What the evidence looks at, as shares. All but the first are near 0 for ordinary prose.
 EVIDENCE = {
+    "words": "word_share",
     "capitals": "n_capitals / nullif(word_chars, 0)",
     "symbols": "n_symbols / nullif(n_words, 0)",
     "repeats": "n_repeat_words / nullif(n_words, 0)",
     "repeated_lines": "n_dup_lines / nullif(n_words, 0) * 20",
 }
 BINS = 8
+# Words are counted by hash, in this many groups.
+WORD_GROUPS = 4096
 # Added to the labelled count of each bin and class, so that a bin no label reaches is neutral.
 SMOOTHING = 1.0
 # Limits on the weight of a prior, in documents.
@@ -38,30 +43,65 @@ def _bin(formula: str) -> Column:
     return F.when(share.isNotNull(), F.least(F.lit(BINS - 1), F.floor(share * BINS))).cast("int")
 
 
+def _word_groups(text: Column) -> Column:
+    return F.transform(words_of(text), lambda word: F.pmod(F.xxhash64(F.lower(word)), F.lit(WORD_GROUPS)).cast("int"))
+
+
+def _teaches_words(doc_id: Column | str) -> Column:
+    """Half of the labelled documents teach words; the others tell what words are worth, as on unseen texts."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("words")), F.lit(2)) == 0
+
+
+def learn_words(docs: DataFrame, labels: DataFrame) -> list[float]:
+    """For each group of words, the log ratio of the shares of good and of bad documents that hold one of them.
+
+    One number per group and class reaches the driver.
+    """
+    teachers = labels.where("quality in (0, 1)").where(_teaches_words("doc_id")).select("doc_id", "quality")
+    held = docs.select("doc_id", "text").join(teachers, "doc_id").select("quality", F.explode(F.array_append(F.array_distinct(_word_groups(F.col("text"))), -1)).alias("group"))
+    counts = {(row.group, row.quality): row.n for row in held.groupBy("group", "quality").agg(F.count("*").alias("n")).collect()}
+
+    def share(group: int, quality: int) -> float:  # group -1 stands for every document
+        return (counts.get((group, quality), 0) + SMOOTHING) / (counts.get((-1, quality), 0) + 2 * SMOOTHING)
+
+    return [log(share(group, 1) / share(group, 0)) for group in range(WORD_GROUPS)]
+
+
+def word_share(text: Column, ratios: list[float]) -> Column:
+    """Above 0.5 where a text's words are more common in good documents; null without words.
+
+    Ratios add up over words and are set against the root of their number, by which chance alone grows.
+    """
+    known = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
+    score = F.aggregate(
+        _word_groups(text), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
+        lambda all_, group: F.struct((all_["sum"] + F.get(known, group)).alias("sum"), (all_["n"] + 1).alias("n")),
+        lambda all_: all_["sum"] / F.sqrt(F.nullif(all_["n"], F.lit(0))))
+    return _probability(score)
+
+
 def learn_evidence(binned: DataFrame, labels: DataFrame) -> tuple[float, dict[str, list[float]]]:
     """Log odds of a good document, and per feature the log likelihood ratio of each bin.
 
     `labels` has doc_id and quality (1 good, 0 bad, null ignored). Counts are aggregates over all
     labelled documents; one number per class, feature and bin reaches the driver.
     """
-    labelled = binned.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    unseen = binned.withColumn("words", F.when(~_teaches_words("doc_id"), F.col("words")))
+    labelled = unseen.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
     pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("bin")) for name in EVIDENCE]))
     counted = labelled.select("quality", pairs.alias("at")).where("at.bin is not null").groupBy("at.feature", "at.bin", "quality").agg(F.count("*").alias("n"))
     return _log_ratios({(row.feature, row.bin, row.quality): row.n for row in counted.collect()})
 
 
 def _log_ratios(counts: dict[tuple[str, int, int], int]) -> tuple[float, dict[str, list[float]]]:
-    first = next(iter(EVIDENCE))
-    good, bad = (sum(counts.get((first, at, quality), 0) for at in range(BINS)) + SMOOTHING for quality in (1, 0))
-    ratios = {
-        name: [
-            log((counts.get((name, at, 1), 0) + SMOOTHING) / (good + BINS * SMOOTHING))
-            - log((counts.get((name, at, 0), 0) + SMOOTHING) / (bad + BINS * SMOOTHING))
-            for at in range(BINS)
-        ]
-        for name in EVIDENCE
-    }
-    return log(good / bad), ratios
+    def total(name: str, quality: int) -> float:
+        return sum(counts.get((name, at, quality), 0) for at in range(BINS)) + SMOOTHING
+
+    def likelihood(name: str, at: int, quality: int) -> float:
+        return (counts.get((name, at, quality), 0) + SMOOTHING) / (total(name, quality) + BINS * SMOOTHING)
+
+    ratios = {name: [log(likelihood(name, at, 1) / likelihood(name, at, 0)) for at in range(BINS)] for name in EVIDENCE}
+    return log(total("symbols", 1) / total("symbols", 0)), ratios
 
 
 def _probability(log_odds: Column) -> Column:
@@ -94,7 +134,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     sections are groups of their own. A text without words has no evidence of its own and follows
     its section. Without labels every document is as likely good as bad, and kept.
     """
-    statistics = text_statistics(docs.select("doc_id", "text", F.col(section).alias("lang"), F.col(site).alias("source")))
+    share = word_share(F.col("text"), learn_words(docs, labels))
+    read = docs.select("doc_id", "text", F.col(section).alias("lang"), F.col(site).alias("source"), share.alias("word_share"))
+    statistics = text_statistics(read, "word_share")
     binned = statistics.select("doc_id", "source", "lang", *[_bin(formula).alias(name) for name, formula in EVIDENCE.items()]).checkpoint()
     prior, ratios = learn_evidence(binned, labels)
     evidence = sum((F.coalesce(F.get(F.array(*map(F.lit, ratios[name])), F.col(name)), F.lit(0.0)) for name in EVIDENCE), F.lit(0.0))

@@ -283,6 +283,16 @@ def test_quality_classifier_learns_junk_from_a_few_labels(spark, documents):
     assert quality.classify_quality(documents([]), labels).count() == 0
 
 
+def test_quality_classifier_tells_texts_apart_by_their_words(spark, documents):
+    """Made-up good and bad texts of one shape, which differ in a fifth of their words only; a third has labels."""
+    rng = random.Random(12)
+    text = lambda kind: " ".join(f"{kind if rng.random() < 0.2 else 'w'}{rng.randrange(300)}" for _ in range(120))
+    rows = [(at, text("g" if at % 2 else "b")) for at in range(600)]
+    labels = spark.createDataFrame([(at, at % 2) for at in range(200)], "doc_id long, quality int")
+    got = quality.classify_quality(documents(rows), labels).where("doc_id >= 200").collect()
+    assert len(got) == 400 and sum(row.kept == bool(row.doc_id % 2) for row in got) >= 396
+
+
 # --- language
 
 def test_phrases_are_the_longest_substrings():
