@@ -2,11 +2,13 @@
 
 A small tree builder closes what HTML lets authors leave open, then the tree is rendered: hidden
 elements are skipped, blocks stand on lines of their own with a blank line around paragraphs,
-list items carry markers, and table cells are padded to columns.
+list items carry markers, and table cells are padded to columns. A table whose cells hold
+paragraphs or lists lays out a page, so its cells are stacked like other blocks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -112,17 +114,24 @@ class TreeBuilder(HTMLParser):
 
 
 class Layout:
-    """Collects words and breaks; white space collapses, and the widest of adjacent breaks counts."""
+    """Collects words and breaks; white space collapses, and the widest of adjacent breaks counts.
+
+    After a list marker, breaks are ignored until the item's first words. `stacked` tells whether
+    the content needs lines of its own.
+    """
 
     def __init__(self):
         self.parts: list[str] = []
         self.breaks, self.gap = 0, False
+        self.marked = self.stacked = False
 
     def add(self, text: str, verbatim: bool = False) -> None:
         words = text if verbatim else " ".join(text.split())
         if not words:
             self.gap |= bool(text)
             return
+        self.stacked |= bool(self.parts) and self.breaks > 1
+        self.marked = False
         if self.parts and self.breaks:
             self.parts.append("\n" * self.breaks)
         elif self.parts and (self.gap or text[0].isspace()) and not verbatim:
@@ -131,26 +140,44 @@ class Layout:
         self.breaks, self.gap = 0, text[-1].isspace() and not verbatim
 
     def end_line(self, lines: int) -> None:
-        self.breaks, self.gap = max(self.breaks, lines), False
+        if not self.marked:
+            self.breaks, self.gap = max(self.breaks, lines), False
 
     def text(self) -> str:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells padded to columns; line breaks inside a cell become spaces."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths: list[int] = []
+def _aligned(rows: list[list[tuple[str, int]]]) -> str:
+    """Rows of cells (text, columns that it spans) padded to columns; line breaks inside a cell become spaces."""
+    placed = []
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for at, cell in enumerate(row[:-1]):
-            widths[at] = max(widths[at], len(cell))
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row))
+        at, cells = 0, []
+        for text, span in row:
+            cells.append((at, at + span, " ".join(text.split())))
+            at += span
+        placed.append(cells)
+    widths = [0] * max((cells[-1][1] for cells in placed if cells), default=0)
+    begun = {first for cells in placed for first, *_ in cells}
+
+    def width(first: int, end: int) -> int:
+        return sum(widths[first:end]) + 2 * sum(at in begun for at in range(first + 1, end))
+
+    # Narrow cells first: one that spans columns widens its last one only where they are too narrow for it.
+    for first, end, text in sorted((cell for cells in placed for cell in cells[:-1]), key=lambda cell: cell[1] - cell[0]):
+        widths[end - 1] += max(0, len(text) - width(first, end))
+    return "\n".join("  ".join(text.ljust(width(first, end)) for first, end, text in cells).rstrip() for cells in placed if any(text for *_, text in cells))
+
+
+def _span(cell: Element) -> int:
+    """Columns that a cell spans, within the limits that HTML sets."""
+    given = re.match(r"\s*(\d{1,9})", cell.attributes.get("colspan") or "", re.ASCII)
+    return min(max(int(given[1]), 1), 1000) if given else 1
 
 
 def render(root: Element) -> str:
     """Visible text below `root`. The walk keeps its own stack, so depth is no limit."""
     page = Layout()
+    # A table is its rows, and for each cell whether it is stacked.
     layouts, tables, lists = [page], [], []
     stack: list[tuple[Element | str, bool]] = [(root, False)]
     preformatted = 0
@@ -169,6 +196,8 @@ def render(root: Element) -> str:
                 continue
             if tag == "img" and node.attributes.get("alt"):
                 layout.add(f" {node.attributes['alt']} ")
+            if tag in ("li", "table", "pre"):
+                layout.marked = False
             if tag in SPACED or tag in LINES:
                 layout.end_line(2 if tag in SPACED and not (tag in ("ul", "ol") and lists) else 1)
             if tag in ("ul", "ol"):
@@ -177,11 +206,11 @@ def render(root: Element) -> str:
                 numbered = lists[-1] if lists else [False, 0]
                 numbered[1] += 1
                 layout.add("  " * (len(lists) - 1) + (f"{numbered[1]}." if numbered[0] else "-"), verbatim=True)
-                layout.gap = True
+                layout.gap = layout.marked = layout.stacked = True
             elif tag == "table":
-                tables.append([])
+                tables.append(([], []))
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1][0].append([])
             elif tag in ("td", "th") and tables:
                 layouts.append(Layout())
             preformatted += tag in ("pre", "textarea")
@@ -190,27 +219,39 @@ def render(root: Element) -> str:
             continue
         preformatted -= tag in ("pre", "textarea")
         if tag in ("td", "th") and tables:
-            cell = layouts.pop().text()
-            if not tables[-1]:
-                tables[-1].append([])
-            tables[-1][-1].append(cell)
+            cell, (rows, stacked) = layouts.pop(), tables[-1]
+            if not rows:
+                rows.append([])
+            rows[-1].append((cell.text(), _span(node)))
+            stacked.append(cell.stacked)
             continue
+        if tag == "li":
+            layout.marked = False
         if tag in ("ul", "ol"):
             lists.pop()
-        elif tag == "table" and (grid := _aligned(tables.pop())):
-            layout.end_line(1)
-            layout.add(grid, verbatim=True)
+        elif tag == "table":
+            rows, stacked = tables.pop()
+            blocks = [text for row in rows for text, _ in row if text]
+            if grid := "\n\n".join(blocks) if any(stacked) else _aligned(rows):
+                layout.end_line(1)
+                layout.add(grid, verbatim=True)
+                layout.stacked |= "\n" in grid
         if tag in SPACED or tag in LINES:
             layout.end_line(2 if tag in SPACED and not (tag in ("ul", "ol") and lists) else 1)
     return page.text()
 
 
 def page_text(html: str | None) -> str | None:
-    """Visible text of one page; null stays null, and a page without visible text gives an empty one."""
+    """Visible text of one page; null stays null, and a page without visible text gives an empty one.
+
+    A tag that the page's end cuts off is not shown.
+    """
     if html is None:
         return None
     builder = TreeBuilder()
     builder.feed(html)
+    if re.match("</?[a-zA-Z]", builder.rawdata):
+        builder.rawdata = ""
     builder.close()
     return render(builder.root)
 

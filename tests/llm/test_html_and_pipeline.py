@@ -29,10 +29,39 @@ def test_text_after_self_closed_drawings_and_formulas_stays():
     assert page_text("<p>a <svg/>b <math />c <svg><svg/><path/>no</svg>d</p>") == "a b c d"
 
 
+def test_list_items_keep_their_marker_beside_their_first_block():
+    pages = {
+        "<ul><li><p>one</p><p>more</p></li><li><div>two</div></li></ul>end": "- one\n\nmore\n\n- two\n\nend",
+        "<ol><li><ul><li>a</ul><li></li><li><pre>x  y</pre></ol>": "1.\n  - a\n2.\n3.\n\nx  y",
+    }
+    assert {page: page_text(page) for page in pages} == pages
+
+
+def test_tables_that_lay_out_a_page_are_stacked():
+    page = """<table><tr><td><ul><li>Home<li>News</ul></td><td><h1>Title</h1><p>First.</p><p>Second.</p>
+    <table><tr><th>n<th>of<tr><td>10<td>b</table></td></tr><tr><td></td><td>Foot</td></tr></table>"""
+    assert page_text(page) == "- Home\n- News\n\nTitle\n\nFirst.\n\nSecond.\n\nn   of\n10  b\n\nFoot"
+    assert page_text("<table><tr><td>a<br>b<td>c<tr><td><p>d</p><td>e</table>") == "a b  c\nd    e"
+
+
+def test_cells_that_span_columns():
+    page = "<table><tr><td colspan=2>wide<td>z<tr><td>a<td>b<td>c<tr><td colspan='2'>much wider<td>d<tr><td colspan=0>x<td colspan=no>y</table>"
+    assert page_text(page) == "wide        z\na  b        c\nmuch wider  d\nx  y"
+    assert page_text("<table><tr><td colspan=1000>a<td>b<tr><td>cc</table>") == "a  b\ncc"
+
+
+def test_unfinished_tags_are_not_shown():
+    assert [page_text(page) for page in ("a<b", "a</p", "a < b", "a <", "<p>a<p class='x")] == ["a", "a", "a < b", "a <", "a"]
+
+
+def test_no_pages(spark):
+    assert spark.createDataFrame([], "html string").select(extract_text("html")).count() == 0
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "</p></div>x", "<div>" * 20_000 + "deep", "<td>cell", "<p>a<table><tr><td><p>b</td></tr></table>c", "<li>x", "<b>a</b>c <i>d</i>", "<a href='"]
     got = [row.text for row in spark.createDataFrame([(page,) for page in pages], "html string").coalesce(1).select(extract_text("html").alias("text")).collect()]
-    assert got == [None, "", "plain", "x", "deep", "cell", "a\n\nb\n\nc", "- x", "ac d", "<a href='"]
+    assert got == [None, "", "plain", "x", "deep", "cell", "a\n\nb\n\nc", "- x", "ac d", ""]
 
 
 def test_pipeline_stages_pass_on_clean_documents(spark, tmp_path):
