@@ -46,6 +46,8 @@ FACT_SCHEMA = StructType([
 FACT_KEY = "activity_id"
 FACT_MARK = "ingested_at"
 FACT_PARTITION = "activity_date"
+# Rows that one task of a replayed run appends.
+ROWS_PER_FILE = 50_000
 
 
 def activity_id(model_id: Column | str = "model_id", ingested_at: Column | str = "ingested_at") -> Column:
@@ -159,6 +161,14 @@ class FactStore:
         self.columns = VersionedTable(spark, f"{path}/columns")
         self.key = key
         self.partition_by = partition_by
+        self._known: tuple[int | None, list[str]] = (None, [])  # a version of `columns` and the names in it
+
+    def _known_columns(self) -> list[str]:
+        """Names of the stored columns, read again only when a run has added some."""
+        version = self.columns.latest_version()
+        if version != self._known[0]:
+            self._known = (version, self.columns.current().columns)
+        return self._known[1]
 
     def _editions(self) -> VersionedTable:
         """(day, edition) of the days that were written anew since the last full refresh."""
@@ -241,20 +251,22 @@ class FactStore:
         earlier = editions.current()
         editions.publish(replaced if earlier is None else earlier.join(days, self.partition_by, "left_anti").unionByName(replaced))
 
-    def append(self, batch: DataFrame) -> None:
-        """Append rows already known to be past the mark (first run: publish the first version)."""
+    def append(self, batch: DataFrame, rebalance: bool = True) -> None:
+        """Append rows already known to be past the mark (first run: publish the first version).
+
+        Pass ``rebalance=False`` for rows of one day that are read from files of sensible size.
+        """
         if self.table.latest_version() is None:
             self.replace(batch)
         else:
-            self._write(self._with_editions(batch, "edition"))
+            self._write(self._with_editions(batch, "edition"), rebalance)
 
-    def _write(self, rows: DataFrame) -> None:
-        known = self.columns.current()
-        if set(rows.columns) - {"edition"} - set(known.columns):
-            self.columns.publish(append_new_columns(known, rows.drop("edition").limit(0)))
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> None:
+        if set(rows.columns) - {"edition"} - set(self._known_columns()):
+            self.columns.publish(append_new_columns(self.columns.current(), rows.drop("edition").limit(0)))
         partitions = [self.partition_by, "edition"]
         path = self.table.version_path(self.table.latest_version())
-        rebalanced(rows, partitions).write.mode("append").partitionBy(*partitions).parquet(path)
+        (rebalanced(rows, partitions) if rebalance else rows).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def run_fact_load(store: FactStore, raw: DataFrame, as_of: str, extra: dict | None = None,
@@ -271,7 +283,8 @@ def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore,
     The observations after the stored high-water mark are parsed and
     classified once, as of their own load times, into a shared table
     partitioned by load.  Each run then reads one partition and appends it,
-    so a stopped replay resumes after its last run.  ``loads`` ends the
+    so a stopped replay resumes after its last run.  A load's rows lie in
+    several files when they are many, so that tasks share its run.  ``loads`` ends the
     replay at the latest of its times; without it, all loads are replayed.
     """
     mark = store.high_water_mark()
@@ -280,8 +293,8 @@ def replay_fact_by_load(spark: SparkSession, raw: DataFrame, store: FactStore,
         pending = pending.where(F.col(FACT_MARK) <= F.lit(max(loads)))
     staged = work_dir(spark, "fact_observations")
     rows = fact_observations(pending).withColumn("load", F.unix_micros(FACT_MARK))
-    rebalanced(rows, ["load"]).write.partitionBy("load").parquet(staged)
+    rebalanced(rows, ["load"]).write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("load").parquet(staged)
     for load in sorted(int(d.removeprefix("load=")) for d in list_dirs(spark, staged) if d.startswith("load=")):
-        store.append(spark.read.schema(FACT_SCHEMA).parquet(f"{staged}/load={load}"))
+        store.append(spark.read.schema(FACT_SCHEMA).parquet(f"{staged}/load={load}"), rebalance=False)
     current = store.read()
     return current if current is not None else spark.createDataFrame([], FACT_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json import field, parse
 from starloom.functions.time import parse_naive_utc, parse_timestamp
-from starloom.operators.columns import keep_valid
+from starloom.operators.columns import keep_valid, once
 from starloom.operators.dedupe import latest_per_key
 from starloom.rules import MIN_DOWNLOADS
 
@@ -75,9 +75,9 @@ def keyed_model_rows(raw: DataFrame, lenient: bool = False) -> DataFrame:
     """
     mid = F.get_json_object("raw_data", "$.modelId")
     if not lenient:
-        bad = mid.isNull() & F.try_parse_json("raw_data").isNull()
-        mid = F.when(bad, F.raise_error(F.concat(F.lit("malformed JSON record in "), F.col("source_file")))).otherwise(mid)
-    return raw.select(mid.alias("model_id"), "raw_data", "ingested_at", "source_file").where(F.col("model_id").isNotNull())
+        error = F.raise_error(F.concat(F.lit("malformed JSON record in "), F.col("source_file")))
+        mid = F.coalesce(mid, F.when(F.try_parse_json("raw_data").isNull(), error).cast("string"))
+    return raw.select(once(mid).alias("model_id"), "raw_data", "ingested_at", "source_file").where(F.col("model_id").isNotNull())
 
 
 def latest_model_rows(raw: DataFrame, lenient: bool = False) -> DataFrame:
@@ -114,7 +114,7 @@ def type_model_rows(rows: DataFrame, lenient: bool = False, extra: dict | None =
         else:
             out.append(col)
     out += [fn(F.col("__v")).alias(name) for name, fn in (extra or {}).items()]
-    return rows.select(v.alias("__v"), "raw_data", "ingested_at", "source_file").select(
+    return rows.select(once(v).alias("__v"), "raw_data", "ingested_at", "source_file").select(
         *out, "ingested_at", "source_file", "raw_data")
 
 

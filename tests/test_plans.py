@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, pruned scans, pruned partitions, few shuffles."""
 
+import re
+
 import pytest
 
 from starloom.jobs import analytics, marts, staging
@@ -36,6 +38,14 @@ def test_fact_rebuild_adds_no_shuffle_for_keys(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_records_are_parsed_once_before_conditions_on_their_fields(spark, data_dir):
+    from starloom.plans.fact import fact_observations
+
+    plan = plan_of(fact_observations(raw_models(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("get_json_object(") == 1
+    assert len(re.findall(r"parseJson\(raw_data#\d+, false, true\)", plan)) == 1
+
+
 def test_landing_day_scan_prunes_partitions(spark, data_dir):
     raw = raw_models(spark, f"{data_dir}/sf0.001")
     path = R.store_by_landing_day(raw, work_dir(spark, "t_days"))
