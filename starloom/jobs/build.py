@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_literal
 from starloom.jobs.context import FIRST_RUN_BEFORE, RUN_AS_OF, first_run_raw, raw_datasets, raw_models, task_seed
-from starloom.jobs.history import two_run_history
-from starloom.jobs.marts import data_test_checks, two_run_fact
+from starloom.jobs.marts import data_test_checks
 from starloom.operators.quality import quality_report
 from starloom.plans.dimensions import dim_authors, dim_date, dim_models, dim_tasks
 from starloom.plans.fact import FactStore, fact_rows
@@ -134,17 +133,23 @@ def erase_author(spark: SparkSession, tables_dir: str, author: str = "tessellate
 
     Each table is written anew without the author's rows, and then its
     older versions are deleted, so no stored file holds an erased row.
+    Fact, history and dimensions are built from the same staged models.
     """
     def stored(name: str, rows: DataFrame) -> VersionedTable:
         table = VersionedTable(spark, work_dir(spark, name))
         table.publish(rows)
         return table
 
-    when, raw = utc_literal(RUN_AS_OF), raw_models(spark, tables_dir)
-    tagged = tag_models(stage_models(raw, when), when).checkpoint()
+    raw = raw_models(spark, tables_dir)
+    fact, history = FactStore(spark, work_dir(spark, "fact_model_activity")), HistoryStore(spark, work_dir(spark, "model_history"))
+    for rows, as_of in ((first_run_raw(raw), FIRST_RUN_BEFORE), (raw, RUN_AS_OF)):
+        when = utc_literal(as_of)
+        tagged = tag_models(stage_models(rows, when), when).checkpoint()
+        fact.load(fact_rows(tagged, when))
+        history.run(tagged, when)
     versioned = {"model_raw": stored("model_raw", raw), "dataset_raw": stored("dataset_raw", raw_datasets(spark, tables_dir)),
                  "dim_models": stored("dim_models", dim_models(tagged)), "dim_authors": stored("dim_authors", dim_authors(tagged))}
-    return erase_from_stores(versioned, two_run_fact(spark, tables_dir), two_run_history(spark, tables_dir), author)
+    return erase_from_stores(versioned, fact, history, author)
 
 
 def erase_from_stores(tables: dict[str, VersionedTable], fact: FactStore, history: HistoryStore, author: str) -> DataFrame:
@@ -156,16 +161,19 @@ def erase_from_stores(tables: dict[str, VersionedTable], fact: FactStore, histor
 
     def matches(name: str) -> Column:
         if name.endswith("_raw"):
-            return _is_of(*[F.get_json_object("raw_data", "$.author")], [F.get_json_object("raw_data", f"$.{key}") for key in ("modelId", "id")], author)
+            # Only a record that holds the name, or escapes that may spell it, needs to be parsed.
+            candidate = F.contains("raw_data", F.lit(author)) | F.contains("raw_data", F.lit("\\"))
+            author_field, *ids = [F.get_json_object("raw_data", f"$.{key}") for key in ("author", "modelId", "id")]
+            return F.when(candidate, _is_of(author_field, ids, author)).otherwise(False)
         return _is_of(F.col("author_name"), [], author) if name == "dim_authors" else _is_of(F.col("author"), [F.col("model_id")], author)
 
     report = []
 
     def erase(name: str, rows: DataFrame, rewrite) -> None:
-        gone, left = rows.agg(F.count_if(matches(name)), F.count_if(~matches(name))).first()
+        gone, total = rows.agg(F.count_if(matches(name)), F.count("*")).first()
         if gone:
             rewrite(rows.where(~matches(name)))
-        report.append((name, gone, left))
+        report.append((name, gone, total - gone))
 
     def rewrite_table(table: VersionedTable):
         def write(rows: DataFrame) -> None:

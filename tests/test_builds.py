@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.jobs import build, marts
 from starloom.jobs.build import PublishedBuild, build_and_report, erase_from_stores
+from starloom.plans import fact as fact_plans, history as history_plans
 from starloom.plans.fact import FACT_COLUMNS, FactStore, daily_activity, full_refresh_fact
 from starloom.functions import utc_literal
 from starloom.plans.history import (
@@ -148,6 +150,30 @@ def test_failed_build_leaves_published_tables(spark, seed):
     assert report["fact"] == (2, False, 1) and marts.table("fact").count() == 1
 
 
+def test_erasing_stages_each_run_once(spark, data_dir, monkeypatch):
+    staged = []
+    for module in (build, marts, history_plans, fact_plans):
+        def counted(*given, stage=module.stage_models, **named):
+            staged.append(given)
+            return stage(*given, **named)
+        monkeypatch.setattr(module, "stage_models", counted)
+    report = {row.table_name: row for row in build.erase_author(spark, f"{data_dir}/sf0.001").collect()}
+    assert len(staged) == 2
+    assert len(report) == 6 and all(report[name].rows_left > 0 for name in report)
+
+
+def test_erased_name_may_be_escaped(spark):
+    # Made-up records: one author's name is spelled with an escape, another only mentions it.
+    rows = load(1, {"x/1": {"author": "gone"}, "x/2": {"author": "kept", "note": "gone"}})
+    rows[0] = (rows[0][0].replace('"gone"', '"g\\u006fne"'), *rows[0][1:])
+    table = VersionedTable(spark, work_dir(spark, "t_escaped"))
+    raw = table.publish(spark.createDataFrame(rows, RAW))
+    fact, history = FactStore(spark, work_dir(spark, "t_escaped_fact")), HistoryStore(spark, work_dir(spark, "t_escaped_history"))
+    fact.load(full_refresh_fact(raw.limit(0), utc_literal("2024-05-02T00:00:00Z")))
+    snapshot_run(history, raw, "2024-05-02T00:00:00Z")
+    assert erase_from_stores({"model_raw": table}, fact, history, "gone").first()[1:] == (1, 1)
+
+
 def test_erased_author_is_in_no_file(spark):
     # Names and authors are made up for the test.
     raw_rows = load(1, {"gone/1": 500, "kept/1": 600, "Gone/1": 700, "kept/2": {"downloads": 800, "author": "gone"}, "gone": 900})
