@@ -150,16 +150,19 @@ def test_failed_build_leaves_published_tables(spark, seed):
     assert report["fact"] == (2, False, 1) and marts.table("fact").count() == 1
 
 
-def test_erasing_stages_each_run_once(spark, data_dir, monkeypatch):
+def test_erasing_stages_each_run_once(spark, tmp_path, monkeypatch):
+    # Made-up records of two authors.
+    for name in ("model_raw", "dataset_raw"):
+        spark.createDataFrame(load(1, {"tessellate-quant/1": 500, "kept/1": 600}), RAW).write.parquet(f"{tmp_path}/{name}.parquet")
     staged = []
     for module in (build, marts, history_plans, fact_plans):
         def counted(*given, stage=module.stage_models, **named):
             staged.append(given)
             return stage(*given, **named)
         monkeypatch.setattr(module, "stage_models", counted)
-    report = {row.table_name: row for row in build.erase_author(spark, f"{data_dir}/sf0.001").collect()}
+    report = {row.table_name: row[1:] for row in build.erase_author(spark, str(tmp_path)).collect()}
     assert len(staged) == 2
-    assert len(report) == 6 and all(report[name].rows_left > 0 for name in report)
+    assert report == dict.fromkeys(["model_raw", "dataset_raw", "dim_models", "dim_authors", "fact", "model_history"], (1, 1))
 
 
 def test_erased_name_may_be_escaped(spark):

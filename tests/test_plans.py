@@ -38,10 +38,11 @@ def test_fact_rebuild_adds_no_shuffle_for_keys(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
-def test_records_are_parsed_once_before_conditions_on_their_fields(spark, data_dir):
+def test_records_are_parsed_once_before_conditions_on_their_fields(spark):
     from starloom.plans.fact import fact_observations
 
-    plan = plan_of(fact_observations(raw_models(spark, f"{data_dir}/sf0.001")))
+    raw = spark.createDataFrame([('{"modelId": "a/1", "downloads": 500}', None, "1.json")], "raw_data string, ingested_at timestamp, source_file string")
+    plan = plan_of(fact_observations(raw))
     assert plan.count("get_json_object(") == 1
     assert len(re.findall(r"parseJson\(raw_data#\d+, false, true\)", plan)) == 1
 
