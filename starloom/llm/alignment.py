@@ -12,10 +12,12 @@ in documents and links, so neither common pairs nor long texts gather in one tas
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 BLOCK_DOCUMENTS = 4096
 BLOCK_LINKS = 4_000_000
 REMEMBERED_WORDS = 200_000
+# Words encoded as one text.
+RUN_WORDS = 256
 # From a space that follows no white space up to the next such space. Neither tokenizer looks across these marks.
 WORDS = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 POSTING = {"a": pa.int32(), "b": pa.int32(), "documents": pa.int32(), "holders": pa.binary(), "planes": pa.list_(pa.binary())}
@@ -45,47 +49,79 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=sentencepiece_model)
         # In byte-level vocabularies one character stands for each byte.
-        self.first_length = {number: len(piece) for piece, number in self.first.get_vocab(with_added_tokens=False).items()}
+        self.first_length = np.zeros(self.first.get_vocab_size() + 1, np.int64)
+        for piece, number in self.first.get_vocab(with_added_tokens=False).items():
+            self.first_length[number] = len(piece)
         pieces = map(self.second.id_to_piece, range(self.second.vocab_size()))
         self.second_bytes = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
+        self.second_length = np.array(list(map(len, self.second_bytes)))
+        numbers = range(max(len(self.first_length), len(self.second_length)))
+        self.written = {mark: np.array([f"{number}{mark}" for number in numbers], object) for mark in ",|;"}
         if any(b" " in piece.lstrip(b" ") for piece in self.second_bytes):
             raise ValueError("pieces of the second tokenizer may hold spaces at their start only")
         self.known: dict[str, tuple | None] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Align the new ones of `words`."""
+        """Align the new ones of `words`; None stands for those that the second tokenizer changes."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {word: self.known[word] for word in words if word in self.known}
-        new = list(words.difference(self.known))
-        firsts = self.first.encode_batch_fast(new, add_special_tokens=False)
+        new = words.difference(self.known)
+        # Encoding many words as one text saves time. Behind white space the first tokenizer may not start a token at the next word.
+        joined = [word for word in new if not word[-1].isspace()]
+        runs = [joined[at : at + RUN_WORDS] for at in range(0, len(joined), RUN_WORDS)] + [[word] for word in new if word[-1].isspace()]
         # The second tokenizer adds a space of its own, but not to an empty text: words of spaces only stand behind a letter.
         behind = self.second.encode("x")
-        seconds = self.second.encode([word[1:] if word.strip(" ") else "x" + word for word in new], num_threads=1)
-        for word, first, second in zip(new, firsts, seconds):
-            self.known[word] = self._align(word.encode(), first.ids, second if word.strip(" ") else second[len(behind) :])
-
-    def _align(self, text: bytes, first: list[int], second: list[int]) -> tuple | None:
-        """Token counts, groups as text and number, and linked pairs; None where the second tokenizer changes the text."""
-        if b"".join(map(self.second_bytes.__getitem__, second)) != text:
-            return None
-        pairs, groups = [], []
-        i = j = start_a = start_b = 0
-        end_a, end_b = self.first_length[first[0]], len(self.second_bytes[second[0]])
-        while True:
-            pairs.append(first[i] << 32 | second[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, first[start_a : i + 1]))}|{','.join(map(str, second[start_b : j + 1]))}")
-                start_a, start_b = i + 1, j + 1
-                if start_a == len(first):
-                    break
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a:
-                i += 1
-                end_a += self.first_length[first[i]]
-            if step_b:
-                j += 1
-                end_b += len(self.second_bytes[second[j]])
-        return len(first), len(second), ";".join(groups), len(groups), np.array(pairs, np.int64).tobytes()
+        while runs:
+            texts = list(map("".join, runs))
+            firsts = self.first.encode_batch_fast(texts, add_special_tokens=False)
+            seconds = self.second.encode([text[1:] if text.strip(" ") else "x" + text for text in texts], num_threads=1)
+            kept, changed = [], []
+            for run, text, first, second in zip(runs, texts, firsts, seconds):
+                second = second if text.strip(" ") else second[len(behind) :]
+                if b"".join(map(self.second_bytes.__getitem__, second)) == text.encode():
+                    kept.append((run, first.ids, second))
+                elif len(run) == 1:
+                    self.known[run[0]] = None
+                else:
+                    changed += [run[: len(run) // 2], run[len(run) // 2 :]]
+            if kept:
+                found, firsts, seconds = (list(chain.from_iterable(column)) for column in zip(*kept))
+                self.known.update(zip(found, self._align(found, firsts, seconds)))
+            runs = changed
+
+    def _align(self, words: list[str], first: list[int], second: list[int]) -> Iterator[tuple]:
+        """For each of `words`, whose ids follow one another: token counts, groups as text and number, and linked pairs.
+
+        Between two neighbouring token ends lies one token of each tokenizer, so each such stretch is
+        a link; where both end, a group ends.
+        """
+        a, b = np.array(first), np.array(second)
+        ends_a, ends_b = self.first_length[a].cumsum(), self.second_length[b].cumsum()
+        marks = np.zeros(ends_a[-1] + 1, np.int8)
+        marks[ends_a] = 1
+        marks[ends_b] += 2
+        ends = np.flatnonzero(marks)
+        marks = marks[ends]
+        done_a, done_b = (marks & 1).cumsum(), (marks >> 1).cumsum()
+        pairs = (a[done_a - (marks & 1)] << 32 | b[done_b - (marks >> 1)]).tobytes()
+
+        # A group is written as its first tokens, then its second ones.
+        closed = marks == 3
+        last_a, last_b = done_a[closed], done_b[closed]
+        size_a, size_b = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0)
+        place_a = np.arange(len(a)) + np.repeat(last_b - size_b, size_a)
+        place_b = np.arange(len(b)) + np.repeat(last_a, size_b)
+        parts = np.empty(len(a) + len(b), object)
+        parts[place_a], parts[place_b] = self.written[","][a], self.written[","][b]
+        parts[place_a[last_a - 1]], parts[place_b[last_b - 1]] = self.written["|"][a[last_a - 1]], self.written[";"][b[last_b - 1]]
+        parts = parts.tolist()
+
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        counts = [np.diff(np.searchsorted(of, word_ends, "right"), prepend=0).tolist() for of in (ends_a, ends_b, ends[closed], ends)]
+        part = link = 0
+        for in_a, in_b, groups, links in zip(*counts):
+            yield in_a, in_b, "".join(parts[part : part + in_a + in_b]), groups, pairs[8 * link : 8 * (link + links)]
+            part, link = part + in_a + in_b, link + links
 
     def document(self, words: list[str]) -> tuple[tuple, np.ndarray]:
         """(n_a, n_b, n_groups, n_links, digest of the groups) of a text's words, and its linked pairs, repeats included."""
@@ -94,12 +130,13 @@ class Aligner:
             return (0, 0, 0, 0, ""), np.empty(0, np.int64)
         n_a, n_b, groups, n_groups, pairs = zip(*found)
         linked = np.frombuffer(b"".join(pairs), np.int64)
-        return (sum(n_a), sum(n_b), sum(n_groups), len(linked), sha256(";".join(groups).encode()).hexdigest()), linked
+        return (sum(n_a), sum(n_b), sum(n_groups), len(linked), sha256("".join(groups)[:-1].encode()).hexdigest()), linked
 
 
 @lru_cache(maxsize=1)
 def _aligner(tokenizer_json: str, sentencepiece_model: bytes) -> Aligner:
     """A Python worker keeps its aligner, and the words it has learned, from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
     return Aligner(tokenizer_json, sentencepiece_model)
 
 

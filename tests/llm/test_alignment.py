@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -79,6 +80,18 @@ def test_equals_plain_count(spark, tokenizers, documents, monkeypatch):
     assert found == expected
 
 
+def test_new_words_are_encoded_many_at_once(tokenizers):
+    words = {f" w{number}" for number in range(1000)} | {" ▁mark", " tail\n", "  ", " \t end"}
+    together, alone, texts = alignment.Aligner(*tokenizers), alignment.Aligner(*tokenizers), []
+    encode = together.first.encode_batch_fast
+    together.first = SimpleNamespace(encode_batch_fast=lambda given, **named: texts.extend(given) or encode(given, **named))
+    together.learn(words)
+    for word in words:
+        alone.learn({word})
+    assert together.known == alone.known and together.known[" ▁mark"] is None
+    assert len(texts) < 50
+
+
 @pytest.mark.parametrize("places", [[], [0], [5, 9, 4095], list(range(0, 4096, 3))])
 def test_bitmaps_give_their_places_back(places):
     packed = alignment.pack_places(np.array(places, int))
