@@ -52,14 +52,23 @@ def _teaches_words(doc_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit("words")), F.lit(2)) == 0
 
 
+def groups_of_teachers(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(quality, group) for each group of words that a document which teaches words holds, and for group -1, which all hold.
+
+    Texts become short lists of groups before labels are joined to them, so that no text is shuffled.
+    """
+    teachers = labels.where("quality in (0, 1)").where(_teaches_words("doc_id")).select("doc_id", "quality")
+    groups = F.array_append(F.array_distinct(_word_groups(F.col("text"))), -1).cast("array<smallint>")
+    held = docs.where(_teaches_words("doc_id")).select("doc_id", groups.alias("groups"))
+    return held.join(teachers, "doc_id").select("quality", F.explode("groups").alias("group"))
+
+
 def learn_words(docs: DataFrame, labels: DataFrame) -> list[float]:
     """For each group of words, the log ratio of the shares of good and of bad documents that hold one of them.
 
     One number per group and class reaches the driver.
     """
-    teachers = labels.where("quality in (0, 1)").where(_teaches_words("doc_id")).select("doc_id", "quality")
-    held = docs.select("doc_id", "text").join(teachers, "doc_id").select("quality", F.explode(F.array_append(F.array_distinct(_word_groups(F.col("text"))), -1)).alias("group"))
-    counts = {(row.group, row.quality): row.n for row in held.groupBy("group", "quality").agg(F.count("*").alias("n")).collect()}
+    counts = {(row.group, row.quality): row.n for row in groups_of_teachers(docs, labels).groupBy("group", "quality").agg(F.count("*").alias("n")).collect()}
 
     def share(group: int, quality: int) -> float:  # group -1 stands for every document
         return (counts.get((group, quality), 0) + SMOOTHING) / (counts.get((-1, quality), 0) + 2 * SMOOTHING)

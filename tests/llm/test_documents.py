@@ -283,6 +283,15 @@ def test_quality_classifier_learns_junk_from_a_few_labels(spark, documents):
     assert quality.classify_quality(documents([]), labels).count() == 0
 
 
+def test_learning_words_moves_no_text(spark, documents):
+    labels = spark.createDataFrame([(at, at % 2) for at in range(50)], "doc_id long, quality int")
+    held = quality.groups_of_teachers(documents([(at, "one two two") for at in range(50)]), labels.hint("merge"))
+    plan = held._jdf.queryExecution().optimizedPlan()
+    joined = plan.toString().split("Join Inner")[1].splitlines()[1]
+    assert "AS groups" in joined and "[doc_id" in joined
+    assert held.groupBy("quality", "group").count().where("group = -1").agg({"count": "sum"}).first()[0] * 3 == held.count()
+
+
 def test_quality_classifier_tells_texts_apart_by_their_words(spark, documents):
     """Made-up good and bad texts of one shape, which differ in a fifth of their words only; a third has labels."""
     rng = random.Random(12)
