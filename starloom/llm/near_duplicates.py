@@ -195,6 +195,21 @@ def _with_pivots(banded: DataFrame) -> DataFrame:
     return members.join(pivots.select("band", "pivot"), "band").select("id", "n_shingles", "band", "pivot")
 
 
+def _with_consensus(to_pivot: DataFrame) -> DataFrame:
+    """`to_pivot` with `extra` shingles that most texts around a pivot hold counted as `common` ones.
+
+    A pivot may have edits of its own. Nearly all others then hold the shingles that it lost there, and would
+    meet each other on them. What two texts share of the pivot and these shingles together is
+    still at most what the one with fewer of them has.
+    """
+    texts = to_pivot.groupBy("b").agg(F.count("*").alias("texts"))
+    held = to_pivot.select("b", F.explode("extra").alias("shingle")).groupBy("b", "shingle").agg(F.count("*").alias("holders"))
+    usual = held.join(texts, "b").where("texts > 2 and 2 * holders > texts").groupBy("b").agg(F.collect_list("shingle").alias("usual"))
+    rare = F.when(F.col("usual").isNull(), F.col("extra")).otherwise(F.array_except("extra", "usual"))
+    parted = to_pivot.join(usual, "b", "left").withColumn("rare", rare)
+    return parted.select("a", "b", (F.col("common") + F.size("extra") - F.size("rare")).alias("common"), F.col("rare").alias("extra"), "linked")
+
+
 def _rarest_extras(around: DataFrame, to_pivot: DataFrame) -> DataFrame:
     """Rows of `around` (id, pivot, n_shingles, central) for each `shingle` to be indexed, and how many are `needed`.
 
@@ -237,10 +252,11 @@ def _regrouped(indexed: DataFrame, seconds: DataFrame) -> DataFrame:
 def _other_links(members: DataFrame, to_pivot: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) around one pivot between texts that links to pivots leave apart; enough of them to join their groups.
 
-    One of the two is a stray: it isn't linked to the pivot. Of the pivot's shingles two texts
-    share at most as many as the one that has fewer of them. Of other shingles they share what an
+    One of the two is a stray: it isn't linked to the pivot. Of the shingles of the pivot and of most texts around it,
+    two texts share at most as many as the one that has fewer of them. Of other shingles they share what an
     index by pivot and shingle finds: nothing for most pairs, as copies are edited independently.
     """
+    to_pivot = _with_consensus(to_pivot).checkpoint()
     # Groups are named by one linked pivot: all that matters is that texts of one group are linked.
     first = to_pivot.where("linked").groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
     marked = (
@@ -251,15 +267,17 @@ def _other_links(members: DataFrame, to_pivot: DataFrame, sets: DataFrame) -> Da
     )
     # A band needs a stray and another member besides the pivot.
     open_bands = marked.groupBy("band").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("band")
-    candidates = marked.join(open_bands, "band").checkpoint()
+    candidates = marked.join(open_bands, "band").drop("band").distinct().checkpoint()
 
     apart = (F.col("s.component") != F.col("m.component")) & (~F.col("m.stray") | (F.col("s.id") < F.col("m.id")))
     central = F.least("s.central", "m.central")
     pair = [F.greatest("s.id", "m.id").alias("a"), F.least("s.id", "m.id").alias("b")]
-    by_central = candidates.where("stray").alias("s").join(candidates.alias("m"), F.col("s.band") == F.col("m.band")).where(
+    # No text with less than LEAST_PERCENT of its shingles in common with the others can reach it by these alone.
+    covered = candidates.where(100 * F.col("central") >= LEAST_PERCENT * F.col("n_shingles"))
+    by_central = covered.where("stray").alias("s").join(covered.alias("m"), F.col("s.pivot") == F.col("m.pivot")).where(
         apart & _reaches(central, F.col("s.n_shingles") + F.col("m.n_shingles"))
     )
-    held = _rarest_extras(candidates.drop("band").distinct(), to_pivot).checkpoint()
+    held = _rarest_extras(candidates, to_pivot).checkpoint()
     seconds = _second_links(held, sets)
     indexed = _regrouped(held, seconds).checkpoint()
     sharing = (

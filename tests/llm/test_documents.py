@@ -68,6 +68,18 @@ def test_near_duplicate_groups_equal_brute_force(documents, length):
     assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == brute_force_groups(rows, length)
 
 
+def test_copies_of_an_absent_original_do_not_meet_on_its_text(documents, monkeypatch):
+    rng = random.Random(3)
+    original = prose(rng, 150)
+    rows = list(enumerate(edited(rng, original, rng.randrange(2, 7)) for _ in range(60)))
+    index, built = near_duplicates._rarest_extras, []
+    monkeypatch.setattr(near_duplicates, "_rarest_extras", lambda *given: built.append(index(*given)) or built[-1])
+    got = near_duplicates.group_near_duplicates(documents(rows)).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == brute_force_groups(rows, 5)
+    # Each copy lost some of the original's words, which nearly all others hold.
+    assert max((row["count"] for row in built[0].groupBy("pivot", "shingle").count().collect()), default=0) <= 30
+
+
 def test_tiny_texts_are_linked_without_a_common_band(documents):
     text = "w383 w426 w699 w404 w76 w423"
     shorter = text.rsplit(" ", 1)[0]
