@@ -47,12 +47,17 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # Visible ASCII characters stand for their own bytes, other Latin-1 characters are spelled as two.
+        self.spelling = {code: as_bytes(chr(code))[0][0] for code in range(0xA1, 0x100)}
         self.splits_alike = json.dumps(SPLIT) in tokenizer_json
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if self.splits_alike and LATIN.fullmatch(piece):
+        if self.splits_alike and piece.isascii() and piece.isalpha():
+            word = piece.lower()
+            found = self.words.get(word) or self._merge(word)
+        elif self.splits_alike and LATIN.fullmatch(piece):
             found = b"".join([self.words.get(word) or self._merge(word) for word in LATIN_SPLIT.findall(piece.lower())])
         else:
             found = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
@@ -60,8 +65,7 @@ class PieceIds(dict):
         return found
 
     def _merge(self, word: str) -> bytes:
-        # Visible ASCII characters stand for their own bytes.
-        spelled = word if word.isascii() else self.as_bytes(word)[0][0]
+        spelled = word if word.isascii() else word.translate(self.spelling)
         found = array("i", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
         self.words[word] = found
         return found

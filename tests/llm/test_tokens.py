@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from starloom.llm import bpe, token_files
 
@@ -87,3 +87,11 @@ def test_pieces_encode_as_the_tokenizer_does():
     for text in texts:
         found = b"".join(known[piece] for piece in text.replace("\n", " ").split(" "))
         assert np.frombuffer(found, np.int32).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_latin_letters_are_spelled_as_the_tokenizer_spells_their_bytes():
+    with open(WORDS_FILE, encoding="utf-8") as file:
+        known = token_files.PieceIds(file.read())
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for word in ("café", "straße", "½µ"):
+        assert word.translate(known.spelling) == byte_level.pre_tokenize_str(word)[0][0]
