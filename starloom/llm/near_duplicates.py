@@ -211,11 +211,12 @@ def _with_consensus(to_pivot: DataFrame) -> DataFrame:
 
 
 def _rarest_extras(around: DataFrame, to_pivot: DataFrame) -> DataFrame:
-    """Rows of `around` (id, pivot, n_shingles, central) for each `shingle` to be indexed, and how many are `needed`.
+    """Rows of `around` (id, pivot, n_shingles, central) for each `shingle` to be indexed, how many are `needed` and how many `shared`.
 
     A text that shares `central` shingles with its pivot needs some number of others in common with
     any text it is linked to. Two texts that share so many share one of their rarest, so all but
-    the last needed - 1 are indexed, rarest first. Passages that many texts carry come last.
+    the last needed - 1 are indexed, rarest first. Passages that many texts carry come last. Shingles of
+    the text's own are not `shared` and can't link it to any other.
     """
     extras = to_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.explode("extra").alias("shingle"))
     needed = F.greatest(F.lit(1), F.ceil(LEAST_PERCENT * F.col("n_shingles") / 100) - F.col("central"))
@@ -223,9 +224,9 @@ def _rarest_extras(around: DataFrame, to_pivot: DataFrame) -> DataFrame:
     shared = held.groupBy("pivot", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     text = Window.partitionBy("pivot", "id")
     placed = held.join(shared, ["pivot", "shingle"]).select(
-        *held.columns, F.row_number().over(text.orderBy("holders", "shingle")).alias("place"), F.count("*").over(text).alias("n")
+        *held.columns, F.row_number().over(text.orderBy("holders", "shingle")).alias("place"), F.count("*").over(text).alias("shared")
     )
-    return placed.where("place <= n - needed + 1").drop("place", "n")
+    return placed.where("place <= shared - needed + 1").drop("place")
 
 
 def _second_links(indexed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -249,6 +250,19 @@ def _regrouped(indexed: DataFrame, seconds: DataFrame) -> DataFrame:
     return indexed.join(moved, "id", "left").withColumn("component", F.when(F.col("stray"), F.coalesce("joined", "component")).otherwise(F.col("component"))).drop("joined")
 
 
+def _sharing_pairs(indexed: DataFrame, apart: Column) -> DataFrame:
+    """Rows of `indexed` for a stray (s) and another text (m) that are `apart` and share an indexed shingle, if they can be linked at all.
+
+    Carriers of one passage all share it. Most that are still apart have too many edits of their own to be linked to each
+    other, which counts tell: they share at most the lesser number of central and of shared shingles.
+    """
+    most = F.least("s.central", "m.central") + F.least("s.shared", "m.shared")
+    return indexed.where("stray").alias("s").join(
+        indexed.alias("m"),
+        (F.col("s.pivot") == F.col("m.pivot")) & (F.col("s.shingle") == F.col("m.shingle")) & apart & _reaches(most, F.col("s.n_shingles") + F.col("m.n_shingles")),
+    )
+
+
 def _other_links(members: DataFrame, to_pivot: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) around one pivot between texts that links to pivots leave apart; enough of them to join their groups.
 
@@ -281,9 +295,7 @@ def _other_links(members: DataFrame, to_pivot: DataFrame, sets: DataFrame) -> Da
     seconds = _second_links(held, sets)
     indexed = _regrouped(held, seconds).checkpoint()
     sharing = (
-        indexed.where("stray").alias("s")
-        .join(indexed.alias("m"), (F.col("s.pivot") == F.col("m.pivot")) & (F.col("s.shingle") == F.col("m.shingle")))
-        .where(apart)
+        _sharing_pairs(indexed, apart)
         .groupBy("s.pivot", *pair, central.alias("central"), F.greatest("s.needed", "m.needed").alias("needed"), (F.col("s.n_shingles") + F.col("m.n_shingles")).alias("sizes"))
         .agg(F.count("*").alias("found"))
     )

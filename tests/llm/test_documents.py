@@ -80,6 +80,20 @@ def test_copies_of_an_absent_original_do_not_meet_on_its_text(documents, monkeyp
     assert max((row["count"] for row in built[0].groupBy("pivot", "shingle").count().collect()), default=0) <= 30
 
 
+def test_carriers_of_a_passage_are_not_paired_when_their_own_edits_keep_them_apart(documents, monkeypatch):
+    rng = random.Random(4)
+    original, passage = prose(rng, 150), prose(rng, 40)
+    texts = [original] + [edited(rng, original, rng.randrange(1, 4)) for _ in range(60)]
+    texts += [edited(rng, original, rng.randrange(5, 8)) + " " + passage for _ in range(40)]
+    rows = list(enumerate(texts))
+    join, built = near_duplicates._sharing_pairs, []
+    monkeypatch.setattr(near_duplicates, "_sharing_pairs", lambda *given: built.append(join(*given)) or built[-1])
+    got = near_duplicates.group_near_duplicates(documents(rows)).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in got} == brute_force_groups(rows, 5)
+    # Every two of the 40 carriers share more than 30 shingles of the passage.
+    assert built[0].count() < 40 * 30
+
+
 def test_tiny_texts_are_linked_without_a_common_band(documents):
     text = "w383 w426 w699 w404 w76 w423"
     shorter = text.rsplit(" ", 1)[0]
